@@ -93,7 +93,7 @@ def scan_ranges(rows: DataFrame, ranges: DataFrame, use_family: bool = True) ->
 def export_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Key-ordered export: ``scan_id, pos, row_key, value_text`` over all families."""
     hits = scan_ranges(rows, ranges, use_family=False)
-    ranked = positions(hits, "scan_id", "row_key")
+    ranked = positions(hits, "scan_id", ["row_key"])
     return ranked.select("scan_id", "pos", "row_key", escape_bytes("value").alias("value_text"))
 
 

@@ -34,21 +34,45 @@ def lag_by_slices(df: DataFrame, keys: list[str], order_col: str, value_col: str
             .drop("_slice", "_first", "_carry"))
 
 
-def positions(df: DataFrame, group_col: str, order_col: str, out_col: str = "pos") -> DataFrame:
-    """0-based rank of each row by ``order_col`` within ``group_col``, for large groups.
+def positions(df: DataFrame, group_col: str | None, order_cols, out_col: str = "pos") -> DataFrame:
+    """0-based position of each row by ``order_cols`` within ``group_col``, for large groups.
 
     Rows are range-partitioned on (group, order) so a large group spreads over
     many tasks; per-partition counts (one row per partition and group) give
-    each partition its starting offset, and ranks inside a partition come
-    from a window over that partition's slice only.  ``order_col`` values must
-    be unique within a group.
+    each partition its starting offset, and positions inside a partition come
+    from a window over that partition's slice only.  Rows equal in the
+    ordering columns get distinct positions in an unspecified order.  With
+    ``group_col=None`` positions run over the whole frame.
     """
-    ranged = df.repartitionByRange(group_col, order_col).withColumn("_pid", F.spark_partition_id())
-    counts = ranged.groupBy(group_col, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    g = group_col or "_group"
+    base = df if group_col else df.withColumn(g, F.lit(0))
+    ranged = base.repartitionByRange(g, *order_cols).withColumn("_pid", F.spark_partition_id())
+    counts = ranged.groupBy(g, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+        Window.partitionBy(g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).drop("_n")
-    local = F.row_number().over(Window.partitionBy(group_col, "_pid").orderBy(order_col)) - 1
-    return (ranged.withColumn("_local", local).join(offsets, [group_col, "_pid"])
-            .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_pid", "_local", "_offset"))
+    local = F.row_number().over(Window.partitionBy(g, "_pid").orderBy(*order_cols)) - 1
+    out = (ranged.withColumn("_local", local).join(offsets, [g, "_pid"])
+           .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long"))
+           .drop("_pid", "_local", "_offset"))
+    return out if group_col else out.drop(g)
+
+
+def top_k_per_group(df: DataFrame, group_col: str, order, k: int, rank_col: str = "rank",
+                    salt_col: str | None = None, salt_buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` (a list of sort columns), with ranks.
+
+    Two phases keep a group with very many rows from landing on one task:
+    each group is first split into ``salt_buckets`` salted sub-groups (by a
+    hash of ``salt_col``) and cut to its top ``k``, then at most
+    ``k * salt_buckets`` rows per group are ranked.  The result is exact.
+    """
+    if salt_col is not None:
+        salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_col), F.lit(salt_buckets)))
+        first = Window.partitionBy(group_col, "_salt").orderBy(*order)
+        df = (salted.withColumn("_r", F.row_number().over(first))
+              .where(F.col("_r") <= k).drop("_r", "_salt"))
+    final = Window.partitionBy(group_col).orderBy(*order)
+    return (df.withColumn(rank_col, F.row_number().over(final).cast("int"))
+            .where(F.col(rank_col) <= k))
