@@ -25,8 +25,8 @@ from tessera.streaming.sources import feed_stream, text_stream
 
 # DuckDB: the first delivery of every message, and its space / word tokens.
 FIRSTS_SQL = """
-WITH firsts AS (SELECT msg_id, any_value(source) AS source, any_value(event_ts) AS event_ts,
-                       any_value(value) AS value, min(arrival_ts) AS arrival_ts, count(*) AS deliveries
+WITH firsts AS (SELECT msg_id, arg_min_null(source, arrival_ts) AS source, arg_min_null(event_ts, arrival_ts) AS event_ts,
+                       arg_min_null(value, arrival_ts) AS value, min(arrival_ts) AS arrival_ts, count(*) AS deliveries
                 FROM feed_lines GROUP BY msg_id),
 toks AS (SELECT arrival_ts, unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
                                         ELSE string_split(rtrim(value, ' '), ' ') END) AS word FROM firsts)
@@ -51,13 +51,13 @@ SELECT batch_start, rank, word, n FROM (
   FROM ({BATCH_WORD_COUNT_SQL})) WHERE rank <= 10
 """
 RUNNING_TOTALS_SQL = """
-WITH firsts AS (SELECT msg_id, any_value(value) AS value FROM feed_lines GROUP BY msg_id)
+WITH firsts AS (SELECT msg_id, arg_min_null(value, arrival_ts) AS value FROM feed_lines GROUP BY msg_id)
 SELECT word, count(*) AS n FROM (
   SELECT unnest(list_transform(list_filter(regexp_split_to_array(value, '[^A-Za-z0-9_]+'), lambda x: x <> ''),
                                lambda x: lower(x))) AS word FROM firsts) GROUP BY word
 """
 DEDUP_SQL = """
-SELECT msg_id, any_value(source) AS source, any_value(event_ts) AS event_ts, any_value(value) AS value,
+SELECT msg_id, arg_min_null(source, arrival_ts) AS source, arg_min_null(event_ts, arrival_ts) AS event_ts, arg_min_null(value, arrival_ts) AS value,
        min(arrival_ts) AS first_arrival_ts, count(*) AS deliveries
 FROM feed_lines GROUP BY msg_id
 """
@@ -70,8 +70,8 @@ FROM firsts f JOIN fronts x USING (arrival_ts)
 WHERE f.event_ts IS NOT NULL AND f.event_ts < x.front - INTERVAL 10 MINUTE
 """
 SOURCE_MINUTE_SQL = """
-WITH firsts AS (SELECT msg_id, any_value(source) AS source, any_value(event_ts) AS event_ts,
-                       any_value(value) AS value FROM feed_lines GROUP BY msg_id)
+WITH firsts AS (SELECT msg_id, arg_min_null(source, arrival_ts) AS source, arg_min_null(event_ts, arrival_ts) AS event_ts,
+                       arg_min_null(value, arrival_ts) AS value FROM feed_lines GROUP BY msg_id)
 SELECT source, date_trunc('minute', event_ts) AS minute_start, count(*) AS n_messages,
        CAST(sum(len(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
                          ELSE string_split(rtrim(value, ' '), ' ') END)) AS BIGINT) AS n_tokens

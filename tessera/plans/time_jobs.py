@@ -39,7 +39,7 @@ FROM parsed GROUP BY pattern
 """
 
 FORMAT_EVENT_TIMES_SQL = """
-SELECT msg_id, strftime(any_value(event_ts) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g') AS event_text,
+SELECT msg_id, strftime(arg_min_null(event_ts, arrival_ts) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g') AS event_text,
        strftime(min(arrival_ts) AT TIME ZONE 'UTC', '%Y%m%d%H') AS arrival_hour
 FROM feed_lines GROUP BY msg_id
 """

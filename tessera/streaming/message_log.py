@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.stream_batch import first_deliveries
-from tessera.streaming.sinks import commit, committed, read_batches, write_batch
+from tessera.streaming.sinks import commit, committed, committed_ids, read_batches, write_batch
 
 MESSAGE_SCHEMA = "msg_id bigint, source string, event_ts timestamp, value string, arrival_ts timestamp"
 
@@ -39,32 +39,39 @@ class MessageLog:
         self.batches_path = f"{root}/batches"
         self.horizon_seconds = horizon_seconds
 
-    def _earlier_messages(self, spark: SparkSession, batch_id: int, min_arrival) -> DataFrame:
-        logged = read_batches(spark, self.messages_path, MESSAGE_SCHEMA).where(F.col("batch_id") < batch_id)
-        if self.horizon_seconds is None or min_arrival is None:
-            return logged
-        index = read_batches(spark, self.batches_path, "min_arrival timestamp, max_arrival timestamp")
-        keep = index.where(F.col("max_arrival") >= F.lit(min_arrival) - F.expr(
-            f"INTERVAL {int(self.horizon_seconds)} SECONDS")).select("batch_id")
-        return logged.join(keep, "batch_id", "left_semi")
+    def _earlier_messages(self, spark: SparkSession, batch_id: int, min_arrival) -> DataFrame | None:
+        done = [i for i in committed_ids(spark, self.batches_path) if i < batch_id]
+        if self.horizon_seconds is not None and min_arrival is not None and done:
+            index = read_batches(spark, self.batches_path, "min_arrival timestamp, max_arrival timestamp")
+            cutoff = F.lit(min_arrival) - F.expr(f"INTERVAL {int(self.horizon_seconds)} SECONDS")
+            done = [r["batch_id"] for r in index.where(F.col("max_arrival") >= cutoff)
+                    .select("batch_id").collect() if r["batch_id"] < batch_id]
+        if not done:
+            return None
+        paths = [f"{self.messages_path}/batch_id={i}" for i in done]
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(*paths)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body: log the batch's new first deliveries exactly once."""
+        """``foreachBatch`` body: log the batch's new first deliveries exactly once.
+
+        The batch index entry is written last and marks the batch committed;
+        messages and delivery counts of an uncommitted batch are rewritten
+        when the batch is replayed.
+        """
         spark = batch.sparkSession
         if committed(spark, self.batches_path, batch_id):
             return
         firsts = first_deliveries(batch).persist()
-        bounds = firsts.agg(F.min("arrival_ts").alias("lo"), F.max("arrival_ts").alias("hi")).first()
-        earlier = self._earlier_messages(spark, batch_id, bounds["lo"])
-        new = firsts.join(earlier.select("msg_id"), "msg_id", "left_anti")
-        write_batch(new.select(*[c.split()[0] for c in MESSAGE_SCHEMA.split(", ")]), self.messages_path, batch_id)
-        commit(spark, self.messages_path, batch_id)
+        lo_hi = firsts.agg(F.min("arrival_ts").alias("min_arrival"), F.max("arrival_ts").alias("max_arrival"))
+        lo = lo_hi.first()["min_arrival"] if self.horizon_seconds is not None else None
+        earlier = self._earlier_messages(spark, batch_id, lo)
+        new = firsts if earlier is None else firsts.join(earlier.select("msg_id"), "msg_id", "left_anti")
+        write_batch(new.select(*[c.split()[0] for c in MESSAGE_SCHEMA.split(", ")]), self.messages_path,
+                    batch_id)
         write_batch(firsts.select("msg_id", "deliveries"), self.deliveries_path, batch_id)
-        commit(spark, self.deliveries_path, batch_id)
-        write_batch(spark.createDataFrame([(bounds["lo"], bounds["hi"])],
-                                          "min_arrival timestamp, max_arrival timestamp"),
-                    self.batches_path, batch_id)
-        commit(spark, self.batches_path, batch_id)
+        write_batch(lo_hi.coalesce(1), self.batches_path, batch_id)
+        for path in (self.messages_path, self.deliveries_path, self.batches_path):
+            commit(spark, path, batch_id)
         firsts.unpersist()
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True,

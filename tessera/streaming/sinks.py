@@ -1,37 +1,44 @@
 """Batch-id keyed sinks for ``foreachBatch``: each batch is written exactly once.
 
-A batch's output goes to ``<path>/batch_id=<k>`` and is followed by a marker
-in ``<path>/_committed/<k>``; a replayed batch (after a restart) whose marker
-exists is skipped, and one without the marker overwrites its partial output.
+A batch's output goes to ``<path>/batch_id=<k>``; an empty marker file
+``<path>/_committed/<k>`` is created after it.  A replayed batch (after a
+restart) whose marker exists is skipped, and one without the marker
+overwrites its partial output.  Readers only see committed batches.  Markers
+are plain file-system calls through Hadoop's ``FileSystem`` API, so they work
+on any shared store the cluster uses and cost no Spark job.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path if path.startswith("/") else None
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
 
 
 def committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    marker = f"{path}/_committed/{batch_id}"
-    local = _local(marker)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(marker)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return exists(spark, f"{path}/_committed/{batch_id}")
 
 
 def commit(spark: SparkSession, path: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/_committed/{batch_id}")
+    fs, p = _fs_path(spark, f"{path}/_committed/{batch_id}")
+    fs.create(p, True).close()
+
+
+def committed_ids(spark: SparkSession, path: str) -> list[int]:
+    fs, p = _fs_path(spark, f"{path}/_committed")
+    if not fs.exists(p):
+        return []
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -43,12 +50,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed batches of a batch-keyed sink, with their ``batch_id``."""
-    try:
-        done = spark.read.parquet(f"{path}/_committed/*").select("batch_id")
-    except Exception:
+    ids = committed_ids(spark, path)
+    if not ids:
         return spark.createDataFrame([], f"{schema}, batch_id long")
-    data = spark.read.schema(f"{schema}, batch_id long").option("basePath", path).parquet(f"{path}/batch_id=*")
-    return data.join(done, "batch_id", "left_semi")
+    paths = [f"{path}/batch_id={i}" for i in ids]
+    return spark.read.schema(f"{schema}, batch_id long").option("basePath", path).parquet(*paths)
 
 
 class UpdateLog:
