@@ -45,7 +45,7 @@ def parse_submissions(subs: DataFrame) -> DataFrame:
     """Add typed fields and ``reason`` (null when accepted) to every submission."""
     body = F.col("body")
     v = F.try_parse_json(body)
-    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
     d = subs.withColumn("_v", v).withColumn(
         "_ok_json", body.isNotNull() & one_value & F.coalesce(_kind(F.col("_v")).startswith("OBJECT"),
                                                               F.lit(False)))

@@ -206,7 +206,7 @@ def stream_top_words_per_minute(spark: SparkSession, root: str, out: str | None
 
 
 def stream_window_distinct_words_approx(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per arrival minute: exact tokens and an HLL estimate of distinct words."""
+    """Per arrival minute: exact tokens and an HLL-sketch estimate of distinct words."""
     out = out or job_dir(spark, "stream_window_distinct_words")
     log = _log(spark, root, out)
     sink = UpdateLog(f"{out}/minute_sketches", "minute_start timestamp, n_tokens bigint, sketch binary",

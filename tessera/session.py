@@ -26,11 +26,17 @@ DEFAULT_CONF = {
 
 
 def get_spark(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera",
-              extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with UTC time, adaptive execution and no web UI."""
+              extra: dict | None = None, driver_memory: str | None = "8g") -> SparkSession:
+    """Build (or reuse) a session with UTC time, adaptive execution and no web UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in
+    local mode the driver is also the only executor.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory and master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
