@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.ordered import top_k_per_group
 from tessera.operators.stream_batch import first_deliveries
 from tessera.functions.text import word_tokens
-from tessera.session import job_dir
+from tessera.session import job_dir, ship_package
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import counts as SC
 from tessera.streaming.files import (expand_ranges, land_changed_versions, manifest_versions,
@@ -287,6 +287,7 @@ def stream_changed_files(spark: SparkSession, root: str, out: str | None = None)
 def rolling_word_count_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running per-word totals over watched files, one output per token; changed files count again."""
     out = out or job_dir(spark, "rolling_word_count")
+    ship_package(spark)
     land_changed_versions(spark, read_table(spark, root, "text_lines"), f"{out}/landing",
                           f"{out}/manifest", poll_id=0)
     lines = text_stream(spark, f"{out}/landing")

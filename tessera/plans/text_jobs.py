@@ -176,8 +176,9 @@ def text_append_roundtrip_job(spark: SparkSession, root: str, out: str | None =
     first = lines.where(F.col("version") == 1).select(strip_cr(text).alias("value"), "file_path")
     later = (lines.where((F.col("version") > 1) & (F.col("line_no") >= F.col("prev_lines")))
              .select(strip_cr(text).alias("value"), "file_path"))
-    write_lines(first, path, partition_by=["file_path"])
-    append_lines(later, path, partition_by=["file_path"])
+    # one writer per file's folder: each write adds one part file per file it touches
+    write_lines(first.repartition("file_path"), path, partition_by=["file_path"])
+    append_lines(later.repartition("file_path"), path, partition_by=["file_path"])
     back = spark.read.schema("value string, file_path string").option("lineSep", "\n").text(path)
     return (back.groupBy("file_path", F.col("value").alias("line"))
             .agg(F.count(F.lit(1)).alias("n")))

@@ -44,8 +44,9 @@ def land_changed_versions(spark: SparkSession, file_lines: DataFrame, landing: s
     seen = read_batches(spark, manifest, MANIFEST_SCHEMA).select("file_path", "file_mtime")
     new_lines = lines.join(seen, ["file_path", "file_mtime"], "left_anti")
     new_lines = new_lines.persist()
+    # one writer per version folder, so each landed version is a single new file
     (new_lines.select(_version_key().alias("version"), F.col("line").alias("value"))
-     .write.mode("append").option("lineSep", "\n").partitionBy("version").text(landing))
+     .repartition("version").write.mode("append").option("lineSep", "\n").partitionBy("version").text(landing))
     versions = new_lines.groupBy("file_path", "file_mtime").agg(
         F.count_distinct("line_no").alias("n_lines"))
     write_batch(versions, manifest, poll_id)
