@@ -103,9 +103,13 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return feed_stream(spark, table_path(root, "feed_lines"))
 
 
+# Redeliveries are looked up among messages logged at most this long before a batch.
+REDELIVERY_HORIZON_SECONDS = 2 * 24 * 3600
+
+
 def _log(spark: SparkSession, root: str, out: str) -> MessageLog:
     """Run the dedup stage over the replayed feed and return its message log."""
-    log = MessageLog(f"{out}/log")
+    log = MessageLog(f"{out}/log", horizon_seconds=REDELIVERY_HORIZON_SECONDS)
     run_available(log.start(_feed(spark, root), f"{out}/checkpoints/log"))
     return log
 
@@ -147,9 +151,7 @@ def _sliding(spark: SparkSession, root: str, out: str, show_rows: int = 0) -> SC
     run_available(SC.start_append(SC.sliding_counts(log.messages_stream(spark)), archive,
                                   f"{out}/checkpoints/sliding"))
     # end of input: close the windows the watermark still holds open
-    every = first_deliveries(read_table(spark, root, "feed_lines")).select("msg_id")
-    msgs = log.messages(spark).join(every, "msg_id", "left_semi")
-    all_windows = (SC.tokens(msgs).groupBy(F.window("arrival_ts", "30 seconds", "6 seconds").alias("w"), "word")
+    all_windows = (SC.tokens(log.messages(spark)).groupBy(F.window("arrival_ts", "30 seconds", "6 seconds").alias("w"), "word")
                    .agg(F.count(F.lit(1)).alias("n"))
                    .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"))
     archive.flush(spark, all_windows, 1 << 40)

@@ -107,3 +107,36 @@ def expand_ranges(ranges: DataFrame, chunk: int = 100_000) -> DataFrame:
     spread = starts.repartition(ranges.sparkSession.sparkContext.defaultParallelism)
     return spread.select("word", F.explode(F.sequence("s", F.least(F.col("s") + chunk - 1, F.col("last"))))
                          .alias("n"))
+
+
+def list_versions(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """``file_path, file_mtime`` of every file under ``folder`` (file contents are not read)."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.load(folder).select(F.col("path").alias("file_path"),
+                                      F.col("modificationTime").alias("file_mtime"))
+
+
+def poll_folder(spark: SparkSession, folder: str, landing: str, manifest: str, poll_id: int,
+                pattern: str | None = None) -> DataFrame:
+    """One poll of a watched folder: land every line of each new or modified file.
+
+    The folder listing is compared with the manifest; only files whose
+    (path, modification time) is unseen are read, each in full.  Returns the
+    versions landed by this poll.
+    """
+    if committed(spark, manifest, poll_id):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    seen = read_batches(spark, manifest, MANIFEST_SCHEMA).select("file_path", "file_mtime")
+    changed = list_versions(spark, folder, pattern).join(seen, ["file_path", "file_mtime"], "left_anti")
+    paths = [r.file_path for r in changed.select("file_path").collect()]
+    if not paths:
+        write_batch(spark.createDataFrame([], MANIFEST_SCHEMA), manifest, poll_id)
+        commit(spark, manifest, poll_id)
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    text = (spark.read.option("lineSep", "\n").text(paths)
+            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"),
+                    F.monotonically_increasing_id().alias("line_no")))
+    lines = text.join(changed, "file_path")
+    return land_changed_versions(spark, lines, landing, manifest, poll_id)

@@ -7,8 +7,8 @@ import pyspark.sql.functions as F
 
 from tessera.operators.stream_batch import first_deliveries
 from tessera.streaming import counts as SC
-from tessera.streaming.files import (expand_ranges, land_changed_versions, manifest_versions, rolling_ranges,
-                                     start_ranges)
+from tessera.streaming.files import (expand_ranges, land_changed_versions, manifest_versions, poll_folder,
+                                     rolling_ranges, start_ranges)
 from tessera.streaming.message_log import MessageLog, run_available
 from tessera.streaming.sinks import read_batches
 from tessera.streaming.sources import FEED_SCHEMA, feed_stream, text_stream
@@ -110,3 +110,24 @@ def test_rolling_counts_count_changed_files_again(spark, scratch):
         [("a", n) for n in range(1, 7)] + [("b", 1), ("b", 2)]
     versions = {r.version: r.is_new for r in manifest_versions(spark, manifest).collect()}
     assert versions == {1: True, 2: False}
+
+
+def test_poll_folder_lands_new_and_modified_files(spark, scratch):
+    watched = os.path.join(scratch, "watched")
+    os.makedirs(watched)
+    path = os.path.join(watched, "w.xml")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("<a>A b</a>\n")
+    landing, manifest = os.path.join(scratch, "landing"), os.path.join(scratch, "manifest")
+    assert poll_folder(spark, watched, landing, manifest, poll_id=0).count() == 1
+    assert poll_folder(spark, watched, landing, manifest, poll_id=1).count() == 0  # unchanged
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("<a>A b</a>\n")
+    os.utime(path, (os.path.getmtime(path) + 5, os.path.getmtime(path) + 5))
+    assert poll_folder(spark, watched, landing, manifest, poll_id=2).count() == 1
+    toks = text_stream(spark, landing).select(F.explode(word_tokens("value")).alias("word"))
+    ranges_path = os.path.join(scratch, "ranges")
+    run_available(start_ranges(rolling_ranges(toks), ranges_path, os.path.join(scratch, "ck")))
+    ranges = read_batches(spark, ranges_path, "word string, first bigint, last bigint")
+    assert sorted(map(tuple, expand_ranges(ranges).collect())) == \
+        [("a", n) for n in range(1, 7)] + [("b", 1), ("b", 2)]
