@@ -78,10 +78,6 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "word", "n")
 
 
-def line_lengths(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    return lines.withColumn("n", line_length(line_col))
-
-
 def longest_line(lines: DataFrame) -> DataFrame:
     """``line, n`` of one line of greatest UTF-16 length; ties go to the greatest text.
 

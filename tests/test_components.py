@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from tessera.operators import graph as G
 from tessera.operators.graph import Graph
 

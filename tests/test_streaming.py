@@ -131,3 +131,28 @@ def test_poll_folder_lands_new_and_modified_files(spark, scratch):
     ranges = read_batches(spark, ranges_path, "word string, first bigint, last bigint")
     assert sorted(map(tuple, expand_ranges(ranges).collect())) == \
         [("a", n) for n in range(1, 7)] + [("b", 1), ("b", 2)]
+
+
+def test_running_totals_resume_after_stop(spark, scratch):
+    from tessera.streaming.sinks import UpdateLog
+    land = os.path.join(scratch, "feed")
+    values = ["A a", "b-A", "", "Café_1 x", "a"]
+    rows = [(i, "s", T0, T0 + dt.timedelta(seconds=i), v) for i, v in enumerate(values)]
+    log = MessageLog(os.path.join(scratch, "log"))
+    sink = UpdateLog(os.path.join(scratch, "totals"), "word string, n bigint", ["word"])
+
+    def run():
+        run_available(log.start(feed_stream(spark, f"{land}/*", max_files_per_trigger=1),
+                                os.path.join(scratch, "ck_log")))
+        run_available(SC.start_update(SC.running_totals(log.messages_stream(spark)), sink,
+                                      os.path.join(scratch, "ck_totals")))
+
+    for i, r in enumerate(rows[:2]):
+        _write(spark, [r], land, f"part{i}")
+    run()
+    assert {r.word: r.n for r in sink.latest(spark).collect()} == {"a": 3, "b": 1}
+    for i, r in enumerate(rows[2:], start=2):
+        _write(spark, [r], land, f"part{i}")
+    run()
+    run()  # nothing new: no batch counted twice
+    assert {r.word: r.n for r in sink.latest(spark).collect()} == {"a": 4, "b": 1, "caf": 1, "_1": 1, "x": 1}
