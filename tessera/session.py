@@ -25,6 +25,22 @@ DEFAULT_CONF = {
 }
 
 
+# For streams whose state outgrows executor heaps (large vocabularies, many open
+# windows): keep state in RocksDB with changelog checkpointing.  Pass as
+# ``get_spark(extra=LARGE_STATE_CONF)`` or set on the cluster session before a
+# query first starts; a query keeps the provider it started with.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def writers(spark: SparkSession) -> int:
+    """Shuffle width for folder-per-key writes: one task per core, never coalesced away."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def get_spark(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera",
               extra: dict | None = None, driver_memory: str | None = "8g") -> SparkSession:
     """Build (or reuse) a session with UTC time, adaptive execution and no web UI.

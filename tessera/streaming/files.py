@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tessera.session import writers
 from tessera.streaming.sinks import read_batches, commit, committed, write_batch
 
 MANIFEST_SCHEMA = "file_path string, file_mtime timestamp, n_lines bigint"
@@ -46,7 +47,7 @@ def land_changed_versions(spark: SparkSession, file_lines: DataFrame, landing: s
     new_lines = new_lines.persist()
     # one writer per version folder, so each landed version is a single new file
     (new_lines.select(_version_key().alias("version"), F.col("line").alias("value"))
-     .repartition("version").write.mode("append").option("lineSep", "\n").partitionBy("version").text(landing))
+     .repartition(writers(spark), "version").write.mode("append").option("lineSep", "\n").partitionBy("version").text(landing))
     versions = new_lines.groupBy("file_path", "file_mtime").agg(
         F.count_distinct("line_no").alias("n_lines"))
     write_batch(versions, manifest, poll_id)
