@@ -17,8 +17,8 @@ from tessera.functions.text import word_tokens
 from tessera.session import job_dir, ship_package
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import counts as SC
-from tessera.streaming.files import (expand_ranges, land_changed_versions, manifest_versions,
-                                     rolling_ranges, start_ranges)
+from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ranges, land_changed_versions,
+                                     manifest_versions, rolling_ranges, start_ranges)
 from tessera.streaming.message_log import MessageLog, run_available
 from tessera.streaming.sinks import UpdateLog, read_batches
 from tessera.streaming.sources import feed_stream, text_stream
@@ -294,6 +294,8 @@ def rolling_word_count_job(spark: SparkSession, root: str, out: str | None = Non
                           f"{out}/manifest", poll_id=0)
     lines = text_stream(spark, f"{out}/landing")
     toks = lines.select(F.explode(word_tokens("value")).alias("word"))
-    run_available(start_ranges(rolling_ranges(toks), f"{out}/ranges", f"{out}/checkpoints/ranges"))
+    run_available(batch_word_counts(toks, f"{out}/counts", f"{out}/checkpoints/counts"))
+    run_available(start_ranges(rolling_ranges(counts_stream(spark, f"{out}/counts")), f"{out}/ranges",
+                               f"{out}/checkpoints/ranges"))
     ranges = read_batches(spark, f"{out}/ranges", "word string, first bigint, last bigint")
     return expand_ranges(ranges)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import line_length, strip_cr
 from tessera.operators import corpus as C
-from tessera.session import job_dir, writers
+from tessera.session import LINES_PER_WRITER, job_dir, writers
 from tessera.sources.tables import read_table
 from tessera.sources.text import (append_lines, read_counts, read_json, read_routed, write_counts,
                                   write_json, write_lines, write_routed)
@@ -173,13 +173,14 @@ def text_append_roundtrip_job(spark: SparkSession, root: str, out: str | None =
     ranked = ranked.join(prev, ["file_path", "version"], "left")
     lines = versions.join(ranked, ["file_path", "file_mtime"])
     text = F.col("line")
-    first = lines.where(F.col("version") == 1).select(strip_cr(text).alias("value"), "file_path")
+    chunk = F.floor(F.col("line_no") / LINES_PER_WRITER).alias("_chunk")
+    first = lines.where(F.col("version") == 1).select(strip_cr(text).alias("value"), "file_path", chunk)
     later = (lines.where((F.col("version") > 1) & (F.col("line_no") >= F.col("prev_lines")))
-             .select(strip_cr(text).alias("value"), "file_path"))
-    # one writer per file's folder: each write adds one part file per file it touches
+             .select(strip_cr(text).alias("value"), "file_path", chunk))
+    # each write adds one part file per file and chunk of lines it touches
     n = writers(spark)
-    write_lines(first.repartition(n, "file_path"), path, partition_by=["file_path"])
-    append_lines(later.repartition(n, "file_path"), path, partition_by=["file_path"])
+    write_lines(first.repartition(n, "file_path", "_chunk").drop("_chunk"), path, partition_by=["file_path"])
+    append_lines(later.repartition(n, "file_path", "_chunk").drop("_chunk"), path, partition_by=["file_path"])
     back = spark.read.schema("value string, file_path string").option("lineSep", "\n").text(path)
     return (back.groupBy("file_path", F.col("value").alias("line"))
             .agg(F.count(F.lit(1)).alias("n")))

@@ -41,6 +41,12 @@ def writers(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+# Lines per writer chunk of one folder: a folder holding more lines than this is
+# written by several tasks (one part file each), so a huge file or version is
+# never funnelled through one task.
+LINES_PER_WRITER = 1_000_000
+
+
 def get_spark(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera",
               extra: dict | None = None, driver_memory: str | None = "8g") -> SparkSession:
     """Build (or reuse) a session with UTC time, adaptive execution and no web UI.

@@ -4,9 +4,11 @@
 of versions already landed, writes all lines of each unseen version as text
 files into a landing folder that a line stream reads, and only then records
 those versions in the manifest, so a restart re-lands nothing and loses
-nothing.  ``rolling_counts`` keeps a running total per word in the streaming
-state store and emits one output per input token, as a per-record keyed sum
-does: a word seen ``k`` more times after ``N`` emits ``N+1 .. N+k``.
+nothing.  Rolling counts keep a running total per word in the streaming state store
+and emit one output per input token, as a per-record keyed sum does: a word
+seen ``k`` more times after ``N`` emits ``N+1 .. N+k``.  Tokens are counted per
+micro-batch first (``batch_word_counts``), so the stateful step sees one row
+per word and batch.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.session import writers
+from tessera.session import LINES_PER_WRITER, writers
 from tessera.streaming.sinks import read_batches, commit, committed, write_batch
 
 MANIFEST_SCHEMA = "file_path string, file_mtime timestamp, n_lines bigint"
@@ -45,9 +47,10 @@ def land_changed_versions(spark: SparkSession, file_lines: DataFrame, landing: s
     seen = read_batches(spark, manifest, MANIFEST_SCHEMA).select("file_path", "file_mtime")
     new_lines = lines.join(seen, ["file_path", "file_mtime"], "left_anti")
     new_lines = new_lines.persist()
-    # one writer per version folder, so each landed version is a single new file
-    (new_lines.select(_version_key().alias("version"), F.col("line").alias("value"))
-     .repartition(writers(spark), "version").write.mode("append").option("lineSep", "\n").partitionBy("version").text(landing))
+    # one writer per version folder and chunk of lines
+    chunk = F.floor(F.col("line_no") / LINES_PER_WRITER)
+    (new_lines.select(_version_key().alias("version"), F.col("line").alias("value"), chunk.alias("_chunk"))
+     .repartition(writers(spark), "version", "_chunk").drop("_chunk").write.mode("append").option("lineSep", "\n").partitionBy("version").text(landing))
     versions = new_lines.groupBy("file_path", "file_mtime").agg(
         F.count_distinct("line_no").alias("n_lines"))
     write_batch(versions, manifest, poll_id)
@@ -66,20 +69,45 @@ def manifest_versions(spark: SparkSession, manifest: str) -> DataFrame:
             .select("file_path", "file_mtime", "is_new", "n_lines", "version"))
 
 
+def batch_word_counts(tokens: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                      interval: str = "1 second") -> StreamingQuery:
+    """Per micro-batch ``word, k`` counts, written once per batch id as a stream of their own.
+
+    Counting inside each batch is an ordinary aggregation with a map-side
+    step, so a very frequent word reaches the stateful step as one row per
+    batch instead of one row per token.
+    """
+    def sink(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if committed(spark, path, batch_id):
+            return
+        write_batch(df.groupBy("word").agg(F.count(F.lit(1)).alias("k")), path, batch_id)
+        commit(spark, path, batch_id)
+
+    w = tokens.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
+    return w.start()
+
+
+def counts_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The per-batch word counts written by ``batch_word_counts``, as a stream."""
+    return spark.readStream.schema("word string, k bigint").parquet(f"{path}/batch_id=*")
+
+
 def _running_ranges(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per word: count this batch's tokens without holding them, emit the new total's range."""
+    """Per word: add this batch's count to the running total and emit the new range."""
     (word,) = key
     k = 0
     for pdf in batches:
-        k += len(pdf)
+        k += int(pdf["k"].sum())
     before = state.get[0] if state.exists else 0
     state.update((before + k,))
     yield pd.DataFrame({"word": [word], "first": [before + 1], "last": [before + k]})
 
 
-def rolling_ranges(tokens: DataFrame) -> DataFrame:
-    """``word, first, last`` per batch: the running totals this batch's tokens produce."""
-    return tokens.groupBy("word").applyInPandasWithState(
+def rolling_ranges(counts: DataFrame) -> DataFrame:
+    """``word, first, last`` per batch from ``word, k`` counts: the running totals they produce."""
+    return counts.groupBy("word").applyInPandasWithState(
         _running_ranges, outputStructType=RANGES_SCHEMA, stateStructType="total long",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
