@@ -147,3 +147,34 @@ def line_word_pairs(lines: DataFrame) -> DataFrame:
     later = F.slice("w", F.col("i") + 2, F.size("w") - F.col("i") - 1)
     pairs = firsts.select("word_a", F.explode(later).alias("word_b"))
     return pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def version_growth(text_lines: DataFrame) -> DataFrame:
+    """Per file version: its number, lines, lines added and earlier lines it changed.
+
+    A rewrite is expected to extend the previous version; ``changed_lines``
+    counts positions below the previous version's length whose text differs
+    (or is gone).  Lines are compared position by position with a join on
+    ``(file_path, line_no)``, so a very large file is spread over many tasks.
+    """
+    lines = distinct_versions(text_lines).withColumn("line", strip_cr("line"))
+    sizes = lines.groupBy("file_path", "file_mtime").agg(F.count(F.lit(1)).alias("n_lines"))
+    w = Window.partitionBy("file_path").orderBy("file_mtime")
+    ranked = (sizes.withColumn("version", F.row_number().over(w).cast("int"))
+              .withColumn("prev_lines", F.lag("n_lines").over(w))
+              .withColumn("prev_mtime", F.lag("file_mtime").over(w)))
+    cur = lines.join(ranked.where(F.col("prev_mtime").isNotNull())
+                     .select("file_path", "file_mtime", "prev_mtime", "prev_lines"), ["file_path", "file_mtime"])
+    prev = lines.select("file_path", F.col("file_mtime").alias("prev_mtime"), "line_no",
+                        F.col("line").alias("prev_line"))
+    # positions of the previous version, looked up in the new one
+    old = prev.join(ranked.where(F.col("prev_mtime").isNotNull())
+                    .select("file_path", "file_mtime", "prev_mtime"), ["file_path", "prev_mtime"])
+    compared = old.join(cur.select("file_path", "file_mtime", "line_no", "line"),
+                        ["file_path", "file_mtime", "line_no"], "left")
+    changed = (compared.where(F.col("line").isNull() | (F.col("line") != F.col("prev_line")))
+               .groupBy("file_path", "file_mtime").agg(F.count(F.lit(1)).alias("changed_lines")))
+    return (ranked.join(changed, ["file_path", "file_mtime"], "left")
+            .select("file_path", "file_mtime", "version", "n_lines",
+                    (F.col("n_lines") - F.coalesce("prev_lines", F.lit(0))).alias("added_lines"),
+                    F.coalesce("changed_lines", F.lit(0)).cast("long").alias("changed_lines")))

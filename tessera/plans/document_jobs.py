@@ -74,6 +74,11 @@ SELECT index_name, coalesce(any_value(st.n), 0) AS stored_once,
 FROM parsed LEFT JOIN (SELECT index_name, count(*) AS n FROM stored GROUP BY index_name) st USING (index_name)
 GROUP BY index_name
 """
+DUPLICATE_SUBMISSIONS_SQL = PARSED_SQL + """
+SELECT p.index_name, min(p.seq) AS first_seq, count(*) AS copies
+FROM parsed p JOIN doc_bodies b USING (seq)
+WHERE p.reason IS NULL AND p.doc_id IS NULL GROUP BY p.index_name, b.body HAVING count(*) >= 2
+"""
 
 _DUCK_KIND = """CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'HUGEINT') THEN 'long' WHEN {t} = 'DOUBLE' THEN 'double'
   WHEN {t} = 'BOOLEAN' THEN 'boolean'
@@ -214,3 +219,16 @@ def doc_reload_growth(spark: SparkSession, root: str, out: str | None = None) ->
     return once.join(twice, "index_name", "full").select(
         "index_name", F.coalesce("stored_once", F.lit(0)).alias("stored_once"),
         F.coalesce("stored_twice", F.lit(0)).alias("stored_twice"))
+
+
+def doc_duplicate_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted id-less submissions whose exact body repeats within a collection.
+
+    Without a caller id every repeat becomes another stored document, so each
+    row (``index_name, first_seq, copies``) counts documents a retry duplicated.
+    """
+    parsed = D.parse_submissions(_subs(spark, root))
+    anon = parsed.where(F.col("reason").isNull() & F.col("doc_id").isNull())
+    return (anon.groupBy("index_name", "body")
+            .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2).select("index_name", "first_seq", "copies"))

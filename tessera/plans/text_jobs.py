@@ -106,6 +106,23 @@ FROM lw a JOIN lw b ON a.file_path = b.file_path AND a.line_no = b.line_no AND a
 GROUP BY 1, 2
 """
 
+VERSION_GROWTH_SQL = """
+WITH rows AS (SELECT DISTINCT file_path, file_mtime, line_no, line FROM text_lines),
+l AS (SELECT file_path, file_mtime, line_no,
+             CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line FROM rows),
+v AS (SELECT file_path, file_mtime, count(*) AS n_lines FROM l GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_path ORDER BY file_mtime) AS INT) AS version,
+             lag(n_lines) OVER (PARTITION BY file_path ORDER BY file_mtime) AS prev_lines,
+             lag(file_mtime) OVER (PARTITION BY file_path ORDER BY file_mtime) AS prev_mtime FROM v),
+ch AS (SELECT r.file_path, r.file_mtime, count(*) AS changed_lines
+       FROM r JOIN l p ON p.file_path = r.file_path AND p.file_mtime = r.prev_mtime
+       LEFT JOIN l c ON c.file_path = r.file_path AND c.file_mtime = r.file_mtime AND c.line_no = p.line_no
+       WHERE c.line IS NULL OR c.line <> p.line GROUP BY 1, 2)
+SELECT r.file_path, r.file_mtime, r.version, r.n_lines, r.n_lines - coalesce(r.prev_lines, 0) AS added_lines,
+       coalesce(ch.changed_lines, 0) AS changed_lines
+FROM r LEFT JOIN ch USING (file_path, file_mtime)
+"""
+
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
     return C.current_corpus(read_table(spark, root, "text_lines"))
@@ -243,3 +260,8 @@ def approx_line_length_quantiles(spark: SparkSession, root: str, accuracy: int =
     return (lens.agg(F.count(F.lit(1)).alias("n_lines"), F.max("n").alias("max_len"), q.alias("q"))
             .select("n_lines", F.col("max_len").cast("int"), F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
+
+
+def file_version_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per file version: lines, lines added and earlier lines changed (growth audit)."""
+    return C.version_growth(read_table(spark, root, "text_lines"))
