@@ -1,11 +1,14 @@
-"""Batch-id keyed sinks for ``foreachBatch``: each batch is written exactly once.
-
-A batch's output goes to ``<path>/batch_id=<k>``; an empty marker file
-``<path>/_committed/<k>`` is created after it.  A replayed batch (after a
-restart) whose marker exists is skipped, and one without the marker
-overwrites its partial output.  Readers only see committed batches.  Markers
-are plain file-system calls through Hadoop's ``FileSystem`` API, so they work
-on any shared store the cluster uses and cost no Spark job.
+"""Batch-id keyed sinks for ``foreachBatch``: each batch is published exactly once.
+
+A batch is written to ``<path>/_staging/batch_id=<k>`` and published by one
+rename to ``<path>/batch_id=<k>``, then an empty marker ``<path>/_committed/<k>``
+is created.  A replayed batch (after a restart) whose marker exists is
+skipped; one that was published but not marked keeps its published files
+(the replay computed the same rows) and only gains the marker.  So a file
+stream reading ``<path>/batch_id=*`` sees every batch's files once, and batch
+readers see committed batches only.  All of this goes through Hadoop's
+``FileSystem`` API, so it works on the cluster's shared store and costs no
+Spark job.
 """
 
 from __future__ import annotations
@@ -30,8 +33,16 @@ def committed(spark: SparkSession, path: str, batch_id: int) -> bool:
 
 
 def commit(spark: SparkSession, path: str, batch_id: int) -> None:
-    fs, p = _fs_path(spark, f"{path}/_committed/{batch_id}")
-    fs.create(p, True).close()
+    """Publish a staged batch (unless an earlier attempt already did) and mark it committed."""
+    fs, staged = _fs_path(spark, f"{path}/_staging/batch_id={batch_id}")
+    _, final = _fs_path(spark, f"{path}/batch_id={batch_id}")
+    if fs.exists(staged):
+        if fs.exists(final):
+            fs.delete(staged, True)
+        else:
+            fs.rename(staged, final)
+    _, marker = _fs_path(spark, f"{path}/_committed/{batch_id}")
+    fs.create(marker, True).close()
 
 
 def committed_ids(spark: SparkSession, path: str) -> list[int]:
@@ -42,10 +53,11 @@ def committed_ids(spark: SparkSession, path: str) -> list[int]:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Stage one batch's rows; ``commit`` publishes them."""
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{path}/batch_id={batch_id}")
+    w.parquet(f"{path}/_staging/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -72,9 +84,9 @@ class UpdateLog:
         if committed(spark, self.path, batch_id):
             return
         write_batch(df, self.path, batch_id)
+        commit(spark, self.path, batch_id)
         if self.show_rows:
             spark.read.parquet(f"{self.path}/batch_id={batch_id}").show(self.show_rows, truncate=False)
-        commit(spark, self.path, batch_id)
 
     def latest(self, spark: SparkSession) -> DataFrame:
         rows = read_batches(spark, self.path, self.schema)

@@ -163,3 +163,17 @@ def test_running_totals_resume_after_stop(spark, scratch):
     run()
     run()  # nothing new: no batch counted twice
     assert {r.word: r.n for r in sink.latest(spark).collect()} == {"a": 4, "b": 1, "caf": 1, "_1": 1, "x": 1}
+
+
+def test_replayed_batch_after_crash_is_not_duplicated(spark, scratch):
+    windows = spark.createDataFrame(
+        [(T0, T0 + dt.timedelta(seconds=30), "a", 3), (T0, T0 + dt.timedelta(seconds=30), "b", 1)],
+        "window_start timestamp, window_end timestamp, word string, n bigint")
+    archive = SC.WindowArchive(os.path.join(scratch, "archive"))
+    archive(windows, 0)
+    # a crash after publishing but before the marker: the replay of batch 0 runs again
+    os.remove(os.path.join(scratch, "archive", "rows", "_committed", "0"))
+    archive(windows, 0)
+    archive(windows, 0)  # marked now: skipped
+    assert archive.read(spark).count() == 2
+    assert spark.read.text(os.path.join(scratch, "archive", "text")).count() == 2
