@@ -1,4 +1,4 @@
-"""Connected components and hop distances against brute-force references."""
+"""Connected components and hop distances against brute-force answers."""
 
 import random
 
