@@ -113,6 +113,26 @@ def _range_groups(ranges: DataFrame) -> list[DataFrame]:
     return [ranges.where(F.pmod(F.xxhash64("scan_id"), F.lit(groups)) == i) for i in range(groups)]
 
 
+def _within_ranges(puts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Keep only puts whose key can fall in some range: the overall key bounds.
+
+    The bounds are one aggregated row; as plain comparisons they reach the
+    Parquet scan, so row groups outside every range are skipped.
+    """
+    b = ranges.agg(
+        F.count_if(F.col("start_key").isNull()).alias("open_lo"), F.min("start_key").alias("lo"),
+        F.count_if(F.col("stop_key").isNull()).alias("open_hi"), F.max("stop_key").alias("hi"),
+    ).first()
+    if b is None:
+        return puts
+    cond = F.lit(True)
+    if b["open_lo"] == 0 and b["lo"] is not None:
+        cond = cond & (F.col("row_key") >= b["lo"])
+    if b["open_hi"] == 0 and b["hi"] is not None:
+        cond = cond & (F.col("row_key") < b["hi"])
+    return puts.where(cond)
+
+
 def keyed_bulk_put_scan_job(spark: SparkSession, root: str, start: str = "a", stop: str = "z",
                             family: str = "cf1", qualifier: str = "a",
                             out: str | None = None) -> DataFrame:
@@ -153,16 +173,16 @@ def kv_get(spark: SparkSession, root: str, key: str = "user7") -> DataFrame:
 
 def kv_range_scan(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each requested key range that have a cell in its family, with cf1:a."""
-    rows = K.row_families(K.compact(_puts(spark, root)))
-    groups = _range_groups(read_table(spark, root, "scan_ranges"))
-    return reduce(DataFrame.unionByName, [K.scan_ranges(rows, g) for g in groups])
+    ranges = read_table(spark, root, "scan_ranges")
+    rows = K.row_families(K.compact(_within_ranges(_puts(spark, root), ranges)))
+    return reduce(DataFrame.unionByName, [K.scan_ranges(rows, g) for g in _range_groups(ranges)])
 
 
 def kv_range_export(spark: SparkSession, root: str) -> DataFrame:
     """Key-ordered export of each range over all families, values escaped to printable ASCII."""
-    rows = K.row_families(K.compact(_puts(spark, root)))
-    groups = _range_groups(read_table(spark, root, "scan_ranges"))
-    return reduce(DataFrame.unionByName, [K.export_ranges(rows, g) for g in groups])
+    ranges = read_table(spark, root, "scan_ranges")
+    rows = K.row_families(K.compact(_within_ranges(_puts(spark, root), ranges)))
+    return reduce(DataFrame.unionByName, [K.export_ranges(rows, g) for g in _range_groups(ranges)])
 
 
 def keyed_snapshot_as_of(spark: SparkSession, root: str, as_of_seq: int | None = None) -> DataFrame:
