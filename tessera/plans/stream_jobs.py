@@ -19,9 +19,9 @@ from tessera.sources.tables import read_table, table_path
 from tessera.streaming import counts as SC
 from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ranges, land_changed_versions,
                                      manifest_versions, rolling_ranges, start_ranges)
-from tessera.streaming.message_log import MessageLog, run_available
+from tessera.streaming.message_log import MESSAGE_SCHEMA, MessageLog, run_available
 from tessera.streaming.sinks import UpdateLog, read_batches
-from tessera.streaming.sources import feed_stream, text_stream
+from tessera.streaming.sources import feed_stream, replay_in_order, text_stream
 
 # DuckDB: the first delivery of every message, and its space / word tokens.
 FIRSTS_SQL = """
@@ -263,15 +263,21 @@ def stream_late_messages(spark: SparkSession, root: str, out: str | None = None)
 
 
 def event_time_window_counts(spark: SparkSession, root: str, out: str | None = None,
-                             watermark: str = "10 minutes") -> DataFrame:
+                             watermark: str = "10 minutes", slice_seconds: int = 3600) -> DataFrame:
     """Sliding word counts on event time; lines later than the watermark are dropped.
 
-    Windows are emitted once the watermark passes their end; the ones still
-    open at the end of the input stay in state until later data arrives.
+    The logged messages are replayed in arrival order, one arrival slice per
+    micro-batch, so the event-time watermark (latest event time seen minus
+    ``watermark``) advances as it would on the live stream, and lines whose
+    event time is already behind it are dropped.  Windows are emitted once the
+    watermark passes their end; the ones still open at the end of the input
+    stay in state until later data arrives.
     """
     out = out or job_dir(spark, "event_time_window_counts")
     log = _log(spark, root, out)
-    windows = SC.sliding_counts(log.messages_stream(spark), lateness=watermark, time_col="event_ts")
+    replay = replay_in_order(log.messages(spark), "arrival_ts", f"{out}/replay", slice_seconds)
+    msgs = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(replay)
+    windows = SC.sliding_counts(msgs, lateness=watermark, time_col="event_ts")
     sink = UpdateLog(f"{out}/event_windows", "window_start timestamp, window_end timestamp, word string, n bigint",
                      ["window_start", "word"])
     run_available(SC.start_append(windows, sink, f"{out}/checkpoints/event_windows"))

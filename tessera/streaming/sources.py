@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_SCHEMA = "msg_id bigint, source string, event_ts timestamp, arrival_ts timestamp, value string"
 LINES_SCHEMA = "value string"
@@ -43,3 +44,29 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """
     return (spark.readStream.format("socket").option("host", host).option("port", port)
             .option("includeTimestamp", True).load())
+
+
+def replay_in_order(df: DataFrame, time_col: str, folder: str, slice_seconds: int = 600) -> str:
+    """Lay a table out as a folder of files a file stream reads in ``time_col`` order.
+
+    Rows are cut into fixed slices of ``time_col`` and written one file per
+    slice (``slice=<n>``); each file's modification time is set to its slice
+    start, and the file source takes older files first.  Reading the returned
+    glob with ``maxFilesPerTrigger=1`` replays the rows slice by slice, the
+    way they arrived, so event-time watermarks see realistic batches.
+    """
+    spark = df.sparkSession
+    sliced = df.withColumn("slice", F.floor(F.unix_seconds(F.col(time_col)) / slice_seconds).cast("long"))
+    sliced.where(F.col("slice").isNotNull()).repartition("slice").write.mode("errorifexists") \
+        .partitionBy("slice").parquet(folder)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for part in fs.listStatus(root):
+        name = part.getPath().getName()
+        if not name.startswith("slice="):
+            continue
+        millis = int(name[len("slice="):]) * slice_seconds * 1000
+        for f in fs.listStatus(part.getPath()):
+            fs.setTimes(f.getPath(), millis, -1)
+    return f"{folder}/slice=*"

@@ -77,3 +77,8 @@ def test_event_time_windows_drop_only_late_lines(spark, root):
     assert got.columns == ["window_start", "window_end", "word", "n"]
     assert got.where(F.col("n") <= 0).count() == 0
     assert got.where((F.unix_seconds("window_end") - F.unix_seconds("window_start")) != 30).count() == 0
+    msgs = first_deliveries(read_table(spark, root, "feed_lines")).where(F.col("event_ts").isNotNull())
+    every = 5 * C.explode_space_tokens(msgs, "value").count()
+    counted = got.agg(F.sum("n")).first()[0]
+    # dropped late lines and windows still open at the end only ever lower the counts
+    assert 0.9 * every < counted <= every

@@ -11,7 +11,7 @@ from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ra
                                      manifest_versions, poll_folder, rolling_ranges, start_ranges)
 from tessera.streaming.message_log import MessageLog, run_available
 from tessera.streaming.sinks import read_batches
-from tessera.streaming.sources import FEED_SCHEMA, feed_stream, text_stream
+from tessera.streaming.sources import FEED_SCHEMA, feed_stream, replay_in_order, text_stream
 from tessera.functions.text import word_tokens
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -177,3 +177,18 @@ def test_replayed_batch_after_crash_is_not_duplicated(spark, scratch):
     archive(windows, 0)  # marked now: skipped
     assert archive.read(spark).count() == 2
     assert spark.read.text(os.path.join(scratch, "archive", "text")).count() == 2
+
+
+def test_replay_in_order_feeds_slices_oldest_first(spark, scratch):
+    times = [T0 + dt.timedelta(minutes=m) for m in (125, 5, 65, 7, 130, 70)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "msg_id long, arrival_ts timestamp")
+    glob = replay_in_order(df, "arrival_ts", os.path.join(scratch, "replay"), slice_seconds=3600)
+    seen = []
+
+    def record(batch, batch_id):
+        seen.append(sorted(r.msg_id for r in batch.collect()))
+
+    stream = spark.readStream.schema("msg_id long, arrival_ts timestamp").option("maxFilesPerTrigger", 1).parquet(glob)
+    run_available(stream.writeStream.foreachBatch(record).option("checkpointLocation", os.path.join(scratch, "ck"))
+                  .trigger(availableNow=True).start())
+    assert seen == [[1, 3], [2, 5], [0, 4]]
