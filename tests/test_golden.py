@@ -180,3 +180,16 @@ def test_graph_changes_leave_no_dangling_edges(spark):
     assert ends.join(g.nodes, "node_id", "left_anti").count() == 0
     deg = {r.node_id: (r.out_degree, r.in_degree) for r in G.degrees(g).collect()}
     assert deg[2] == (1, 3)
+
+
+def test_graph_quotes_and_missing_endpoints(spark):
+    nodes = spark.createDataFrame([(1, "Item", {"item_id": "1", "name": 'say "hi"'}), (2, "Item", {"item_id": "2"}),
+                                   (3, "Item", {"item_id": "2"})], G.NODE_SCHEMA)
+    g = G.Graph(nodes, spark.createDataFrame([], G.EDGE_SCHEMA))
+    assert [r.node_id for r in G.find_nodes(g, "Item", {"name": 'say "hi"'}, ["item_id"]).collect()] == [1]
+    pairs = spark.createDataFrame([(1, 2, 7), (1, 9, 1)], "src_item long, dst_item long, weight long")
+    g2, new = G.link(g, pairs, F.col("src_item").cast("string"), F.col("dst_item").cast("string"), "Item",
+                     "item_id", "co_occurrence", G.string_props(count=F.col("weight")), ["src_item", "dst_item"])
+    # item 9 has no node: no edge; item 2 has two equal nodes: two edges
+    assert sorted((r.src_id, r.dst_id) for r in new.collect()) == [(1, 2), (1, 3)]
+    assert g2.edges.select("edge_id").distinct().count() == 2
