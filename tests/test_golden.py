@@ -193,3 +193,13 @@ def test_graph_quotes_and_missing_endpoints(spark):
     # item 9 has no node: no edge; item 2 has two equal nodes: two edges
     assert sorted((r.src_id, r.dst_id) for r in new.collect()) == [(1, 2), (1, 3)]
     assert g2.edges.select("edge_id").distinct().count() == 2
+
+
+def test_people_report_with_no_ages(spark, scratch):
+    import os
+    from tessera.plans.people_jobs import people_report_job
+    rows = [(1, "a", None, True), (2, None, None, None)]
+    spark.createDataFrame(rows, "person_id long, name string, age int, is_man boolean").write.parquet(
+        os.path.join(scratch, "people.parquet"))
+    got = people_report_job(spark, scratch, out=os.path.join(scratch, "out"), show=False).collect()
+    assert [r.avg_age for r in got] == [None]
