@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,8 +111,12 @@ def _subs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collection_table(index_name: str) -> str:
-    """Catalog table name of a collection."""
-    return "docs_" + re.sub(r"[^0-9A-Za-z_]", "_", index_name).lower()
+    """Catalog table name of a collection: readable part plus a hash of the exact name.
+
+    The hash keeps names that differ only in case or punctuation apart.
+    """
+    digest = hashlib.sha1(index_name.encode("utf-8")).hexdigest()[:10]
+    return "docs_" + re.sub(r"[^0-9A-Za-z_]", "_", index_name).lower()[:60] + "_" + digest
 
 
 def rebuild_collection(spark: SparkSession, table: str, location: str) -> None:
