@@ -117,29 +117,38 @@ def word_runs(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray
     return mix(total), at
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 20_000,
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000,
                  most: int = 32_000_000) -> Iterator[pa.Table]:
-    """Rows sorted by ``keys``, in tables of about ``rows`` rows or ``most`` bytes that never cut a group of equal keys."""
+    """Rows sorted by ``key`` in tables that never cut a group of equal keys.
+
+    A table has about ``rows`` rows or ``most`` bytes, whichever is less, or one
+    larger group.
+    """
     held: list[pa.RecordBatch] = []
     n = size = 0
+    need = 0  # rows that are known to be one group
     for batch in batches:
-        if not batch.num_rows:
-            continue
         held.append(batch)
         n, size = n + batch.num_rows, size + batch.nbytes
-        if n < rows and size < most:
+        if n < rows and size < most or n < 2 * need:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
-        same = np.ones(table.num_rows, dtype=bool)
-        for k in keys:
-            column = table.column(k).to_numpy()
-            same &= column == column[-1]
-        cut = int(np.flatnonzero(~same)[-1]) + 1 if not same.all() else 0
-        if cut:
-            yield table.slice(0, cut)
-        held = table.slice(cut).to_batches()
-        n, size = table.num_rows - cut, sum(b.nbytes for b in held)
-        rows = max(rows, 2 * n)
-        most = max(most, 2 * size)
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+        keys = table.column(key).to_numpy()
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        yield from _in_parts(table.slice(0, heads[-1]), heads, rows, most)
+        rest = table.slice(heads[-1])
+        held, n, size, need = rest.to_batches(), rest.num_rows, rest.nbytes, rest.num_rows
+    if n:
+        table = pa.Table.from_batches(held).combine_chunks()
+        keys = table.column(key).to_numpy()
+        yield from _in_parts(table, np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), n), rows, most)
+
+
+def _in_parts(table: pa.Table, ends: np.ndarray, rows: int, most: int) -> Iterator[pa.Table]:
+    """Cut a table at some of ``ends``, the rows where groups begin or end."""
+    step = max(1, min(rows, most * table.num_rows // max(1, table.nbytes)))
+    start = 0
+    while start < table.num_rows:
+        stop = ends[max(np.searchsorted(ends, start + step, side="right") - 1, np.searchsorted(ends, start, side="right"))]
+        yield table.slice(start, stop - start)
+        start = stop

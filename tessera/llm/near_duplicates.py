@@ -114,7 +114,7 @@ def candidate_links(threshold: float, tolerance: float):
     steps = least_matches(threshold, tolerance)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["tile"]):
+        for table in whole_groups(batches, "tile"):
             tile, ids = table.column("tile").to_numpy(), table.column("id").to_numpy()
             values = np.frombuffer(b"".join(table.column("values").to_pylist()), "<u2").reshape(len(ids), -1)
             label = np.arange(len(ids))
@@ -165,7 +165,7 @@ def similar_rows(runs: np.ndarray, at: np.ndarray, threshold: float) -> np.ndarr
 def exact_links(n: int, threshold: float):
     """``id, other, links``: per text of a tile, the first text it is connected with and how many documents it is similar to."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["tile"], rows=2_000, most=4_000_000):
+        for table in whole_groups(batches, "tile", rows=2_000, most=4_000_000):
             runs, at, _, _ = shingles(table.column("text").combine_chunks(), n)
             tile, ids, own, copies = (table.column(c).to_numpy() for c in ("tile", "id", "own", "copies"))
             cross = table.column("cross").to_numpy(zero_copy_only=False)

@@ -119,7 +119,7 @@ def _segments(length: int, gram: int):
 def _repeats(length: int):
     """Runs of repeated window starts in segments, by suffix array."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key"], rows=2_000, most=300_000):
+        for table in whole_groups(batches, "key", rows=2_000, most=300_000):
             data, offsets = utf8(table.column("bytes").combine_chunks() if table.num_rows else pa.array([], pa.binary()))
             n = table.column("n").to_numpy().astype(np.int64)
             # one zero byte after each segment; UTF-8 has no byte above 0xF4, so the others move up by one
