@@ -7,6 +7,7 @@ the known licences, so every document costs one pass and one hash join.
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,9 +48,8 @@ def canonical(text: Column) -> Column:
     """The text in lower case without copyright lines and punctuation, in one spelling; null counts as empty."""
     out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, " ")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
-    for found, kept in SPELLINGS.items():
-        out = F.regexp_replace(out, rf"\b{found}", kept)
-    return out
+    respelled = reduce(lambda text, pair: F.regexp_replace(text, rf"\b{pair[0]}", pair[1]), SPELLINGS.items(), out)
+    return F.when(out.rlike(rf"\b(?:{'|'.join(SPELLINGS)})"), respelled).otherwise(out)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:

@@ -82,6 +82,20 @@ def valid(kind: str, text: Column) -> Column:
     }[kind]
 
 
+#: What a text must contain to hold any span of a kind, strict or loose.
+SIGN = {"email": r"(?i)@|[(\[]at[)\]]", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]"}
+
+
+def signed(kind: str) -> Column:
+    """The text, or null where it can't hold the kind, which spares the search; see ``with_signs``."""
+    return F.when(F.col("has_digit" if SIGN[kind] == "[0-9]" else "has_at"), F.col("text"))
+
+
+def with_signs(texts: DataFrame) -> DataFrame:
+    return texts.select("id", "text", F.col("text").rlike(SIGN["email"]).alias("has_at"),
+                        F.col("text").rlike(SIGN["ip"]).alias("has_digit"))
+
+
 def strict_spans(text: Column, kind: str) -> Column:
     return F.filter(matches(text, STRICT[kind]), lambda m: valid(kind, m["text"]))
 
@@ -101,12 +115,12 @@ def features(kind: str, s: Column) -> list[Column]:
 N_FEATURES = 12
 
 
-def proposals(text: Column, strict: dict[str, Column]) -> Column:
+def proposals(strict: dict[str, Column]) -> Column:
     """All loose spans with kind, features and whether they are, or overlap, a strict span of any kind."""
     every = F.concat(*strict.values())
 
     def proposed(kind: str) -> Column:
-        return F.transform(matches(text, LOOSE[kind]), lambda s: F.struct(
+        return F.transform(matches(signed(kind), LOOSE[kind]), lambda s: F.struct(
             F.lit(kind).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"),
             F.array(*features(kind, s)).alias("x"),
             F.exists(strict[kind], lambda t: (t["start"] == s["start"]) & (t["stop"] == s["stop"])).alias("strict"),
@@ -134,15 +148,14 @@ def tree_score(model: GBTClassificationModel, x: Column) -> Column:
                                        for t, w in zip(model.trees, model.treeWeights)])
 
 
-def fit(proposed: DataFrame, precision: float = 0.99, sample: int = 20_000, trees: int = 8,
-        depth: int = 3) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees over at most ``sample`` proposals, and the lowest margin that reaches ``precision`` on a held-out fifth.
+def fit(proposed: DataFrame, precision: float = 0.99, trees: int = 8, depth: int = 3) -> tuple[GBTClassificationModel, float] | None:
+    """Boosted trees over some proposals, and the lowest margin that reaches ``precision`` on a held-out fifth.
 
     ``proposed`` has the proposals' ``x`` and ``strict``.  Returns None when
     they are all of one class, or no margin is precise enough.
     """
     rows = (proposed.select(F.col("strict").cast("double").alias("label"), "x", F.rand(7).alias("r"))
-            .limit(sample).select("label", "r", *[F.col("x")[i].alias(f"x{i}") for i in range(N_FEATURES)]))
+            .select("label", "r", *[F.col("x")[i].alias(f"x{i}") for i in range(N_FEATURES)]))
     rows = VectorAssembler(inputCols=[f"x{i}" for i in range(N_FEATURES)], outputCol="features").transform(rows).select(
         "label", "r", "features").checkpoint()
     train, held = rows.where("r < 0.8"), rows.where("r >= 0.8")
@@ -161,6 +174,12 @@ def fit(proposed: DataFrame, precision: float = 0.99, sample: int = 20_000, tree
     return None if best is None else (model, best)
 
 
+def _found(texts: DataFrame) -> DataFrame:
+    """``id``, the strict spans of each kind, and all proposals as ``p``."""
+    found = with_signs(texts).select("*", *[strict_spans(signed(k), k).alias(k) for k in KINDS])
+    return found.select("id", *KINDS, proposals({k: F.col(k) for k in KINDS}).alias("p"))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.99,
                        sample: int = 20_000) -> DataFrame:
     """``id, base, added`` of every document: arrays of ``kind, start, stop``, ends exclusive, in code points.
@@ -168,13 +187,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``base`` has the spans of the strict formats, ``added`` those that the trees
     select besides; an added span overlaps no base span and no better added one.
     Both are in order of start, then kind as in ``KINDS``.  Null and empty texts
-    have none.  The trees learn from at most ``sample`` proposals; where these
-    teach nothing (no personal data, or no other proposals), nothing is added.
+    have none.  The trees learn from the proposals in about ``sample`` documents,
+    chosen by a hash of their ids; where these teach nothing (no personal data, or no other proposals), nothing is added.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    found = texts.select("id", "text", *[strict_spans(F.col("text"), k).alias(k) for k in KINDS])
-    found = found.select("id", *KINDS, proposals(F.col("text"), {k: F.col(k) for k in KINDS}).alias("p"))
-    model = fit(found.select(F.explode("p").alias("p")).select("p.*").where("strict or not overlaps"), precision, sample)
+    every = max(1, texts.count() // sample)
+    model = fit(_found(texts.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(every)) == 0))
+                .select(F.explode("p").alias("p")).select("p.*").where("strict or not overlaps"), precision)
+    found = _found(texts)
     base = F.array_sort(F.concat(*[numbered(k) for k in KINDS]))
     names = F.array(*[F.lit(k) for k in KINDS])
     named = lambda spans: F.transform(spans, lambda s: F.struct(names[s["n"]].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
