@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from tessera.session import LARGE_STATE_CONF, job_dir
 
+#: State on disk; without preallocated files, so that many small state partitions stay small.
+STATE_CONF = LARGE_STATE_CONF | {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -54,9 +57,9 @@ def update_state(spark: SparkSession, folder: str) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/state/batch={batch_id}")
 
-    before = {k: spark.conf.get(k, None) for k in LARGE_STATE_CONF}
+    before = {k: spark.conf.get(k, None) for k in STATE_CONF}
     try:
-        for k, v in LARGE_STATE_CONF.items():
+        for k, v in STATE_CONF.items():
             spark.conf.set(k, v)
         (state.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
          .trigger(availableNow=True).foreachBatch(publish).start().awaitTermination())
