@@ -219,6 +219,22 @@ def perplexities(texts: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
             .select("id", F.exp(-F.col("score") / F.col("n")).alias("perplexity")))
 
 
+def rows_of(rows: DataFrame, chosen: DataFrame, bits: int = 22) -> DataFrame:
+    """The rows of ``rows`` whose ``id`` is in ``chosen``.
+
+    A bitmap of hashed ids, of ``2 ** bits`` bits whatever the input, first drops
+    most other rows, so that their texts are not shuffled for the join.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << bits)) + 1
+    bitmap = (chosen.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substr("bitmap", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "bucket")
+              .where(F.floor(byte / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))) % 2 == 1))
+    return likely.select(rows.columns).join(chosen, "id", "left_semi")
+
+
 def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25, shards: int = 16,
              id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``id, perplexity, threshold, accepted`` of every document.
@@ -235,7 +251,7 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack:
     checkpoint_root(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     chosen = trusted.select(F.col("id").cast("long").alias("id")).distinct().withColumn("held", F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
-    counts = count_pairs(rows.join(chosen.where("not held"), "id", "left_semi"), shards).checkpoint()
+    counts = count_pairs(rows_of(rows, chosen.where("not held")), shards).checkpoint()
     scored = (rows.select("id", "lang").dropDuplicates(["id"])
               .join(perplexities(rows, counts, shards), "id", "left").checkpoint())
     held = scored.join(chosen.where("held"), "id", "left_semi").where("perplexity is not null")

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from tessera.llm.licence_texts import find_licences, known_licences
 from tessera.llm.packing import byte_encoder, pack, piece_lengths
-from tessera.llm.perplexity import classify, discounts, gather, scatter
+from tessera.llm.perplexity import classify, discounts, gather, rows_of, scatter
 from tessera.llm.personal_data import find_personal_data
 from tessera.llm.source_mix import capped_shares, mix_sources, seats
 from tessera.llm.vector_tree import search
@@ -107,6 +107,13 @@ def test_pair_codes_are_reversible():
     assert discounts(np.array([0, 100, 40, 20, 10])).tolist() == pytest.approx([0, 5 / 9, 2 - 5 / 6, 3 - 10 / 9])
 
 
+def test_rows_of_chosen_ids(spark):
+    rows = spark.range(5000).selectExpr("id", "'t' as text")
+    for bits in (8, 16, 22):
+        found = rows_of(rows, spark.range(0, 9000, 7).select("id"), bits)
+        assert sorted(r["id"] for r in found.collect()) == [*range(0, 5000, 7)]
+
+
 def test_quality_tells_held_out_prose_from_noise(spark, documents):
     """Sentences from a small vocabulary against words in random order of letters, both made up."""
     words = prose(1, 60).split()
