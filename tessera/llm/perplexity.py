@@ -232,7 +232,8 @@ def rows_of(rows: DataFrame, chosen: DataFrame, bits: int = 22) -> DataFrame:
     byte = F.conv(F.hex(F.substr("bitmap", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
     likely = (rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "bucket")
               .where(F.floor(byte / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))) % 2 == 1))
-    return likely.select(rows.columns).join(chosen, "id", "left_semi")
+    # an inner join, because Spark would move a semi join before the filter
+    return likely.join(chosen.select("id").distinct(), "id").select(rows.columns)
 
 
 def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25, shards: int = 16,
