@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 
 from tessera.session import LARGE_STATE_CONF, job_dir
 
-#: State on disk; without preallocated files, so that many small state partitions stay small.
-STATE_CONF = LARGE_STATE_CONF | {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+#: State on disk.  All partitions of an executor share its memory, files are not
+#: preallocated, and state is unloaded soon after the stream ends.
+STATE_CONF = LARGE_STATE_CONF | {
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "5s",
+}
 
 SPACES = r"[\x20\x09-\x0D]+"
 

@@ -194,7 +194,7 @@ def perplexities(texts: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, keys, lifts = None, None, None
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 pairs, n = np.frombuffer(row["pairs"], "<u4"), np.frombuffer(row["n"], "<u4").astype(np.int64)
                 if row["ids"] is None:  # the counts of a shard come before the questions to it
                     held, keys, lifts = row["shard"], pairs, model.lift(row["shard"], pairs, n)
@@ -236,7 +236,7 @@ def rows_of(rows: DataFrame, chosen: DataFrame, bits: int = 22) -> DataFrame:
     return likely.join(chosen.select("id").distinct(), "id").select(rows.columns)
 
 
-def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25, shards: int = 16,
+def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25, shard_docs: int = 8_000,
              id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``id, perplexity, threshold, accepted`` of every document.
 
@@ -245,13 +245,15 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack:
     perplexity, and ``slack`` times that is the threshold.  A language without
     held-out documents takes the threshold of all.  Texts without words (null,
     empty) have no perplexity and are not accepted.  Without trusted documents
-    every text with words is accepted.
+    every text with words is accepted.  There is a shard for at least every
+    ``shard_docs`` documents.
     """
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     chosen = trusted.select(F.col("id").cast("long").alias("id")).distinct().withColumn("held", F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
+    shards = 1 << max(4, (rows.count() // shard_docs).bit_length())
     counts = count_pairs(rows_of(rows, chosen.where("not held")), shards).checkpoint()
     scored = (rows.select("id", "lang").dropDuplicates(["id"])
               .join(perplexities(rows, counts, shards), "id", "left").checkpoint())
