@@ -18,11 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Arrays within arrays are followed this deep when a mapping is inferred.
+ARRAY_LEVELS = 4
+
 DOC_COLUMNS = ["seq", "index_name", "doc_id", "name", "age", "is_man", "birthday"]
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # a date optionally followed by an ISO time, as dynamic date detection accepts
 DATE_TIME_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                   r"(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
+                   r"(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z")
 
 
 def _field(v: Column, name: str) -> Column:
@@ -41,21 +44,33 @@ def _valid_date(s: Column) -> Column:
     return s.rlike(DATE_SHAPE) & F.try_to_date(s, "yyyy-MM-dd").isNotNull()
 
 
+def one_json_value(body: Column) -> Column:
+    """Whether the text is one JSON value and nothing else (null is not).
+
+    Spark's parsers stop after the first value.  Inside an array only text
+    that closes the array could still hide behind the value, inside an object
+    only text that closes the object; no text does both.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    held = F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(listed & held, F.lit(False))
+
+
 def parse_submissions(subs: DataFrame) -> DataFrame:
     """Add typed fields and ``reason`` (null when accepted) to every submission."""
     body = F.col("body")
     v = F.try_parse_json(body)
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
     d = subs.withColumn("_v", v).withColumn(
-        "_ok_json", body.isNotNull() & one_value & F.coalesce(_kind(F.col("_v")).startswith("OBJECT"),
+        "_ok_json", one_json_value(body) & F.coalesce(_kind(F.col("_v")).startswith("OBJECT"),
                                                               F.lit(False)))
     vv = F.col("_v")
     name_k, age_k, man_k, bday_k = (_kind(_field(vv, f)) for f in ("name", "age", "isMan", "birthday"))
-    age_num = F.try_variant_get(vv, "$.age", "decimal(38,6)")
     age_str = F.try_variant_get(vv, "$.age", "string")
     numeric = age_k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | age_k.startswith("DECIMAL")
-    age_from_num = F.when(numeric & (age_num == F.floor(age_num)), age_num.try_cast("bigint"))
-    age_from_str = F.when((age_k == "STRING") & age_str.rlike(r"^[+-]?[0-9]+$"), age_str.try_cast("bigint"))
+    real = F.try_variant_get(vv, "$.age", "double")
+    age_from_num = (F.when(age_k.isin("DOUBLE", "FLOAT") & (real == F.floor(real)), real.try_cast("bigint"))
+                    .when(numeric & age_str.rlike(r"^-?[0-9]+(\.0*)?\z"), F.split_part(age_str, F.lit("."), F.lit(1)).try_cast("bigint")))
+    age_from_str = F.when((age_k == "STRING") & age_str.rlike(r"^[+-]?[0-9]+\z"), age_str.try_cast("bigint"))
     age = F.coalesce(age_from_num, age_from_str)
     bday = F.try_variant_get(vv, "$.birthday", "string")
     reason = (F.when(~F.col("_ok_json"), "malformed")
@@ -107,25 +122,24 @@ def infer_mapping(subs: DataFrame, declared: dict[str, str] | None = None) -> Da
     """
     declared = {"name": "string"} if declared is None else declared
     body = F.col("body")
-    ok = (body.isNotNull() & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1))
-    parsed = subs.where(ok).select("seq", "index_name", F.try_parse_json(body).alias("v"),
+    parsed = subs.where(one_json_value(body)).select("seq", "index_name", F.try_parse_json(body).alias("v"),
                                    F.from_json(body, "map<string,string>").alias("raw"))
     parsed = parsed.where(F.schema_of_variant("v").startswith("OBJECT"))
     fields = parsed.select("seq", "index_name", "raw",
                            F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "val"))
-    arr = F.try_variant_get("val", "$", "array<variant>")
-    first_elem = F.filter(arr, lambda x: F.schema_of_variant(x) != "VOID")[0]
-    kind = F.schema_of_variant("val")
-    raw_text = F.col("raw")[F.col("field")]
-    typed = fields.select("seq", "index_name", "field", kind.alias("k"), raw_text.alias("raw_text"),
-                          F.schema_of_variant(first_elem).alias("ek"),
-                          F.try_variant_get(first_elem, "$", "string").alias("es"),
-                          F.try_variant_get("val", "$", "string").alias("s"))
-
-    def classify(k: Column, s: Column, raw: Column | None) -> Column:
+    typed = fields.select("seq", "index_name", "field", F.col("val"), F.col("raw")[F.col("field")].alias("text"))
+    for _ in range(ARRAY_LEVELS):  # an array has the type of its first non-null element
+        nested = F.schema_of_variant("val").startswith("ARRAY")
+        items = F.try_variant_get("val", "$", "array<variant>")
+        texts = F.from_json("text", "array<string>")
+        at = F.array_position(F.transform(items, lambda x: F.schema_of_variant(x) != "VOID"), F.lit(True)).cast("int")
+        typed = typed.select("seq", "index_name", "field",
+                             F.when(nested, F.get(items, at - 1)).otherwise(F.col("val")).alias("val"),
+                             F.when(nested, F.get(texts, at - 1)).otherwise(F.col("text")).alias("text"))
+
+    def classify(k: Column, s: Column, raw: Column) -> Column:
         is_num = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-        integer = raw.rlike(r"^-?[0-9]+$") if raw is not None else (
-            k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | k.rlike(r"^DECIMAL\([0-9]+,0\)$"))
+        integer = raw.rlike(r"^-?[0-9]+\z")
         date = (s.rlike(DATE_TIME_SHAPE) & F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd").isNotNull())
         return (F.when(k.isNull() | (k == "VOID"), None)
                 .when(is_num & integer, "long").when(is_num, "double")
@@ -133,8 +147,7 @@ def infer_mapping(subs: DataFrame, declared: dict[str, str] | None = None) -> Da
                 .when((k == "STRING") & date, "date").when(k == "STRING", "string")
                 .when(k.startswith("OBJECT"), "object"))
 
-    t = (F.when(F.col("k").startswith("ARRAY"), classify(F.col("ek"), F.col("es"), None))
-         .otherwise(classify(F.col("k"), F.col("s"), F.col("raw_text"))))
+    t = classify(F.schema_of_variant("val"), F.try_variant_get("val", "$", "string"), F.col("text"))
     valued = typed.withColumn("type", t)
     decl = F.create_map(*[x for k, v in declared.items() for x in (F.lit(k), F.lit(v))])
     inferred = (valued.where(F.col("type").isNotNull() & ~F.col("field").isin(*declared))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 
 def lag_by_slices(df: DataFrame, keys: list[str], order_col: str, value_col: str,
                   out_col: str, slice_width: int = 1_000_000) -> DataFrame:
@@ -47,7 +49,9 @@ def positions(df: DataFrame, group_col: str | None, order_cols, out_col: str = "
     order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     g = group_col or "_group"
     base = df if group_col else df.withColumn(g, F.lit(0))
-    ranged = base.repartitionByRange(g, *order_cols).withColumn("_pid", F.spark_partition_id())
+    # stored once: planned twice, counts and rows could be cut at different bounds
+    checkpoint_root(df.sparkSession)
+    ranged = base.repartitionByRange(g, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy(g, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.partitionBy(g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

@@ -115,7 +115,7 @@ def collection_table(index_name: str) -> str:
 
     The hash keeps names that differ only in case or punctuation apart.
     """
-    digest = hashlib.sha1(index_name.encode("utf-8")).hexdigest()[:10]
+    digest = hashlib.sha1(index_name.encode("utf-8")).hexdigest()
     return "docs_" + re.sub(r"[^0-9A-Za-z_]", "_", index_name).lower()[:60] + "_" + digest
 
 
@@ -147,7 +147,7 @@ def document_index_job(spark: SparkSession, root: str, out: str | None = None) -
     parsed = D.parse_submissions(_subs(spark, root))
     staged = f"{out}/staged"
     parsed.write.mode("overwrite").partitionBy("index_name").parquet(staged)
-    parsed = spark.read.parquet(staged)
+    parsed = spark.read.schema(parsed.schema).parquet(staged)  # else names such as 007 become numbers
     parsed.where(F.col("reason").isNotNull()).select("seq", "index_name", "doc_id", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejected")
     stored = load(parsed)
@@ -157,7 +157,7 @@ def document_index_job(spark: SparkSession, root: str, out: str | None = None) -
         table = collection_table(name)
         rebuild_collection(spark, table, f"{out}/collections/{table}")
         (stored.where(F.col("index_name") == name).select(*[c.split()[0] for c in MAPPING_DDL.split(", ")])
-         .write.insertInto(table))
+         .write.insertInto(table, overwrite=True))
         counts.append(spark.table(table).select(F.lit(name).alias("index_name"),
                                                 F.lit(1).alias("_one")))
     report = parsed.groupBy("index_name").agg(
@@ -216,11 +216,12 @@ def doc_reload_growth(spark: SparkSession, root: str, out: str | None = None) ->
     accepted = D.parse_submissions(_subs(spark, root)).where(F.col("reason").isNull())
     cols = [*D.DOC_COLUMNS, "load"]
     accepted.withColumn("load", F.lit(1)).select(*cols).write.mode("append").partitionBy("index_name").parquet(store)
-    once = D.stored_documents(spark.read.parquet(store)).groupBy("index_name").agg(
+    schema = accepted.withColumn("load", F.lit(1)).select(*cols).schema
+    once = D.stored_documents(spark.read.schema(schema).parquet(store)).groupBy("index_name").agg(
         F.count(F.lit(1)).alias("stored_once"))
     once = once.checkpoint()
     accepted.withColumn("load", F.lit(2)).select(*cols).write.mode("append").partitionBy("index_name").parquet(store)
-    twice = D.stored_documents(spark.read.parquet(store)).groupBy("index_name").agg(
+    twice = D.stored_documents(spark.read.schema(schema).parquet(store)).groupBy("index_name").agg(
         F.count(F.lit(1)).alias("stored_twice"))
     return once.join(twice, "index_name", "full").select(
         "index_name", F.coalesce("stored_once", F.lit(0)).alias("stored_once"),

@@ -167,7 +167,8 @@ def item_graph_job(spark: SparkSession, root: str, unlink: tuple[int, int] = (1,
 
     The graph is cleared and rebuilt from ``item_pairs`` and saved as one
     snapshot (nodes and edges published together); the edges between the
-    two unlinked items are deleted in either direction and saved again.
+    two unlinked items are deleted in either direction and saved again.  With
+    ``show``, all items are listed in the folder ``items`` of the output.
     Returns ``item_id, count`` for each remaining edge at the query item.
     """
     out = out or job_dir(spark, "item_graph")
@@ -176,7 +177,7 @@ def item_graph_job(spark: SparkSession, root: str, unlink: tuple[int, int] = (1,
     save_graph(load_edge_list(_pairs(spark, root)), store)
     g = load_graph(spark, store)
     if show:
-        G.nodes_by_label(g, "Item", ["item_id"]).show(5)
+        G.nodes_by_label(g, "Item", ["item_id"]).write.mode("overwrite").parquet(f"{out}/items")
         G.find_nodes(g, "Item", {"item_id": str(unlink[1])}, ["item_id"]).show()
     left, right = ("Item", {"item_id": str(unlink[0])}), ("Item", {"item_id": str(unlink[1])})
     save_graph(G.delete_edges(g, left, right, "co_occurrence"), store)

@@ -17,7 +17,7 @@ from tessera.functions.text import word_tokens
 from tessera.session import job_dir, ship_package
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import counts as SC
-from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ranges, land_changed_versions,
+from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ranges, land_changed_versions, next_poll,
                                      manifest_versions, rolling_ranges, start_ranges)
 from tessera.streaming.message_log import MESSAGE_SCHEMA, MessageLog, run_available
 from tessera.streaming.sinks import UpdateLog, read_batches
@@ -103,13 +103,9 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return feed_stream(spark, table_path(root, "feed_lines"))
 
 
-# Redeliveries are looked up among messages logged at most this long before a batch.
-REDELIVERY_HORIZON_SECONDS = 2 * 24 * 3600
-
-
 def _log(spark: SparkSession, root: str, out: str) -> MessageLog:
     """Run the dedup stage over the replayed feed and return its message log."""
-    log = MessageLog(f"{out}/log", horizon_seconds=REDELIVERY_HORIZON_SECONDS)
+    log = MessageLog(f"{out}/log")
     run_available(log.start(_feed(spark, root), f"{out}/checkpoints/log"))
     return log
 
@@ -145,30 +141,28 @@ def stream_preview(spark: SparkSession, root: str, out: str | None = None, rows:
     return top.select("batch_start", "rank", "word", "n")
 
 
-def _sliding(spark: SparkSession, root: str, out: str, show_rows: int = 0) -> SC.WindowArchive:
+def _sliding(spark: SparkSession, root: str, out: str, show_rows: int = 0) -> DataFrame:
     log = _log(spark, root, out)
     archive = SC.WindowArchive(f"{out}/archive", show_rows=show_rows)
     run_available(SC.start_append(SC.sliding_counts(log.messages_stream(spark)), archive,
                                   f"{out}/checkpoints/sliding"))
-    # end of input: close the windows the watermark still holds open
     all_windows = (SC.tokens(log.messages(spark)).groupBy(F.window("arrival_ts", "30 seconds", "6 seconds").alias("w"), "word")
                    .agg(F.count(F.lit(1)).alias("n"))
                    .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"))
-    archive.flush(spark, all_windows, 1 << 40)
-    return archive
+    return archive.with_open(spark, all_windows)
 
 
 def sliding_window_count_job(spark: SparkSession, root: str, out: str | None = None,
                              show_rows: int = 10) -> DataFrame:
     """30-second windows every 6 seconds of word counts, archived per minute as they close."""
     out = out or job_dir(spark, "sliding_window_count")
-    return _sliding(spark, root, out, show_rows).read(spark).select("window_start", "window_end", "word", "n")
+    return _sliding(spark, root, out, show_rows).select("window_start", "window_end", "word", "n")
 
 
 def stream_window_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The per-minute archive of sliding-window counts, window ends kept apart."""
     out = out or job_dir(spark, "stream_window_archive")
-    return _sliding(spark, root, out).read(spark).select("minute", "window_end", "word", "n")
+    return _sliding(spark, root, out).select("minute", "window_end", "word", "n")
 
 
 def stream_running_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -246,7 +240,7 @@ def late_messages(msgs: DataFrame, allowed_seconds: int = 600) -> DataFrame:
 
 def _exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Running maximum of ``value_col`` over rows strictly before each (unique) ``order_col``."""
-    ranged = df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id()).checkpoint()
     part_max = ranged.groupBy("_pid").agg(F.max(value_col).alias("_pmax"))
     carry = part_max.withColumn("_carry", F.max("_pmax").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).select("_pid", "_carry")
@@ -288,7 +282,7 @@ def stream_changed_files(spark: SparkSession, root: str, out: str | None = None)
     """Detect new and modified file versions, land their lines, and list what was landed."""
     out = out or job_dir(spark, "stream_changed_files")
     land_changed_versions(spark, read_table(spark, root, "text_lines"), f"{out}/landing",
-                          f"{out}/manifest", poll_id=0)
+                          f"{out}/manifest", next_poll(spark, f"{out}/manifest"))
     return manifest_versions(spark, f"{out}/manifest")
 
 
@@ -297,7 +291,7 @@ def rolling_word_count_job(spark: SparkSession, root: str, out: str | None = Non
     out = out or job_dir(spark, "rolling_word_count")
     ship_package(spark)
     land_changed_versions(spark, read_table(spark, root, "text_lines"), f"{out}/landing",
-                          f"{out}/manifest", poll_id=0)
+                          f"{out}/manifest", next_poll(spark, f"{out}/manifest"))
     lines = text_stream(spark, f"{out}/landing")
     toks = lines.select(F.explode(word_tokens("value")).alias("word"))
     run_available(batch_word_counts(toks, f"{out}/counts", f"{out}/checkpoints/counts"))

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.session import LINES_PER_WRITER, writers
-from tessera.streaming.sinks import read_batches, commit, committed, write_batch
+from tessera.streaming.sinks import commit, committed, committed_ids, read_batches, write_batch
 
 MANIFEST_SCHEMA = "file_path string, file_mtime timestamp, n_lines bigint"
 RANGES_SCHEMA = "word string, first bigint, last bigint"
@@ -32,6 +32,11 @@ def _version_key(path_col: str = "file_path", mtime_col: str = "file_mtime"):
     return F.sha2(F.concat_ws("\u0000", F.col(path_col), F.col(mtime_col).cast("string")), 256)
 
 
+def next_poll(spark: SparkSession, manifest: str) -> int:
+    """The id of the poll after the last committed one."""
+    return max(committed_ids(spark, manifest), default=-1) + 1
+
+
 def land_changed_versions(spark: SparkSession, file_lines: DataFrame, landing: str, manifest: str,
                           poll_id: int) -> DataFrame:
     """Land all lines of every file version not yet in the manifest; return those versions.
@@ -50,7 +55,8 @@ def land_changed_versions(spark: SparkSession, file_lines: DataFrame, landing: s
     # one writer per version folder and chunk of lines
     chunk = F.floor(F.col("line_no") / LINES_PER_WRITER)
     (new_lines.select(_version_key().alias("version"), F.col("line").alias("value"), chunk.alias("_chunk"))
-     .repartition(writers(spark), "version", "_chunk").drop("_chunk").write.mode("append").option("lineSep", "\n").partitionBy("version").text(landing))
+     .repartition(writers(spark), "version", "_chunk").drop("_chunk").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n").partitionBy("version").text(landing))
     versions = new_lines.groupBy("file_path", "file_mtime").agg(
         F.count_distinct("line_no").alias("n_lines"))
     write_batch(versions, manifest, poll_id)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.times import format_ts
 from tessera.operators import corpus as C
 from tessera.operators import documents as D
 from tessera.operators import graph as G
@@ -203,3 +204,33 @@ def test_people_report_with_no_ages(spark, scratch):
         os.path.join(scratch, "people.parquet"))
     got = people_report_job(spark, scratch, out=os.path.join(scratch, "out"), show=False).collect()
     assert [r.avg_age for r in got] == [None]
+
+
+def test_malformed_and_inexact_documents(spark):
+    bodies = ['{"name":"a"}] junk', '{"name":"a"}],[{', '{"name":"a"}} junk', '{"name":"a"},"b":{}', '{"age":30.0000001}',
+              '{"age":"42\\n"}', '{"age":30.0}', '{"age":3e1}', ' {"age":"+42"} ']
+    rows = [(i, "c", None, b) for i, b in enumerate(bodies)]
+    subs = spark.createDataFrame(rows, "seq long, index_name string, doc_id string, body string")
+    got = {r["seq"]: (r["reason"], r["age"]) for r in D.parse_submissions(subs).collect()}
+    assert [got[i][0] for i in range(6)] == ["malformed"] * 4 + ["bad_age"] * 2
+    assert [got[i] for i in range(6, 9)] == [(None, 30), (None, 30), (None, 42)]
+
+
+def test_mapping_of_arrays(spark):
+    rows = [(1, "c", None, '{"a":[2.0],"b":[[1]],"c":[null,"x"],"d":[],"e":2.0,"f":"1987-02-03\\n","g":[null,7]}')]
+    subs = spark.createDataFrame(rows, "seq long, index_name string, doc_id string, body string")
+    got = {r["field"]: r["type"] for r in D.infer_mapping(subs).collect()}
+    assert got == {"a": "double", "b": "long", "c": "string", "e": "double", "f": "string", "g": "long"}
+
+
+def test_times_are_utc_in_any_session(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    texts = spark.createDataFrame([("2026-03-08 02:30:00", "yyyy-MM-dd HH:mm:ss"), ("20260701", "yyyyMMdd"), ("20260701\n", "yyyyMMdd")],
+                                  "raw string, pattern string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = (parse_timestamps(texts).withColumn("back", format_ts("ts", "yyyy-MM-dd HH:mm:ss.SSS"))
+                .selectExpr("unix_seconds(ts)", "back").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in rows] == [(1772937000, "2026-03-08 02:30:00.000"), (1782864000, "2026-07-01 00:00:00.000"), (None, None)]

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -40,3 +41,18 @@ def test_salted_top_k_is_exact(spark):
     got = top_k_per_group(df, "k", order, 5, salt_col="seq", salt_buckets=7)
     cols = ["k", "rank", "seq", "v"]
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+
+
+@pytest.mark.parametrize("partitions,adaptive", [(8, "true"), (64, "true"), (64, "false")])
+def test_positions_of_many_wide_rows(spark, partitions, adaptive):
+    keys = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": adaptive}
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        rows = spark.range(300_000).selectExpr("id", "repeat(sha2(cast(id as string), 256), 2) as wide")
+        got = positions(rows, None, "id").selectExpr("count(*)", "count_if(pos = id)").head()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tuple(got) == (300_000, 300_000)
