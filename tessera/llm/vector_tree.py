@@ -161,7 +161,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     if not n:
         return empty
     rows, asked = (x.where(F.size("v") == width) for x in (rows, asked))
-    drawn = rows.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(sample).toPandas()
+    drawn = rows.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(sample).toArrow().to_pandas()
     tree = Tree(np.stack(drawn["v"].to_numpy()), int(np.clip(n // leaf_rows, 1, max(1, len(drawn) // 16))))
     same = Window.partitionBy("v").orderBy("id")
     kept = rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).select("id", "v")
