@@ -40,15 +40,20 @@ def string_props(**cols: Column) -> Column:
     pairs = []
     for k, c in cols.items():
         pairs += [F.lit(k), c.cast("string")]
-    return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+    return F.map_filter(F.create_map(*pairs).cast("map<string,string>"), lambda k, v: v.isNotNull())
 
 
 def match(nodes: DataFrame, label: str, props: dict | None = None) -> DataFrame:
     """Nodes with exactly ``label`` whose properties equal every given text."""
-    cond = F.col("label") == label
+    return nodes.where((F.col("label") == label) & has_props(props))
+
+
+def has_props(props: dict | None) -> Column:
+    """Every given property exists with exactly that text; no properties match everything."""
+    cond = F.lit(True)
     for k, v in (props or {}).items():
         cond = cond & (F.col("props")[k] == F.lit(str(v)))
-    return nodes.where(cond)
+    return cond
 
 
 def nodes_by_label(g: Graph, label: str, fields: list[str]) -> DataFrame:
@@ -65,9 +70,10 @@ def find_nodes(g: Graph, label: str, props: dict, fields: list[str]) -> DataFram
         "node_id", *[F.col("props")[f].alias(f) for f in fields])
 
 
-def two_way(edges: DataFrame, rel_type: str | None = None) -> DataFrame:
+def two_way(edges: DataFrame, rel_type: str | None = None, edge_props: dict | None = None) -> DataFrame:
     """``edge_id, here, there, rel_type, props``: each edge from both ends, self-loops once."""
     e = edges if rel_type is None else edges.where(F.col("rel_type") == rel_type)
+    e = e.where(has_props(edge_props))
     fwd = e.select("edge_id", F.col("src_id").alias("here"), F.col("dst_id").alias("there"),
                    "rel_type", "props")
     back = e.where(F.col("src_id") != F.col("dst_id")).select(
@@ -76,23 +82,24 @@ def two_way(edges: DataFrame, rel_type: str | None = None) -> DataFrame:
 
 
 def neighbors(g: Graph, start: tuple[str, dict], rel_type: str, target_label: str,
-              node_fields: list[str], edge_fields: list[str]) -> DataFrame:
-    """One hop in either direction: one row per start node and matching edge."""
+              node_fields: list[str], edge_fields: list[str], edge_props: dict | None = None) -> DataFrame:
+    """One hop in either direction: one row per start node and edge that has all of ``edge_props``."""
     starts = match(g.nodes, *start).select(F.col("node_id").alias("here"))
     targets = g.nodes.where(F.col("label") == target_label).select(
         F.col("node_id").alias("there"), *[F.col("props")[f].alias(f"neighbor_{f}") for f in node_fields])
-    hops = two_way(g.edges, rel_type).join(starts, "here", "left_semi")
+    hops = two_way(g.edges, rel_type, edge_props).join(starts, "here", "left_semi")
     out = hops.join(targets, "there")
     return out.select(F.col("here").alias("start_id"), "edge_id", F.col("there").alias("neighbor_id"),
                       *[f"neighbor_{f}" for f in node_fields],
                       *[F.col("props")[f].alias(f) for f in edge_fields])
 
 
-def delete_edges(g: Graph, left: tuple[str, dict], right: tuple[str, dict], rel_type: str) -> Graph:
-    """Remove ``rel_type`` edges joining a ``left`` and a ``right`` node, in either direction."""
+def delete_edges(g: Graph, left: tuple[str, dict], right: tuple[str, dict], rel_type: str,
+                 edge_props: dict | None = None) -> Graph:
+    """Remove ``rel_type`` edges with all of ``edge_props`` joining a ``left`` and a ``right`` node, in either direction."""
     lefts = match(g.nodes, *left).select(F.col("node_id").alias("here"))
     rights = match(g.nodes, *right).select(F.col("node_id").alias("there"))
-    doomed = (two_way(g.edges, rel_type).join(lefts, "here", "left_semi")
+    doomed = (two_way(g.edges, rel_type, edge_props).join(lefts, "here", "left_semi")
               .join(rights, "there", "left_semi").select("edge_id"))
     return Graph(g.nodes, g.edges.join(doomed, "edge_id", "left_anti"))
 
@@ -165,6 +172,21 @@ def link(g: Graph, rows: DataFrame, left_key: Column, right_key: Column, label:
     return Graph(g.nodes, g.edges.unionByName(new.drop(*order_cols))), new
 
 
+def link_patterns(g: Graph, left: tuple[str, dict], right: tuple[str, dict], rel_type: str,
+                  props: dict | None = None) -> tuple[Graph, DataFrame]:
+    """One new edge from every node matching ``left`` to every node matching ``right``.
+
+    The result is by definition every pair of the two matched sets, so the
+    patterns should be as narrow as the links that are wanted.
+    """
+    lefts = match(g.nodes, *left).select(F.col("node_id").alias("src_id"))
+    rights = match(g.nodes, *right).select(F.col("node_id").alias("dst_id"))
+    new = next_ids(g.edges, "edge_id", lefts.crossJoin(rights), ["src_id", "dst_id"], "edge_id")
+    values = string_props(**{k: F.lit(v) for k, v in (props or {}).items()})
+    new = new.select("edge_id", "src_id", "dst_id", F.lit(rel_type).alias("rel_type"), values.alias("props"))
+    return Graph(g.nodes, g.edges.unionByName(new)), new
+
+
 def degrees(g: Graph) -> DataFrame:
     """Out- and in-degree per node from one aggregation over nodes and both edge ends."""
     z = F.lit(0).cast("long")
@@ -211,7 +233,68 @@ def hop_distance(g: Graph, start: int, max_hops: int = 3) -> DataFrame:
     return seen.select("node_id", F.col("hops").cast("int"))
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def shortest_path(g: Graph, start: tuple[str, dict], end: tuple[str, dict], rel_type: str,
+                  fields: list[str]) -> DataFrame:
+    """``pos, node_id`` and ``fields`` of one path with the fewest edges from a ``start`` to an ``end`` node.
+
+    Edges count in either direction.  A breadth-first search from the end
+    nodes stores every level until it meets a start node.  The path then
+    steps down the levels, each time to the smallest node id, which gives the
+    smallest of all shortest paths.  Only the path itself reaches the driver.
+    """
+    spark = g.nodes.sparkSession
+    steps = two_way(g.edges, rel_type).select("here", "there").distinct().checkpoint()
+    starts = match(g.nodes, *start).select("node_id").checkpoint()
+    levels = [match(g.nodes, *end).select("node_id").checkpoint()]
+    seen = levels[0]
+    while (first := levels[-1].join(starts, "node_id", "left_semi").agg(F.min("node_id")).first()[0]) is None:
+        reached = (steps.join(levels[-1].select(F.col("node_id").alias("here")), "here", "left_semi")
+                   .select(F.col("there").alias("node_id")).distinct()
+                   .join(seen, "node_id", "left_anti").checkpoint())
+        if reached.isEmpty():
+            return _path(spark, [], g.nodes, fields)
+        levels.append(reached)
+        seen = seen.unionByName(reached)
+    path = [first]
+    for level in reversed(levels[:-1]):
+        near = steps.where(F.col("here") == path[-1]).select(F.col("there").alias("node_id"))
+        path.append(near.join(level, "node_id", "left_semi").agg(F.min("node_id")).first()[0])
+    return _path(spark, path, g.nodes, fields)
+
+
+def _path(spark: SparkSession, path: list[int], nodes: DataFrame, fields: list[str]) -> DataFrame:
+    on_path = spark.createDataFrame(list(enumerate(path)), "pos int, node_id bigint")
+    return on_path.join(nodes, "node_id").select("pos", "node_id", *[F.col("props")[f].alias(f) for f in fields])
+
+
+def pagerank(g: Graph, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """``node_id, rank``: PageRank over the stored edge direction; ranks sum to 1.
+
+    Parallel edges and self-loops count each; the rank of nodes without
+    outgoing edges is spread over all nodes.  Rounds go on until no rank
+    changes by more than the relative ``tolerance``.
+    """
+    out = g.edges.groupBy("src_id").agg(F.count(F.lit(1)).alias("n_out"))
+    shares = (g.edges.groupBy("src_id", "dst_id").agg(F.count(F.lit(1)).alias("n")).join(out, "src_id")
+              .select("src_id", "dst_id", (F.col("n") / F.col("n_out")).alias("share")).checkpoint())
+    n = g.nodes.count()
+    ranks = (g.nodes.select("node_id").join(out.select(F.col("src_id").alias("node_id"), "n_out"), "node_id", "left")
+             .select("node_id", F.col("n_out").isNull().alias("sink"), F.lit(1.0 / max(n, 1)).alias("rank"))
+             .checkpoint())
+    change = 1.0 if n else 0.0
+    while change > tolerance:
+        idle = ranks.where("sink").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        given = (shares.join(ranks, F.col("src_id") == F.col("node_id"))
+                 .groupBy(F.col("dst_id").alias("node_id")).agg(F.sum(F.col("rank") * F.col("share")).alias("given")))
+        rank = F.lit((1 - damping) / n + damping * idle / n) + damping * F.coalesce("given", F.lit(0.0))
+        both = (ranks.withColumnRenamed("rank", "before").join(given, "node_id", "left")
+                .select("node_id", "sink", "before", rank.alias("rank")).checkpoint())
+        change = both.agg(F.max(F.abs(F.col("rank") / F.col("before") - 1))).first()[0]
+        ranks = both.drop("before")
+    return ranks.select("node_id", "rank")
+
+
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``id, component``: the smallest id connected to each vertex.
 
     ``vertices`` has a column ``id``; ``links`` has ``a, b`` (direction ignored).
@@ -224,7 +307,7 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
     """
     e = (links.where(F.col("a") != F.col("b"))
          .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    for _ in range(max_rounds):
+    while True:
         e = _large_star(e)
         e = _small_star(e).checkpoint()
         # after small-star every link is (leaf, centre) with centre < leaf
@@ -233,8 +316,6 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
         centres_are_leaves = e.select(F.col("b").alias("a")).distinct().join(leaves, "a", "left_semi")
         if one_centre and centres_are_leaves.isEmpty():
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return (vertices.select("id").distinct().join(labels, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))

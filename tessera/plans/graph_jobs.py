@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import graph as G
 from tessera.operators.graph import Graph
 from tessera.session import checkpoint_root, job_dir
-from tessera.sources.graph_store import load_graph, save_graph
+from tessera.sources.graph_store import append_graph, load_graph, save_graph
 from tessera.sources.tables import read_table
 
 _BOTH = """
@@ -132,6 +132,26 @@ SELECT CAST(dst_item AS VARCHAR) AS item_id, count FROM e WHERE src_item = 3
 UNION ALL
 SELECT CAST(src_item AS VARCHAR), count FROM e WHERE dst_item = 3 AND src_item <> 3
 """
+LINK_PATTERNS_SQL = """
+SELECT l.node_id AS src_id, r.node_id AS dst_id
+FROM graph_nodes l JOIN graph_nodes r
+  ON l.label = 'Item' AND l.props['item_id'] = '7' AND r.label = 'Shop' AND r.props['city'] = 'Pell'
+"""
+PRUNE_EDGES_SQL = """
+SELECT edge_id, src_id, dst_id, rel_type FROM graph_edges
+WHERE NOT (rel_type = 'co_occurrence' AND coalesce(props['count'], '') = '1'
+           AND src_id IN (SELECT node_id FROM graph_nodes WHERE label = 'Item')
+           AND dst_id IN (SELECT node_id FROM graph_nodes WHERE label = 'Item'))
+"""
+NEIGHBORS_BY_EDGE_SQL = f"""
+SELECT start_id, edge_id, neighbor_id, neighbor_item_id FROM ({NEIGHBORS_SQL}) WHERE count = '1'
+"""
+ORDER_ITEM_PAIRS_SQL = """
+WITH bought AS (SELECT DISTINCT l_orderkey, l_partkey FROM lineitem WHERE l_partkey IS NOT NULL)
+SELECT a.l_partkey AS item_a, b.l_partkey AS item_b, count(*) AS n_orders
+FROM bought a JOIN bought b ON a.l_orderkey = b.l_orderkey AND a.l_partkey < b.l_partkey
+GROUP BY 1, 2
+"""
 
 
 def _graph(spark: SparkSession, root: str) -> Graph:
@@ -238,8 +258,10 @@ def graph_insert_nodes(spark: SparkSession, root: str, out: str | None = None) -
     out = out or job_dir(spark, "graph_insert_nodes")
     people = read_table(spark, root, "people")
     props = G.string_props(name=F.col("name"), age=F.col("age"), isMan=F.col("is_man"))
-    g, created = G.insert_nodes(_graph(spark, root), people, "Person", props, ["person_id"])
-    save_graph(g, f"{out}/graph")
+    before = _graph(spark, root)
+    save_graph(before, f"{out}/graph")
+    _, created = G.insert_nodes(before, people, "Person", props, ["person_id"])
+    append_graph(spark, f"{out}/graph", nodes=created.select("node_id", "label", "props"))
     back = load_graph(spark, f"{out}/graph").nodes.where(F.col("label") == "Person")
     ids = created.select("person_id", "node_id")
     return ids.join(back, "node_id").select("person_id", "node_id", "label", "props")
@@ -251,8 +273,10 @@ def graph_merge_nodes(spark: SparkSession, root: str, out: str | None = None) ->
     pairs = _pairs(spark, root)
     keys = (pairs.select(F.col("src_item").cast("string").alias("item_id"))
             .unionByName(pairs.select(F.col("dst_item").cast("string").alias("item_id"))))
-    g, created = G.merge_nodes(_graph(spark, root), keys, "Item", "item_id")
-    save_graph(g, f"{out}/graph")
+    before = _graph(spark, root)
+    save_graph(before, f"{out}/graph")
+    _, created = G.merge_nodes(before, keys, "Item", "item_id")
+    append_graph(spark, f"{out}/graph", nodes=created.select("node_id", "label", "props"))
     return created.select("item_id", "node_id")
 
 
@@ -274,7 +298,8 @@ def graph_create_pairs(spark: SparkSession, root: str, out: str | None = None) -
     edges = rows.select("edge_id", F.col("left_node_id").alias("src_id"), F.col("right_node_id").alias("dst_id"),
                         F.lit("co_occurrence").alias("rel_type"),
                         G.string_props(count=F.col("weight")).alias("props"))
-    save_graph(Graph(g.nodes.unionByName(nodes), g.edges.unionByName(edges)), f"{out}/graph")
+    save_graph(g, f"{out}/graph")
+    append_graph(spark, f"{out}/graph", nodes, edges)
     return rows.select("src_item", "dst_item", "weight", "left_node_id", "right_node_id", "edge_id")
 
 
@@ -282,10 +307,12 @@ def graph_link_nodes(spark: SparkSession, root: str, out: str | None = None) ->
     """A co_occurrence edge for every pair of existing Item nodes named by each pair row."""
     out = out or job_dir(spark, "graph_link_nodes")
     pairs = _pairs(spark, root)
-    g, new = G.link(_graph(spark, root), pairs, F.col("src_item").cast("string"),
+    before = _graph(spark, root)
+    save_graph(before, f"{out}/graph")
+    _, new = G.link(before, pairs, F.col("src_item").cast("string"),
                     F.col("dst_item").cast("string"), "Item", "item_id", "co_occurrence",
                     G.string_props(count=F.col("weight")), ["src_item", "dst_item", "weight"])
-    save_graph(g, f"{out}/graph")
+    append_graph(spark, f"{out}/graph", edges=new.select("edge_id", "src_id", "dst_id", "rel_type", "props"))
     return new.select("src_id", "dst_id", F.col("props")["count"].alias("count"))
 
 
@@ -329,3 +356,64 @@ def item_components(spark: SparkSession, root: str) -> DataFrame:
     ids = p.select(F.col("src_item").alias("id")).unionByName(p.select(F.col("dst_item").alias("id")))
     cc = G.connected_components(ids, p.select(F.col("src_item").alias("a"), F.col("dst_item").alias("b")))
     return cc.select(F.col("id").alias("item_id"), "component")
+
+
+def graph_link_patterns(spark: SparkSession, root: str, left: tuple[str, dict] = ("Item", {"item_id": "7"}),
+                        right: tuple[str, dict] = ("Shop", {"city": "Pell"}), rel_type: str = "sold_by",
+                        out: str | None = None) -> DataFrame:
+    """Link all nodes of one pattern to all nodes of another, such as one item to every shop of a city."""
+    out = out or job_dir(spark, "graph_link_patterns")
+    before = _graph(spark, root)
+    save_graph(before, f"{out}/graph")
+    _, new = G.link_patterns(before, left, right, rel_type)
+    append_graph(spark, f"{out}/graph", edges=new)
+    return new.select("edge_id", "src_id", "dst_id")
+
+
+def graph_prune_edges(spark: SparkSession, root: str, edge_props: dict | None = None,
+                      out: str | None = None) -> DataFrame:
+    """Delete co_occurrence edges between items that carry the given properties (default: pairs seen once)."""
+    out = out or job_dir(spark, "graph_prune_edges")
+    edge_props = {"count": "1"} if edge_props is None else edge_props
+    items = ("Item", {})
+    save_graph(G.delete_edges(_graph(spark, root), items, items, "co_occurrence", edge_props), f"{out}/graph")
+    return load_graph(spark, f"{out}/graph").edges.select("edge_id", "src_id", "dst_id", "rel_type")
+
+
+def graph_neighbors_by_edge(spark: SparkSession, root: str, item_id: str = "3",
+                            edge_props: dict | None = None) -> DataFrame:
+    """One-hop neighbours of an item over only those edges that carry the given properties."""
+    edge_props = {"count": "1"} if edge_props is None else edge_props
+    return G.neighbors(_graph(spark, root), ("Item", {"item_id": item_id}), "co_occurrence", "Item",
+                       ["item_id"], [], edge_props)
+
+
+def graph_shortest_path(spark: SparkSession, root: str, from_item: str = "1", to_item: str = "1012") -> DataFrame:
+    """The nodes of a path with the fewest co_occurrence hops between two items."""
+    checkpoint_root(spark)
+    return G.shortest_path(_graph(spark, root), ("Item", {"item_id": from_item}), ("Item", {"item_id": to_item}),
+                           "co_occurrence", ["item_id"])
+
+
+def graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Every node's PageRank over edges of all types."""
+    checkpoint_root(spark)
+    return G.pagerank(_graph(spark, root))
+
+
+def order_item_graph_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count in how many orders two items are bought together and save that as an item graph."""
+    out = out or job_dir(spark, "order_item_graph")
+    bought = (read_table(spark, root, "lineitem").where("l_partkey IS NOT NULL")
+              .select("l_orderkey", F.col("l_partkey").cast("long").alias("item_a")).distinct())
+    pairs = (bought.join(bought.withColumnRenamed("item_a", "item_b"), "l_orderkey").where("item_a < item_b")
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_orders")))
+    nodes = bought.select(F.col("item_a").alias("node_id")).distinct().select(
+        "node_id", F.lit("Item").alias("label"), G.string_props(item_id=F.col("node_id")).alias("props"))
+    edges = pairs.select(F.monotonically_increasing_id().alias("edge_id"), F.col("item_a").alias("src_id"),
+                         F.col("item_b").alias("dst_id"), F.lit("co_occurrence").alias("rel_type"),
+                         G.string_props(count=F.col("n_orders")).alias("props"))
+    save_graph(Graph(nodes, edges), f"{out}/graph")
+    return load_graph(spark, f"{out}/graph").edges.select(
+        F.col("src_id").alias("item_a"), F.col("dst_id").alias("item_b"),
+        F.col("props")["count"].cast("long").alias("n_orders"))
