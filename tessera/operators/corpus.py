@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import (heading_tokens, java_hash, line_length, space_token_count,
                                     space_tokens, strip_cr, utf16_length, word_tokens)
-
+from tessera.operators.ordered import top_k_per_group
 LINE_COLS = ["file_path", "file_mtime", "line_no", "line"]
 
 
@@ -178,3 +178,18 @@ def version_growth(text_lines: DataFrame) -> DataFrame:
             .select("file_path", "file_mtime", "version", "n_lines",
                     (F.col("n_lines") - F.coalesce("prev_lines", F.lit(0))).alias("added_lines"),
                     F.coalesce("changed_lines", F.lit(0)).cast("long").alias("changed_lines")))
+
+
+def keywords(lines: DataFrame, n_files: int, k: int = 10) -> DataFrame:
+    """``file_path, rank, word, n, score``: the ``k`` words of each file with the greatest TF-IDF.
+
+    ``lines`` is the current corpus and ``n_files`` the number of all files.
+    A word scores its count in the file times ``ln(n_files / files with the word)``.
+    """
+    counts = (lines.select("file_path", F.explode(word_tokens("line")).alias("word"))
+              .groupBy("file_path", "word").agg(F.count(F.lit(1)).alias("n")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.round(F.col("n") * F.log(F.lit(float(n_files)) / F.col("df")), 6))
+    top = top_k_per_group(scored, "file_path", [F.desc("score"), F.asc("word")], k, salt_col="word")
+    return top.select("file_path", "rank", "word", "n", "score")

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import positions, running_total
+
 #: Arrays within arrays are followed this deep when a mapping is inferred.
 ARRAY_LEVELS = 4
 
@@ -111,6 +113,32 @@ def stored_documents(loaded: DataFrame) -> DataFrame:
     return latest.select(*DOC_COLUMNS).unionByName(anon.select(*DOC_COLUMNS))
 
 
+def bulk_report(parsed: DataFrame, stored_before: DataFrame, size: int) -> DataFrame:
+    """What bulk requests of ``size`` submissions each do to their collection.
+
+    ``parsed`` holds the submissions with ``reason``; ``stored_before`` the
+    collections' documents before the first request.  A document whose
+    caller id is stored already, or came earlier in these requests, is
+    replaced; any other is created.
+    """
+    ids = ["index_name", "doc_id"]
+    accepted = parsed.where("reason IS NULL AND doc_id IS NOT NULL")
+    firsts = (accepted.groupBy(*ids).agg(F.min("seq").alias("seq"))
+              .join(stored_before.select(*ids), ids, "left_anti").select("index_name", "seq", F.lit(True).alias("is_first")))
+    created = F.col("reason").isNull() & (F.col("doc_id").isNull() | F.col("is_first").isNotNull())
+    numbered = positions(parsed.select("index_name", "seq", "doc_id", "reason"), "index_name", "seq")
+    requests = (numbered.join(firsts, ["index_name", "seq"], "left")
+                .groupBy("index_name", F.floor(F.col("pos") / size).alias("request_no"))
+                .agg(F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col("reason").isNotNull()).alias("n_failed"),
+                     F.count_if(created).alias("n_created")))
+    before = stored_before.groupBy("index_name").agg(F.count(F.lit(1)).alias("n_before"))
+    return (running_total(requests, "index_name", "request_no", "n_created", "n_new").join(before, "index_name", "left")
+            .select("index_name", "request_no", "n_docs", "n_failed", "n_created",
+                    (F.col("n_docs") - F.col("n_failed") - F.col("n_created")).alias("n_replaced"),
+                    (F.col("n_failed") == 0).alias("ok"),
+                    (F.col("n_new") + F.coalesce("n_before", F.lit(0))).alias("n_stored")))
+
+
 def infer_mapping(subs: DataFrame, declared: dict[str, str] | None = None) -> DataFrame:
     """``index_name, field, type, first_seq``: declared types win, others come from data.
 

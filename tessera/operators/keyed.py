@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import escape_bytes
-from tessera.operators.ordered import lag_by_slices, positions
+from tessera.operators.ordered import lag_by_slices, positions, running_total
 
 CELL = ["row_key", "family", "qualifier"]
 
@@ -63,11 +63,6 @@ def multi_get(cells: DataFrame, requests: DataFrame, family: str = "cf1",
     return requests.join(column_values(cells, family, qualifier), "row_key", "left")
 
 
-def in_range(key, start, stop):
-    """``start <= key < stop`` in byte order; a null bound is open."""
-    return ((start.isNull() | (key >= start)) & (stop.isNull() | (key < stop)))
-
-
 def row_families(cells: DataFrame, family: str = "cf1", qualifier: str = "a") -> DataFrame:
     """Per row key: its families and the current value of one column (null if absent)."""
     sel = (F.col("family") == family) & (F.col("qualifier") == qualifier)
@@ -77,24 +72,51 @@ def row_families(cells: DataFrame, family: str = "cf1", qualifier: str = "a") ->
     )
 
 
-def scan_ranges(rows: DataFrame, ranges: DataFrame, use_family: bool = True) -> DataFrame:
-    """Match per-row summaries to key ranges: ``scan_id, row_key, value``.
+def scan_ranges(rows: DataFrame, ranges: DataFrame, use_family: bool = True, block: int = 10_000) -> DataFrame:
+    """Match per-row summaries to key ranges: ``scan_id, pos, row_key, value``.
 
-    ``ranges`` is the small side of a range (non-equi) join and is broadcast;
-    callers bound its size (see ``tessera.plans.keyed_jobs``).
+    A range holds the keys ``start_key <= row_key < stop_key`` in byte order; a
+    null bound is open.  Keys and bounds are put into one order, which turns
+    each range into an interval of row positions.  Rows and intervals then meet
+    by equality on blocks of ``block`` positions, so the work follows the
+    number of rows found, however many ranges there are.  ``pos`` counts the
+    range's keys of all families from 0.
     """
-    r = F.broadcast(ranges.select("scan_id", "start_key", "stop_key", "family"))
-    cond = in_range(rows["row_key"], r["start_key"], r["stop_key"])
+    bounds = (ranges.select(F.col("start_key").alias("row_key"))
+              .unionByName(ranges.select(F.col("stop_key").alias("row_key"))).where("row_key IS NOT NULL").distinct())
+    marks = (rows.select("row_key", "families", "value", F.lit(1).alias("is_row"))
+             .unionByName(bounds.withColumn("is_row", F.lit(0)), allowMissingColumns=True))
+    placed = running_total(marks, None, ["row_key", "is_row"], "is_row", "n")  # a bound comes before its equal key
+    total = placed.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
+    at = placed.where("is_row = 0").select("row_key", "n")
+    spans = (ranges.select("scan_id", "start_key", "stop_key", "family")
+             .join(at.toDF("start_key", "lo"), "start_key", "left").join(at.toDF("stop_key", "hi"), "stop_key", "left")
+             .select("scan_id", "family", F.coalesce("lo", F.lit(0)).alias("lo"), F.coalesce("hi", F.lit(total)).alias("hi"))
+             .where("lo < hi")
+             .withColumn("block", F.explode(F.sequence(F.floor(F.col("lo") / block), F.floor((F.col("hi") - 1) / block)))))
+    found = (placed.where("is_row = 1").withColumn("at", F.col("n") - 1)
+             .withColumn("block", F.floor(F.col("at") / block)).join(spans, "block").where("at >= lo AND at < hi"))
     if use_family:
-        cond = cond & (r["family"].isNull() | F.array_contains(rows["families"], r["family"]))
-    return rows.join(r, cond, "inner").select("scan_id", "row_key", "value")
+        found = found.where(F.col("family").isNull() | F.array_contains("families", F.col("family")))
+    return found.select("scan_id", (F.col("at") - F.col("lo")).alias("pos"), "row_key", "value")
 
 
 def export_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Key-ordered export: ``scan_id, pos, row_key, value_text`` over all families."""
-    hits = scan_ranges(rows, ranges, use_family=False)
-    ranked = positions(hits, "scan_id", ["row_key"])
-    return ranked.select("scan_id", "pos", "row_key", escape_bytes("value").alias("value_text"))
+    return scan_ranges(rows, ranges, use_family=False).select(
+        "scan_id", "pos", "row_key", escape_bytes("value").alias("value_text"))
+
+
+def scan_pages(rows: DataFrame, page_size: int) -> DataFrame:
+    """All rows in key order, cut into pages: ``page, pos, row_key, value``."""
+    at = F.col("_at")
+    return positions(rows, None, ["row_key"], "_at").select(
+        F.floor(at / page_size).alias("page"), (at % page_size).cast("int").alias("pos"), "row_key", "value")
+
+
+def scan_page(rows: DataFrame, start_key: str, page_size: int) -> DataFrame:
+    """The single page that starts at ``start_key``: its first ``page_size`` rows in key order."""
+    return rows.where(F.col("row_key") >= start_key).orderBy("row_key").limit(page_size).select("row_key", "value")
 
 
 def row_summary(puts: DataFrame) -> DataFrame:

@@ -36,33 +36,44 @@ def lag_by_slices(df: DataFrame, keys: list[str], order_col: str, value_col: str
             .drop("_slice", "_first", "_carry"))
 
 
-def positions(df: DataFrame, group_col: str | None, order_cols, out_col: str = "pos") -> DataFrame:
-    """0-based position of each row by ``order_cols`` within ``group_col``, for large groups.
+def running_total(df: DataFrame, group_col: str | None, order_cols, value_col: str, out_col: str) -> DataFrame:
+    """Add the sum of ``value_col`` over the rows of ``group_col`` up to and including each row.
 
     Rows are range-partitioned on (group, order) so a large group spreads over
-    many tasks; per-partition counts (one row per partition and group) give
-    each partition its starting offset, and positions inside a partition come
-    from a window over that partition's slice only.  Rows equal in the
-    ordering columns get distinct positions in an unspecified order.  With
-    ``group_col=None`` positions run over the whole frame.
+    many tasks; per-partition sums (one row per partition and group) give each
+    partition its starting value, and the sums inside a partition come from a
+    window over that partition's slice only.  Rows equal in the ordering
+    columns follow each other in an unspecified order.  With
+    ``group_col=None`` the sum runs over the whole frame.
     """
     order_cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     g = group_col or "_group"
     base = df if group_col else df.withColumn(g, F.lit(0))
-    # stored once: planned twice, counts and rows could be cut at different bounds
+    # stored once: planned twice, sums and rows could be cut at different bounds
     checkpoint_root(df.sparkSession)
     ranged = base.repartitionByRange(g, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
-    counts = ranged.groupBy(g, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
+    sums = ranged.groupBy(g, "_pid").agg(F.sum(value_col).alias("_n"))
+    offsets = sums.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.partitionBy(g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).drop("_n")
-    local = F.row_number().over(Window.partitionBy(g, "_pid").orderBy(*order_cols)) - 1
+    local = F.sum(value_col).over(Window.partitionBy(g, "_pid").orderBy(*order_cols)
+                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = (ranged.withColumn("_local", local).join(offsets, [g, "_pid"])
            .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long"))
            .drop("_pid", "_local", "_offset"))
     return out if group_col else out.drop(g)
 
 
+def positions(df: DataFrame, group_col: str | None, order_cols, out_col: str = "pos") -> DataFrame:
+    """0-based position of each row by ``order_cols`` within ``group_col``, for large groups.
+
+    Rows equal in the ordering columns get distinct positions in an
+    unspecified order.  With ``group_col=None`` positions run over the whole frame.
+    """
+    ranked = running_total(df.withColumn("_one", F.lit(1)), group_col, order_cols, "_one", out_col)
+    return ranked.withColumn(out_col, F.col(out_col) - 1).drop("_one")
+
+
 def top_k_per_group(df: DataFrame, group_col: str, order, k: int, rank_col: str = "rank",
                     salt_col: str | None = None, salt_buckets: int = 64) -> DataFrame:
     """The first ``k`` rows of each group by ``order`` (a list of sort columns), with ranks.

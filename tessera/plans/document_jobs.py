@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators import documents as D
 from tessera.session import checkpoint_root, job_dir
 from tessera.sources.tables import read_table
+from tessera.streaming.sinks import commit, committed_ids, read_batches, write_batch
 
 # Declared mapping of every collection table.
 MAPPING_DDL = "doc_id STRING, seq BIGINT, name STRING, age BIGINT, is_man BOOLEAN, birthday DATE"
@@ -105,6 +106,16 @@ UNION ALL
 SELECT DISTINCT index_name, field, 'string', CAST(NULL AS BIGINT) FROM typed WHERE field = 'name'
 """
 
+BULK_APPEND_SQL = PARSED_SQL + """
+, numbered AS (SELECT *, (row_number() OVER (PARTITION BY index_name ORDER BY seq) - 1) // 10 AS request_no,
+                      reason IS NULL AND (doc_id IS NULL OR count(*) FILTER (reason IS NULL) OVER (
+                        PARTITION BY index_name, doc_id ORDER BY seq) = 1) AS created FROM parsed)
+SELECT index_name, request_no, count(*) AS n_docs, count(reason) AS n_failed, count(*) FILTER (created) AS n_created,
+       count(*) FILTER (reason IS NULL AND NOT created) AS n_replaced, count(reason) = 0 AS ok,
+       CAST(sum(count(*) FILTER (created)) OVER (PARTITION BY index_name ORDER BY request_no) AS BIGINT) AS n_stored
+FROM numbered GROUP BY index_name, request_no
+"""
+
 
 def _subs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "doc_bodies")
@@ -239,3 +250,22 @@ def doc_duplicate_submissions(spark: SparkSession, root: str) -> DataFrame:
     return (anon.groupBy("index_name", "body")
             .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2).select("index_name", "first_seq", "copies"))
+
+
+def document_bulk_append_job(spark: SparkSession, root: str, size: int = 10, out: str | None = None) -> DataFrame:
+    """Append submissions to the collections in bulk requests and report on each request.
+
+    Every run adds one load of new files to the collections in ``out``; what is
+    there stays.  Documents with a caller id replace their earlier version
+    when the collections are read, so sending them again duplicates none.
+    """
+    store = f"{out or job_dir(spark, 'document_bulk_append')}/collections"
+    parsed = D.parse_submissions(_subs(spark, root))
+    accepted = parsed.where("reason IS NULL").select(*D.DOC_COLUMNS)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in accepted.schema)
+    before = D.stored_documents(read_batches(spark, store, schema).withColumnRenamed("batch_id", "load"))
+    report = D.bulk_report(parsed, before, size).checkpoint()
+    load_no = max(committed_ids(spark, store), default=0) + 1
+    write_batch(accepted, store, load_no, ["index_name"])
+    commit(spark, store, load_no)
+    return report

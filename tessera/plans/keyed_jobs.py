@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import keyed as K
 from tessera.session import job_dir
+from tessera.sources.cell_store import batch_report, put_batch
 from tessera.sources.tables import read_table
 
-# Largest number of key ranges broadcast to the executors in one pass; more
-# ranges are processed in hash-chosen groups of about this size.
-MAX_BROADCAST_RANGES = 100_000
-
 CURRENT_CELLS_SQL = """
 WITH cur AS (SELECT row_key, family, qualifier, arg_max(value, seq) AS value, max(seq) AS seq,
                     count(*) AS n_versions
@@ -88,6 +83,22 @@ SELECT seq, row_key, family, qualifier, value, prev_value,
 FROM (SELECT *, lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY seq) AS prev_value
       FROM cell_puts)
 """
+SCAN_PAGE_SQL = f"""
+SELECT (row_number() OVER (ORDER BY row_key) - 1) // 100 AS page,
+       CAST((row_number() OVER (ORDER BY row_key) - 1) % 100 AS INT) AS pos, row_key, value
+FROM ({BULK_PUT_SCAN_SQL})
+"""
+
+PUT_BATCHES_SQL = """
+WITH puts AS (SELECT *, date_trunc('hour', put_ts) AS h FROM cell_puts),
+cells AS (SELECT h, row_key, family, qualifier, count(*) AS n, max(seq) AS seq FROM puts GROUP BY ALL),
+met AS (SELECT *, max(seq) OVER (PARTITION BY row_key, family, qualifier ORDER BY h
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS met_seq FROM cells)
+SELECT h AS batch_start, CAST(sum(n) AS BIGINT) AS n_puts, count(*) FILTER (met_seq IS NULL) AS n_created,
+       count(*) FILTER (seq > met_seq) AS n_updated, count(*) FILTER (seq < met_seq) AS n_kept,
+       CAST(sum(count(*) FILTER (met_seq IS NULL)) OVER (ORDER BY h) AS BIGINT) AS n_cells
+FROM met GROUP BY h
+"""
 
 
 def _puts(spark: SparkSession, root: str) -> DataFrame:
@@ -105,14 +116,6 @@ def write_cells(cells: DataFrame, path: str) -> None:
      .write.mode("overwrite").parquet(path))
 
 
-def _range_groups(ranges: DataFrame) -> list[DataFrame]:
-    n = ranges.count()
-    if n <= MAX_BROADCAST_RANGES:
-        return [ranges]
-    groups = -(-2 * n // MAX_BROADCAST_RANGES)
-    return [ranges.where(F.pmod(F.xxhash64("scan_id"), F.lit(groups)) == i) for i in range(groups)]
-
-
 def _within_ranges(puts: DataFrame, ranges: DataFrame) -> DataFrame:
     """Keep only puts whose key can fall in some range: the overall key bounds.
 
@@ -175,14 +178,14 @@ def kv_range_scan(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each requested key range that have a cell in its family, with cf1:a."""
     ranges = read_table(spark, root, "scan_ranges")
     rows = K.row_families(K.compact(_within_ranges(_puts(spark, root), ranges)))
-    return reduce(DataFrame.unionByName, [K.scan_ranges(rows, g) for g in _range_groups(ranges)])
+    return K.scan_ranges(rows, ranges).select("scan_id", "row_key", "value")
 
 
 def kv_range_export(spark: SparkSession, root: str) -> DataFrame:
     """Key-ordered export of each range over all families, values escaped to printable ASCII."""
     ranges = read_table(spark, root, "scan_ranges")
     rows = K.row_families(K.compact(_within_ranges(_puts(spark, root), ranges)))
-    return reduce(DataFrame.unionByName, [K.export_ranges(rows, g) for g in _range_groups(ranges)])
+    return K.export_ranges(rows, ranges)
 
 
 def keyed_snapshot_as_of(spark: SparkSession, root: str, as_of_seq: int | None = None) -> DataFrame:
@@ -209,3 +212,26 @@ def keyed_put_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change log: every put with the value it replaced."""
     return K.put_changes(_puts(spark, root)).select(
         "seq", "row_key", "family", "qualifier", "value", "prev_value", "changed")
+
+
+def keyed_scan_page(spark: SparkSession, root: str, start: str = "a", stop: str = "z", family: str = "cf1",
+                    page_size: int = 100) -> DataFrame:
+    """A key range of one family in key order, page by page."""
+    puts = _puts(spark, root).where((F.col("row_key") >= start) & (F.col("row_key") < stop)
+                                    & (F.col("family") == family))
+    return K.scan_pages(K.row_families(K.compact(puts), family), page_size)
+
+
+def keyed_put_batches_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply hourly batches of puts in time order to one store and report what each changed.
+
+    Started again with the same ``out``, it goes on with the first hour not yet applied.
+    """
+    store = f"{out or job_dir(spark, 'keyed_put_batches')}/cells"
+    seconds = F.unix_seconds("put_ts")
+    puts = _puts(spark, root).withColumn("hour", F.floor(seconds / 3600))
+    for row in puts.select("hour").distinct().orderBy("hour").collect():
+        put_batch(puts.where(F.col("hour") == row["hour"]), store, row["hour"])
+    return batch_report(spark, store).select(
+        F.timestamp_seconds(F.col("batch_id") * 3600).alias("batch_start"), "n_puts", "n_created", "n_updated",
+        "n_kept", "n_cells")

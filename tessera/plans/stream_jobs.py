@@ -20,6 +20,7 @@ from tessera.streaming import counts as SC
 from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ranges, land_changed_versions, next_poll,
                                      manifest_versions, rolling_ranges, start_ranges)
 from tessera.streaming.message_log import MESSAGE_SCHEMA, MessageLog, run_available
+from tessera.streaming.polls import poll_word_counts, polled_totals
 from tessera.streaming.sinks import UpdateLog, read_batches
 from tessera.streaming.sources import feed_stream, replay_in_order, text_stream
 
@@ -98,6 +99,24 @@ totals AS (SELECT word, count(*) AS total FROM toks GROUP BY word)
 SELECT word, CAST(n AS BIGINT) AS n FROM totals, generate_series(1, total) g(n)
 """
 
+LATE_REDELIVERIES_SQL = """
+WITH rows AS (SELECT *, min(arrival_ts) OVER (PARTITION BY msg_id) AS first_ts FROM feed_lines)
+SELECT source, date_trunc('hour', arrival_ts) AS hour_start, count(*) AS n_redeliveries,
+       count(DISTINCT msg_id) AS n_messages, max(epoch_us(arrival_ts) - epoch_us(first_ts)) / 1e6 AS max_gap_s
+FROM rows WHERE arrival_ts > first_ts GROUP BY ALL
+"""
+
+POLLED_WORD_COUNT_SQL = """
+WITH due AS (SELECT DISTINCT file_path, file_mtime, to_timestamp(ceil(epoch_us(file_mtime) / 1e6)) AS poll_ts FROM text_lines),
+read AS (SELECT file_path, poll_ts, max(file_mtime) AS file_mtime FROM due GROUP BY ALL),
+rows AS (SELECT DISTINCT r.poll_ts, t.file_path, t.line_no, t.line FROM text_lines t JOIN read r USING (file_path, file_mtime)),
+toks AS (SELECT poll_ts, unnest(list_transform(list_filter(regexp_split_to_array(line, '[^A-Za-z0-9_]+'),
+                                                           lambda x: x <> ''), lambda x: lower(x))) AS word FROM rows)
+SELECT poll_ts, word, count(*) AS n_read,
+       CAST(sum(count(*)) OVER (PARTITION BY word ORDER BY poll_ts) AS BIGINT) AS n_total
+FROM toks GROUP BY poll_ts, word
+"""
+
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return feed_stream(spark, table_path(root, "feed_lines"))
@@ -256,6 +275,33 @@ def stream_late_messages(spark: SparkSession, root: str, out: str | None = None)
     return late_messages(_log(spark, root, out).messages(spark))
 
 
+def late_redeliveries(rows: DataFrame) -> DataFrame:
+    """Per source and hour, the deliveries that came after their message's first arrival.
+
+    ``rows`` has ``msg_id, source, arrival_ts`` of every delivery.  Equal
+    deliveries are counted before anything is joined, so a message that is
+    sent again and again stays a few rows.
+    """
+    copies = rows.groupBy("msg_id", "source", "arrival_ts").agg(F.count(F.lit(1)).alias("n"))
+    firsts = rows.groupBy("msg_id").agg(F.min("arrival_ts").alias("first_ts"))
+    gap = (F.unix_micros("arrival_ts") - F.unix_micros("first_ts")) / 1e6
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("arrival_ts") / 3600) * 3600)
+    return (copies.join(firsts, "msg_id").where("arrival_ts > first_ts")
+            .groupBy("source", hour.alias("hour_start"), "msg_id").agg(F.sum("n").alias("n"), F.max(gap).alias("gap"))
+            .groupBy("source", "hour_start").agg(F.sum("n").alias("n_redeliveries"), F.count(F.lit(1)).alias("n_messages"),
+                                                 F.max("gap").alias("max_gap_s")))
+
+
+def stream_late_redeliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Redeliveries of already logged messages per source and hour, as the feed lands in a table."""
+    out = out or job_dir(spark, "stream_late_redeliveries")
+    landing = (_feed(spark, root).select("msg_id", "source", "arrival_ts").writeStream.format("parquet")
+               .option("checkpointLocation", f"{out}/checkpoints/arrivals").trigger(availableNow=True))
+    run_available(landing.start(f"{out}/arrivals"))
+    return late_redeliveries(spark.read.schema("msg_id bigint, source string, arrival_ts timestamp")
+                             .parquet(f"{out}/arrivals"))
+
+
 def event_time_window_counts(spark: SparkSession, root: str, out: str | None = None,
                              watermark: str = "10 minutes", slice_seconds: int = 3600) -> DataFrame:
     """Sliding word counts on event time; lines later than the watermark are dropped.
@@ -299,3 +345,15 @@ def rolling_word_count_job(spark: SparkSession, root: str, out: str | None = Non
                                f"{out}/checkpoints/ranges"))
     ranges = read_batches(spark, f"{out}/ranges", "word string, first bigint, last bigint")
     return expand_ranges(ranges)
+
+
+def polled_word_count_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Words read by each one-second poll of watched files, with their running totals.
+
+    Polls until no file has changed; started again with the same ``out``, it
+    reads only versions that came since.
+    """
+    store = out or job_dir(spark, "polled_word_count")
+    while poll_word_counts(read_table(spark, root, "text_lines"), store):
+        pass
+    return polled_totals(spark, store)

@@ -45,6 +45,15 @@ FROM (SELECT file_path, line_no, string_split(rtrim(line, ' '), ' ') AS t
       FROM corpus WHERE starts_with(line, '#'))
 """
 
+FILE_KEYWORDS_SQL = CORPUS_SQL + f"""
+, counts AS (SELECT file_path, word, count(*) AS n
+             FROM (SELECT file_path, unnest({WORD_TOKENS_SQL}) AS word FROM corpus) GROUP BY ALL),
+scored AS (SELECT *, round(n * ln((SELECT count(DISTINCT file_path) FROM text_lines)
+                                  / count(*) OVER (PARTITION BY word)), 6) AS score FROM counts)
+SELECT file_path, CAST(rank AS INT) AS rank, word, n, score
+FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS rank FROM scored) WHERE rank <= 10
+"""
+
 LONGEST_LINE_SQL = CORPUS_SQL + f"""
 SELECT line, CAST(greatest({UTF16_LEN_SQL.format(s='line')}, 1) AS INT) AS n
 FROM corpus ORDER BY n DESC, line DESC LIMIT 1
@@ -265,3 +274,9 @@ def approx_line_length_quantiles(spark: SparkSession, root: str, accuracy: int =
 def file_version_growth(spark: SparkSession, root: str) -> DataFrame:
     """Per file version: lines, lines added and earlier lines changed (growth audit)."""
     return C.version_growth(read_table(spark, root, "text_lines"))
+
+
+def file_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that best characterize each file of the current corpus, by TF-IDF."""
+    files = read_table(spark, root, "text_lines").select("file_path").distinct().count()
+    return C.keywords(_corpus(spark, root), files, k)

@@ -5,9 +5,8 @@ Each micro-batch is reduced to one row per message at its earliest arrival
 already logged by an earlier batch are dropped by an anti-join against the
 log, and the batch's new messages are appended under its batch id.  Delivery
 counts of every batch are kept apart, so redeliveries that arrive after a
-message was logged still count.  Batches are processed in arrival order, as
-a live stream delivers them; a redelivery arriving earlier than an already
-logged copy would not move that message's first arrival back.
+message was logged still count, and a copy that arrived earlier but is read in
+a later batch moves the message's first arrival back when the log is read.
 
 The log is also a stream source (``messages_stream``) for the counting jobs.
 """
@@ -25,27 +24,16 @@ MESSAGE_SCHEMA = "msg_id bigint, source string, event_ts timestamp, value string
 
 
 class MessageLog:
-    """A folder holding ``messages/`` (first deliveries), ``deliveries/`` and ``batches/``.
+    """A folder holding ``messages/`` (first deliveries), ``deliveries/`` and ``batches/``."""
 
-    ``horizon_seconds`` bounds how far back redeliveries are looked up: only
-    logged batches whose latest arrival lies within that many seconds of the
-    current batch's earliest arrival are scanned.  ``None`` scans the whole log.
-    """
-
-    def __init__(self, root: str, horizon_seconds: int | None = None):
+    def __init__(self, root: str):
         self.root = root
         self.messages_path = f"{root}/messages"
         self.deliveries_path = f"{root}/deliveries"
         self.batches_path = f"{root}/batches"
-        self.horizon_seconds = horizon_seconds
 
-    def _earlier_messages(self, spark: SparkSession, batch_id: int, min_arrival) -> DataFrame | None:
+    def _earlier_messages(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         done = [i for i in committed_ids(spark, self.batches_path) if i < batch_id]
-        if self.horizon_seconds is not None and min_arrival is not None and done:
-            index = read_batches(spark, self.batches_path, "min_arrival timestamp, max_arrival timestamp")
-            cutoff = F.lit(min_arrival) - F.expr(f"INTERVAL {int(self.horizon_seconds)} SECONDS")
-            done = [r["batch_id"] for r in index.where(F.col("max_arrival") >= cutoff)
-                    .select("batch_id").collect() if r["batch_id"] < batch_id]
         if not done:
             return None
         paths = [f"{self.messages_path}/batch_id={i}" for i in done]
@@ -63,12 +51,11 @@ class MessageLog:
             return
         firsts = first_deliveries(batch).persist()
         lo_hi = firsts.agg(F.min("arrival_ts").alias("min_arrival"), F.max("arrival_ts").alias("max_arrival"))
-        lo = lo_hi.first()["min_arrival"] if self.horizon_seconds is not None else None
-        earlier = self._earlier_messages(spark, batch_id, lo)
+        earlier = self._earlier_messages(spark, batch_id)
         new = firsts if earlier is None else firsts.join(earlier.select("msg_id"), "msg_id", "left_anti")
         write_batch(new.select(*[c.split()[0] for c in MESSAGE_SCHEMA.split(", ")]), self.messages_path,
                     batch_id)
-        write_batch(firsts.select("msg_id", "deliveries"), self.deliveries_path, batch_id)
+        write_batch(firsts.select("msg_id", "deliveries", "arrival_ts"), self.deliveries_path, batch_id)
         write_batch(lo_hi.coalesce(1), self.batches_path, batch_id)
         for path in (self.messages_path, self.deliveries_path, self.batches_path):
             commit(spark, path, batch_id)
@@ -85,16 +72,18 @@ class MessageLog:
         return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{self.messages_path}/batch_id=*")
 
     def messages(self, spark: SparkSession) -> DataFrame:
-        """Logged first deliveries (batch read): ``msg_id, source, event_ts, value, arrival_ts``."""
-        return read_batches(spark, self.messages_path, MESSAGE_SCHEMA).drop("batch_id")
+        """Logged messages (batch read): ``msg_id, source, event_ts, value, arrival_ts``."""
+        return self.table(spark).select("msg_id", "source", "event_ts", "value",
+                                        F.col("first_arrival_ts").alias("arrival_ts"))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per message with its first arrival and total deliveries so far."""
-        counts = (read_batches(spark, self.deliveries_path, "msg_id bigint, deliveries bigint")
-                  .groupBy("msg_id").agg(F.sum("deliveries").alias("deliveries")))
-        return self.messages(spark).join(counts, "msg_id").select(
-            "msg_id", "source", "event_ts", "value", F.col("arrival_ts").alias("first_arrival_ts"),
-            "deliveries")
+        counts = (read_batches(spark, self.deliveries_path, "msg_id bigint, deliveries bigint, arrival_ts timestamp")
+                  .groupBy("msg_id").agg(F.sum("deliveries").alias("deliveries"),
+                                         F.min("arrival_ts").alias("first_arrival_ts")))
+        logged = read_batches(spark, self.messages_path, MESSAGE_SCHEMA).drop("arrival_ts")
+        return logged.join(counts, "msg_id").select(
+            "msg_id", "source", "event_ts", "value", "first_arrival_ts", "deliveries")
 
 
 def run_available(query: StreamingQuery) -> None:
