@@ -1,21 +1,23 @@
 """Personal data: candidate spans scored by boosted trees, all in Spark SQL expressions.
 
 High-recall generators propose spans that may overlap.  Spans that meet the strict
-format of their kind are always found.  They also teach gradient-boosted trees, from
-format and context, what personal data looks like; a threshold calibrated on held-out
-candidates then selects further spans that the strict formats miss.  The trees are
-turned into one SQL expression, so a document is read, scored and reported in a single
-projection without any shuffle.
+format of their kind are always found.  Rewritten into looser forms they also teach
+gradient-boosted trees, from format and context, what personal data looks like beside
+dates, amounts and other numbers; a threshold calibrated on held-out examples then
+selects further spans that the strict formats miss.  The trees are turned into one SQL
+expression, so a document is read, scored and reported in a single projection without
+any shuffle.
 """
 
 from __future__ import annotations
 
+import random
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,8 +31,9 @@ STRICT = {
 }
 
 #: Looser proposals of each kind: spelled-out addresses, spaced or bracketed dots, long digit groups.
+#: A dot with a space on one side only ends a sentence and no address goes on after it.
 LOOSE = {
-    "email": r"(?i)(?<![\w.%+-])[\w.%+-]++\x20?(?:@|[(\[]at[)\]])\x20?[\w-]++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[\w-]++)++",
+    "email": r"(?i)(?<![\w.%+-])[\w.%+-]++\x20?(?:@|[(\[]at[)\]])\x20?[\w-]++(?:(?:\.|\x20\.\x20|\x20?[(\[]dot[)\]]\x20?)[\w-]++)++",
     "ip": r"(?<![0-9])[0-9]{1,3}+(?:\x20?(?:\.|\[\.\]|\(\.\))\x20?[0-9]{1,3}+){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}+(?:[\x20./_-]{1,3}+[0-9]{2,7}+){2,4}(?![0-9])",
     "phone": r"(?<![0-9A-Za-z])(?:\+|00|\()?[0-9][\x20()./0-9-]{6,24}[0-9](?![0-9A-Za-z])",
@@ -100,31 +103,109 @@ def strict_spans(text: Column, kind: str) -> Column:
     return F.filter(matches(text, STRICT[kind]), lambda m: valid(kind, m["text"]))
 
 
+#: Dates, which look like phone and card numbers otherwise.
+DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}[./-][01]?[0-9][./-][0-3]?[0-9]|[0-3]?[0-9][./-][0-3]?[0-9][./-](?:19|20)[0-9]{2})(?![0-9])"
+
+
+def fits(kind: str, text: Column) -> Column:
+    """Whether a loose span meets its kind's rule once it is brought to the strict form."""
+    n = F.length(digits(text))
+    if kind == "email":
+        plain = F.regexp_replace(F.regexp_replace(text, r"(?i)\x20?[(\[]at[)\]]\x20?", "@"), r"(?i)\x20?[(\[]dot[)\]]\x20?", ".")
+        return F.regexp_replace(plain, r"\x20", "").rlike(r"@.*\.[A-Za-z]{2,}$")
+    if kind == "ip":
+        return valid(kind, F.regexp_replace(text, r"[^0-9.]", ""))
+    return valid(kind, text) if kind == "card" else n.between(9, 15)
+
+
 def features(kind: str, s: Column) -> list[Column]:
     """Format and context of a proposed span, as numbers."""
     text, n = s["text"], F.length(digits(s["text"]))
     flag = lambda c: c.cast("double")
+    group = lambda pattern: F.length(F.regexp_extract(text, pattern, 1)).cast("double")
     return [F.lit(float(KINDS.index(kind))), F.length(text).cast("double"), n.cast("double"),
             F.regexp_count(text, F.lit(r"[^0-9A-Za-z]+")).cast("double"),
-            F.regexp_count(text, F.lit(r"\.")).cast("double"), flag(text.startswith("+")),
-            flag(F.when(n.between(14, 19), luhn(digits(text))).otherwise(False)), flag(text.contains("@")),
-            flag(text.rlike(r"\s{2}|[/_\[\]]")), flag(s["before"].rlike(CONTEXT)),
-            flag(s["before"].rlike(r"[0-9A-Za-z=#\"']$")), flag(s["after"].rlike(r"^[0-9A-Za-z=#\"']"))]
+            F.regexp_count(text, F.lit(r"\.")).cast("double"), flag(fits(kind, text)), flag(text.rlike(DATE)),
+            flag(text.contains("@")), flag(text.rlike(r"\s{2}|[/_\[\]]")), flag(s["before"].rlike(CONTEXT)),
+            flag(s["before"].rlike(r"[0-9A-Za-z=#\"']$")), flag(s["after"].rlike(r"^[0-9A-Za-z=#\"']")),
+            group(r"^[^0-9]*([0-9]+)"), group(r"([0-9]+)[^0-9]*$"), flag(text.rlike(r"^(?:\(|00)")),
+            flag(text.rlike(r"[^\s][.]\s|\s[.][^\s]"))]
+
 
+N_FEATURES = 16
 
-N_FEATURES = 12
+
+def loosened(kind: str, text: Column) -> list[Column]:
+    """Looser ways to write a strict span."""
+    if kind == "email":
+        return [F.regexp_replace(F.regexp_replace(text, r"\.(?=[^@]*$)", dot), "@", at) for at, dot in (
+            (" [at] ", " [dot] "), ("(at)", "(dot)"), (" (at) ", "."), ("[at]", "[dot]"), ("@", " [dot] "), (" @ ", "."), (" @ ", " . "))]
+    if kind == "ip":
+        return [F.regexp_replace(text, r"\.", dot) for dot in ("[.]", "(.)", " . ", " [.] ")]
+    if kind == "card":
+        return [F.regexp_replace(digits(text), "([0-9]{4})(?=[0-9]{2})", f"$1{gap}") for gap in (".", "/", "_", "  ", " - ")]
+    return [F.regexp_replace(text, *change) for change in (
+        (r"^\+", ""), (r"^\+", "00"), (r"^\+[0-9]{1,3}[\x20.-]+", ""), (r"^\+[0-9]{1,3}[\x20.-]+", "0"))]
+
+
+def invented(spark: SparkSession, n: int = 600) -> DataFrame:
+    """``kind, text, before, after, personal``: strict spans, and numbers and phrases that only look like loose ones.
+
+    All are made up from random digits and letters.  They teach the trees where documents hold few examples.
+    """
+    draw = random.Random(7)
+    d = lambda k: "".join(draw.choice("0123456789") for _ in range(k))
+    word = lambda: "".join(draw.choice("abcdefghiklmnoprstuvw") for _ in range(draw.randint(2, 9)))
+    part = lambda: str(draw.randint(0, 255))
+    date = lambda: draw.choice([f"{draw.randint(1900, 2099)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}",
+                                f"{draw.randint(1, 28)}.{draw.randint(1, 12)}.{draw.randint(1900, 2099)}"])
+
+    def card() -> str:
+        body = draw.choice("3456") + d(14)
+        twice = [int(c) * (1 + (i + 1) % 2) for i, c in enumerate(reversed(body))]
+        return body + str(-sum(x - 9 * (x > 9) for x in twice) % 10)
+
+    def phone() -> str:
+        country, gap = draw.choice(["1", "44", "49", "358"]), draw.choice(" -.")
+        return f"+{country} " + draw.choice([f"({d(3)}) {d(3)}-{d(4)}", gap.join((d(3), d(3), d(4))), f"{d(2)} {d(4)} {d(4)}", f"{d(3)} {d(7)}"])
+
+    personal = {"email": lambda: f"{word()}{draw.choice(['', '.' + word(), d(2)])}@{word()}.{draw.choice(['', word() + '.'])}{draw.choice(['com', 'org', 'net', 'de'])}",
+                "ip": lambda: ".".join(part() for _ in range(4)), "card": card, "phone": phone}
+    other = {"email": [lambda: f"{word()} @ {d(1)}.{d(2)}", lambda: f"{d(2)} @ {d(2)}.{d(2)}", lambda: f"{word()} (at) {d(2)}.{d(1)}"],
+             "ip": [lambda: ". ".join(str(draw.randint(1, 40)) for _ in range(4)), lambda: " . ".join(str(draw.randint(200, 999)) for _ in range(4)),
+                    lambda: " .".join(d(2) for _ in range(4))],
+             "card": [lambda: f"{date()[:4]} {d(2)} {d(2)} {d(4)}", lambda: f"{d(4)}.{d(2)} {d(4)}.{d(2)}", lambda: "/".join(d(4) for _ in range(4)),
+                      lambda: f"{d(4)} {d(5)} {d(3)} {d(4)}", lambda: " ".join(str(draw.randint(1900, 2099)) for _ in range(4))],
+             "phone": [date, lambda: f"{date()} {d(2)}", lambda: f"{date()} - {date()}", lambda: f"978-{d(1)}-{d(3)}-{d(5)}-{d(1)}",
+                       lambda: " ".join(d(2) for _ in range(draw.randint(4, 7))), lambda: f"{draw.randint(1, 99)} {d(3)} {d(3)} {d(3)}",
+                       lambda: f"{draw.randint(1900, 2099)}-{draw.randint(1900, 2099)}", lambda: d(draw.randint(8, 15)),
+                       lambda: f"{d(1)}.{d(draw.randint(7, 12))}", lambda: f"{d(4)} {d(4)} {d(4)}", lambda: f"{d(2)}.{d(2)} {d(2)}.{d(2)} {d(2)}.{d(2)}"]}
+    named, plain = ["call ", "contact: ", "mail ", "phone ", "card ", "host "], ["", "on ", "from ", "is ", "see ", "and ", "to ", "order ", "write to "]
+    rows = []
+    for kind in KINDS:
+        for i in range(n):
+            rows.append((kind, personal[kind](), draw.choice(named + plain), draw.choice(["", ".", " or", ", "]), True))
+            rows.append((kind, other[kind][i % len(other[kind])](), draw.choice(plain * 4 + named), draw.choice(["", ".", " or", ", "]), False))
+    return spark.createDataFrame(rows, "kind string, text string, before string, after string, personal boolean").coalesce(1)
+
+
+def examples(kind: str, s: Column) -> Column:
+    """The features of a strict span's looser forms, as far as these are proposed."""
+    forms = F.filter(F.array_distinct(F.array(*loosened(kind, s["text"]))), lambda t: t.rlike(f"^(?:{LOOSE[kind]})$") & ~t.startswith("+"))
+    return F.transform(forms, lambda t: F.struct(F.lit(True).alias("personal"), F.array(*features(
+        kind, {"text": t, "before": s["before"], "after": s["after"]})).alias("x")))
 
 
 def proposals(strict: dict[str, Column]) -> Column:
-    """All loose spans with kind, features and whether they are, or overlap, a strict span of any kind."""
+    """All loose spans that overlap no strict span of any kind, with kind, features and whether they fit their kind."""
     every = F.concat(*strict.values())
 
     def proposed(kind: str) -> Column:
-        return F.transform(matches(signed(kind), LOOSE[kind]), lambda s: F.struct(
+        free = F.filter(matches(signed(kind), LOOSE[kind]), lambda s: ~F.exists(
+            every, lambda t: (t["start"] < s["stop"]) & (s["start"] < t["stop"])))
+        return F.transform(free, lambda s: F.struct(
             F.lit(kind).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"),
-            F.array(*features(kind, s)).alias("x"),
-            F.exists(strict[kind], lambda t: (t["start"] == s["start"]) & (t["stop"] == s["stop"])).alias("strict"),
-            F.exists(every, lambda t: (t["start"] < s["stop"]) & (s["start"] < t["stop"])).alias("overlaps")))
+            F.array(*features(kind, s)).alias("x"), fits(kind, s["text"]).alias("fits")))
 
     return F.concat(*[proposed(k) for k in KINDS])
 
@@ -148,19 +229,17 @@ def tree_score(model: GBTClassificationModel, x: Column) -> Column:
                                        for t, w in zip(model.trees, model.treeWeights)])
 
 
-def fit(proposed: DataFrame, precision: float = 0.99, trees: int = 8, depth: int = 3) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees over some proposals, and the lowest margin that reaches ``precision`` on a held-out fifth.
+def fit(known: DataFrame, precision: float = 0.99, trees: int = 10, depth: int = 5) -> tuple[GBTClassificationModel, float] | None:
+    """Boosted trees over known examples, and the lowest margin that reaches ``precision`` on a held-out fifth.
 
-    ``proposed`` has the proposals' ``x`` and ``strict``.  Returns None when
-    they are all of one class, or no margin is precise enough.
+    ``known`` has the examples' features ``x`` and whether they are ``personal``.
+    Returns None when no margin is precise enough.
     """
-    rows = (proposed.select(F.col("strict").cast("double").alias("label"), "x", F.rand(7).alias("r"))
+    rows = (known.select(F.col("personal").cast("double").alias("label"), "x", F.rand(7).alias("r"))
             .select("label", "r", *[F.col("x")[i].alias(f"x{i}") for i in range(N_FEATURES)]))
     rows = VectorAssembler(inputCols=[f"x{i}" for i in range(N_FEATURES)], outputCol="features").transform(rows).select(
         "label", "r", "features").checkpoint()
     train, held = rows.where("r < 0.8"), rows.where("r >= 0.8")
-    if train.select("label").distinct().count() < 2:
-        return None
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, maxBins=32).fit(train)
     scored = held.select("label", tree_score(model, vector_to_array("features")).alias("s"))
     levels = sorted(scored.groupBy("s").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).collect(),
@@ -180,20 +259,32 @@ def _found(texts: DataFrame) -> DataFrame:
     return found.select("id", *KINDS, proposals({k: F.col(k) for k in KINDS}).alias("p"))
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.99,
-                       sample: int = 20_000) -> DataFrame:
+def known_examples(texts: DataFrame) -> DataFrame:
+    """``personal, x``: looser forms of all strict spans, and proposals that can't be of their kind, in the texts and invented."""
+    found = _found(texts)
+    none = F.filter("p", lambda c: ~c["fits"])
+    loose = lambda kind: F.flatten(F.transform(kind, lambda s: examples(kind, s)))
+    own = found.select(F.explode(F.concat(*[loose(k) for k in KINDS],
+                                          F.transform(none, lambda c: F.struct(F.lit(False).alias("personal"), c["x"].alias("x"))))).alias("e"))
+    more = invented(texts.sparkSession)
+    s = {c: F.col(c) for c in ("text", "before", "after")}
+    made = [more.where((F.col("kind") == k) & F.col("personal")).select(F.explode(examples(k, s)).alias("e")) for k in KINDS]
+    made += [more.where((F.col("kind") == k) & ~F.col("personal") & F.col("text").rlike(f"^(?:{LOOSE[k]})$"))
+             .select(F.struct(F.lit(False).alias("personal"), F.array(*features(k, s)).alias("x")).alias("e")) for k in KINDS]
+    return reduce(DataFrame.unionByName, made, own).select("e.*")
+
+
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.99) -> DataFrame:
     """``id, base, added`` of every document: arrays of ``kind, start, stop``, ends exclusive, in code points.
 
     ``base`` has the spans of the strict formats, ``added`` those that the trees
     select besides; an added span overlaps no base span and no better added one.
     Both are in order of start, then kind as in ``KINDS``.  Null and empty texts
-    have none.  The trees learn from the proposals in about ``sample`` documents,
-    chosen by a hash of their ids; where these teach nothing (no personal data, or no other proposals), nothing is added.
+    have none.  The trees learn, and their threshold is calibrated, from the spans of
+    all documents and some invented ones.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    every = max(1, texts.count() // sample)
-    model = fit(_found(texts.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(every)) == 0))
-                .select(F.explode("p").alias("p")).select("p.*").where("strict or not overlaps"), precision)
+    model = fit(known_examples(texts), precision)
     found = _found(texts)
     base = F.array_sort(F.concat(*[numbered(k) for k in KINDS]))
     names = F.array(*[F.lit(k) for k in KINDS])
@@ -203,7 +294,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return found.select("id", named(base).alias("base"), named(added).alias("added"))
     trees, least = model
     scored = found.select("id", base.alias("base"), F.filter(F.transform(
-        F.filter("p", lambda c: ~c["overlaps"]), lambda c: F.struct(
+        "p", lambda c: F.struct(
             c["start"].alias("start"), F.array_position(names, c["kind"]).cast("int").alias("n"), c["stop"].alias("stop"),
             tree_score(trees, c["x"]).alias("s"))), lambda c: c["s"] >= least).alias("a"))
     better = lambda d, c: (d["s"] > c["s"]) | ((d["s"] == c["s"]) & (F.struct(d["start"], -d["stop"], d["n"]) < F.struct(c["start"], -c["stop"], c["n"])))

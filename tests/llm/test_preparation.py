@@ -46,6 +46,17 @@ def test_personal_data_has_all_strict_spans(documents):
         assert all(s["stop"] <= a or b <= s["start"] for s in r["added"] for a, b in taken)
 
 
+def test_personal_data_in_loose_forms(documents):
+    """All addresses and numbers here are made up for the test."""
+    loose = ["(555) 010-9999", "1 555 010 9999", "0044 20 7946 0958", "jo.doe [at] example [dot] org", "jo(at)mail.example(dot)com",
+             "10[.]0[.]0[.]25", "4539.1488.0343.6467"]
+    texts = [f"Please contact {x}. Then wait." for x in loose]
+    texts += ["It was 2024-01-15 10:30 then.", "Years 1990-1995 and 1996.", "Items 12 14 18 22 35 40.", "Sum 1 250 000 000 in all.", "Pay 12 @ 3.50 each."]
+    rows = {r["id"]: r for r in find_personal_data(documents(texts)).collect()}
+    found = {i: [texts[i][s["start"]:s["stop"]] for s in rows[i]["added"]] for i in rows}
+    assert found == {i: [loose[i]] if i < len(loose) else [] for i in range(len(texts))}
+
+
 def test_seats_go_to_highest_quotients():
     rng = np.random.default_rng(3)
     for _ in range(60):
