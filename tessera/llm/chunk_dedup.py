@@ -56,7 +56,11 @@ def borders(data: np.ndarray, least: int, mean: int, most: int) -> list[int]:
 
 def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 40, mean: int = 32,
            most: int = 1024) -> DataFrame:
-    """``id, start, length, digest`` of every chunk, in bytes of the UTF-8 text."""
+    """``id, start, length, digest`` of every chunk, in bytes of the UTF-8 text.
+
+    The digest of a last chunk shorter than ``least`` also covers the chunk before
+    it, so a short end only equals one that follows the same chunk.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -65,13 +69,14 @@ def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", leas
             ids, starts, lengths, digests = [], [], [], []
             for row, doc in enumerate(batch.column("id").to_pylist()):
                 a, b = int(offsets[row]), int(offsets[row + 1])
-                start = 0
+                start = before = 0
                 for end in borders(data[a:b], least, mean, most):
                     ids.append(doc)
                     starts.append(start)
                     lengths.append(end - start)
-                    digests.append(xxhash.xxh3_128_digest(raw[a + start:a + end]))
-                    start = end
+                    short_end = start > 0 and end - start < least
+                    digests.append(xxhash.xxh3_128_digest(raw[a + (before if short_end else start):a + end], seed=int(short_end)))
+                    before, start = start, end
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int32()),
                  pa.array(digests, pa.binary())], names=["id", "start", "length", "digest"])
@@ -90,9 +95,10 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``n_spans`` (maximal removed runs) to ``id`` and returns one row per input row.
     Null and empty texts have no chunks.  Ids should be unique; rows that share an
     id and text are treated alike.  Only the last chunk of a text may be shorter
-    than ``least``; such short ends never count as copies.
+    than ``least``; such a short end is a copy where the chunk before it is the
+    same too, and a text that is one short chunk where the whole text is.
     """
-    cut = chunks(docs, id_col, text_col, least, mean, most).where(F.col("length") >= least)
+    cut = chunks(docs, id_col, text_col, least, mean, most)
     copies = cut.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     spans = (cut.join(copies, "digest")
              .groupBy("id").agg(F.sort_array(F.collect_list(F.struct(

@@ -37,6 +37,14 @@ def test_repeated_chunks_stay_once(documents):
         assert len(rows[i]["kept"]) + rows[i]["n_removed"] == len((t or "").encode())
 
 
+def test_copies_with_short_ends_go_whole(documents):
+    ends = [prose(100 + i, 60) + " the end" for i in range(20)]
+    texts = [*ends, "short text", *ends, "short text", "the end"]
+    rows = {r["id"]: r for r in remove_repeated_chunks(documents(texts)).collect()}
+    for i, t in enumerate(texts):
+        assert rows[i]["kept"] == bytearray(b"" if t in texts[:i] else t.encode()), i
+
+
 @pytest.mark.parametrize("weak", [False, True])
 def test_exact_groups(documents, weak):
     """With a digest of one character many texts clash, and only the full comparison tells them apart."""
