@@ -6,6 +6,8 @@ shorter grams: equal windows have equal ones, so they meet under the same key.
 of windows with one key travel as one segment, equal segments as one with a count, and
 only segments that share a key with a different one are sorted, many keys to a suffix
 array.  Windows whose neighbour in the array shares ``length`` bytes are repeated.
+Keys with very many different segments are not sorted: their windows are counted by
+hash, so no task has to hold such a group.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.arrays import RangeHash, slices, utf8, whole_groups
@@ -137,31 +139,39 @@ def _repeats(length: int):
             edge = np.diff(again.astype(np.int8), prepend=0)
             first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
             row = np.searchsorted(heads, first, side="right") - 1
-            shift = table.column("shift").to_numpy()[row] if len(row) else first
             yield pa.RecordBatch.from_arrays(
                 [pa.array(table.column(c).to_numpy()[row], pa.int64()) for c in ("h1", "h2")]
-                + [pa.array(first - heads[row] + shift, pa.int64()), pa.array(last - heads[row] + shift, pa.int64())],
+                + [pa.array(first - heads[row], pa.int64()), pa.array(last - heads[row], pa.int64())],
                 names=["h1", "h2", "first", "last"])
     return find
 
 
-def _refine(length: int, gram: int):
-    """Split segments anew by the smallest hash of longer grams."""
+def _windows(length: int):
+    """Two hashes of every window of the segments, with its segment and place there."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "bytes"):
             data, offsets = utf8(batch.column("bytes"))
-            row, start, n, key = window_runs(data, offsets, length, gram)
-            a = offsets[row] + start
-            raw = data.tobytes()
+            n = batch.column("n").to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(n)), n)
+            first = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            a = offsets[row] + first
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64))] + [pa.array(batch.column(c).to_numpy()[row], pa.int64()) for c in ("h1", "h2")]
-                + [pa.array(n, pa.int32()), pa.array(start, pa.int64()),
-                   pa.array([raw[i:i + m + length - 1] for i, m in zip(a.tolist(), n.tolist())], pa.binary())],
-                names=["key", "h1", "h2", "n", "shift", "bytes"])
+                [pa.array(RangeHash(data, *base)(a, a + length).view(np.int64)) for base in ((), (_SECOND_BASE,))]
+                + [pa.array(batch.column(c).to_numpy()[row], pa.int64()) for c in ("h1", "h2")] + [pa.array(first, pa.int64())],
+                names=["w1", "w2", "h1", "h2", "first"])
     return cut
 
 
-CUT = "key long, h1 long, h2 long, n int, shift long, bytes binary"
+def repeats_by_count(segments: DataFrame, length: int) -> DataFrame:
+    """``h1, h2, first, last``: runs of repeated window starts in segments, by counting equal windows."""
+    windows = segments.mapInArrow(_windows(length), "w1 long, w2 long, h1 long, h2 long, first long").checkpoint()
+    again = windows.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("w1", "w2").checkpoint()
+    turn = F.row_number().over(Window.partitionBy("h1", "h2").orderBy("first"))
+    return (windows.join(again, ["w1", "w2"]).select("h1", "h2", "first", (F.col("first") - turn).alias("run"))
+            .groupBy("h1", "h2", "run").agg(F.min("first").alias("first"), (F.max("first") + 1).alias("last")).drop("run"))
+
+
+CUT = "key long, h1 long, h2 long, n int, bytes binary, kinds long"
 
 
 def repeated_windows(texts: DataFrame, length: int, gram: int, crowd: int) -> DataFrame:
@@ -184,15 +194,14 @@ def repeated_windows(texts: DataFrame, length: int, gram: int, crowd: int) -> Da
             a = (offsets[owner] + start).tolist()
             raw = data.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(h1), pa.array(h2), pa.array(n, pa.int32()), pa.array(np.zeros(len(n), np.int64)),
+                [pa.array(key), pa.array(h1), pa.array(h2), pa.array(n, pa.int32()),
                  pa.array([raw[i:i + m + length - 1] for i, m in zip(a, n.tolist())], pa.binary()), pa.array(kinds, pa.int64())],
-                names=["key", "h1", "h2", "n", "shift", "bytes", "kinds"])
+                names=["key", "h1", "h2", "n", "bytes", "kinds"])
 
-    cut = texts.join(asked, "id").mapInArrow(fetch, CUT + ", kinds long").checkpoint()
-    crowded = cut.where(F.col("kinds") > crowd).drop("kinds").mapInArrow(_refine(length, length - 8), CUT)
-    sorted_ = (cut.where(F.col("kinds") <= crowd).drop("kinds").unionByName(crowded)
-               .repartition("key").sortWithinPartitions("key"))
-    within = sorted_.mapInArrow(_repeats(length), "h1 long, h2 long, first long, last long")
+    cut = texts.join(asked, "id").mapInArrow(fetch, CUT).checkpoint()
+    sorted_ = cut.where(F.col("kinds") <= crowd).drop("kinds").repartition("key").sortWithinPartitions("key")
+    within = (sorted_.mapInArrow(_repeats(length), "h1 long, h2 long, first long, last long")
+              .unionByName(repeats_by_count(cut.where(F.col("kinds") > crowd), length)))
     copied = kinds.where("copies > 1").select("h1", "h2", F.lit(0).cast("long").alias("first"), F.col("n").cast("long").alias("last"))
     ranges = within.unionByName(copied)
     return found.select("h1", "h2", "id", "start").join(ranges, ["h1", "h2"]).select(
@@ -206,8 +215,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = 400, gram: int = 128, c
     Strings may overlap, lie in the same document, and are judged on the input;
     they never cross documents.  Returns ``id, kept`` (binary, the remaining UTF-8
     bytes), ``n_bytes, n_removed, n_spans`` (maximal removed runs) per input row.
-    Null and short texts stay whole.  Ids must be unique.  Keys that more than
-    ``crowd`` different segments share are split by longer grams before sorting.
+    Null and short texts stay whole.  Ids must be unique.  Where more than
+    ``crowd`` different segments share a key, windows are counted instead of sorted.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import repeated_spans
 from tessera.llm.chunk_dedup import borders, remove_repeated_chunks
 from tessera.llm.exact_dedup import deduplicate
 from tessera.llm.near_duplicates import near_duplicates
@@ -106,6 +107,18 @@ def test_repeated_spans_equal_brute_force(documents, crowd):
         assert rows[i]["n_spans"] == sum(g and not h for g, h in zip(gone, [False, *gone]))
 
 
+def test_passage_in_many_documents_is_never_sorted_at_once(documents, monkeypatch):
+    def bounded(text, depth):
+        assert len(text) < 200_000
+        return suffix_array(text, depth)
+
+    monkeypatch.setattr(repeated_spans, "suffix_array", bounded)
+    common = prose(9, 20)[:50]
+    texts = [prose(1000 + i, 8)[:30].ljust(30, "-") + common + prose(9000 + i, 8)[:30] for i in range(6000)]
+    rows = remove_repeated_spans(documents(texts), 40, 16, 100).collect()
+    assert len(rows) == 6000 and all(r["n_removed"] >= 50 for r in rows)
+
+
 def test_near_duplicates_equal_brute_force(documents):
     base, texts = prose(60, 150).split(), []
     for i in range(30):
