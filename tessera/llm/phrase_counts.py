@@ -72,14 +72,25 @@ def joined(known: pa.Array, places: np.ndarray, last: str = "") -> pa.Array:
     return text if not last else pc.binary_join_element_wise(text, pa.scalar("", pa.large_string()), pa.scalar(last, pa.large_string()))
 
 
+def row_keys(paths: np.ndarray) -> np.ndarray:
+    """A number for every row of ``paths``: equal for equal rows, and in the same order."""
+    bits = int(paths.max(initial=1)).bit_length()
+    keys, used = paths[:, 0].astype(np.int64), bits
+    for column in paths.T[1:]:
+        if used + bits > 63:  # numbers up to the count of rows take their place
+            order = np.argsort(keys)
+            rises = np.append(0, np.diff(keys[order]) > 0)
+            keys[order] = np.cumsum(rises)
+            used = len(keys).bit_length()
+        keys, used = (keys << bits) | column, used + bits
+    return keys
+
+
 def united(paths: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct rows of ``paths`` in order, with the sums of their weights."""
-    wide = np.zeros((len(paths), -(-paths.shape[1] // 2) * 2), np.int64)
-    wide[:, :paths.shape[1]] = paths
-    keys = (wide[:, ::2] << 32) | wide[:, 1::2]
-    order = np.lexsort(keys.T[::-1])
-    keys = keys[order]
-    heads = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(keys) else order
+    keys = row_keys(paths)
+    order = np.argsort(keys)
+    heads = np.flatnonzero(np.diff(keys[order], prepend=-1))
     return paths[order[heads]], np.add.reduceat(weights[order], heads) if len(heads) else weights
 
 
