@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (chunk_dedup, exact_dedup, licence_texts, near_duplicates, packing, perplexity, personal_data,
-                         repeated_spans, source_mix, vector_tree)
+from tessera.llm import (chunk_dedup, exact_dedup, hard_negatives, licence_texts, line_cleaning, near_duplicates, packing,
+                         perplexity, personal_data, phrase_counts, repeated_spans, source_mix, vector_tree)
 from tessera.sources.tables import read_table
 
 
@@ -90,3 +90,27 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 def licence_job(spark: SparkSession, root: str) -> DataFrame:
     """Documents that are a known licence text."""
     return licence_texts.find_licences(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of every language of the documents."""
+    return phrase_counts.collocations(read_table(spark, root, "documents"))
+
+
+def hard_negatives_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, by inner products of components in 256ths.
+
+    Every seventh row carries the next label, so that labels also disagree with
+    the clusters that they came from.
+    """
+    v = F.col("embedding")
+    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, root, "embeddings").where(v.isNotNull() & finite).select(
+        F.col("vec_id").alias("id"), label.alias("label"), F.transform(v, lambda x: F.floor(x.cast("double") * 256)).alias("v"))
+    return hard_negatives.hard_negatives(rows, "id % 100 = 0")
+
+
+def line_cleaning_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document and whether it stays once failing lines are removed."""
+    return line_cleaning.clean_lines(read_table(spark, root, "documents")).drop("cleaned").withColumnRenamed("id", "doc_id")
