@@ -30,7 +30,7 @@ class CoverTree:
     within half the node's radius or there are ``branches`` of them, fewer in small nodes.
     """
 
-    def __init__(self, rows: np.ndarray, leaf: int = 128, branches: int = 16) -> None:
+    def __init__(self, rows: np.ndarray, leaf: int = 256, branches: int = 16) -> None:
         lengths = (rows.astype(np.float64) ** 2).sum(axis=1)
         self.lifted = np.column_stack([rows, np.sqrt(lengths.max() - lengths)]).astype(np.float64)
         self.centres: list[int] = []
@@ -82,8 +82,8 @@ def best_in_windows(tree: CoverTree, rows: np.ndarray, ids: np.ndarray, allowed:
     """
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in windows]
     least, most = (np.array(x, np.int64) for x in zip(*windows))
-    queue = [(-high[0], 0)]
-    while queue and -queue[0][0] >= least.min():
+    queue, floor = [(-high[0], 0)], min(least)
+    while queue and -queue[0][0] >= floor:
         node = heapq.heappop(queue)[1]
         if not ((high[node] >= least) & (low[node] <= most)).any():
             continue
@@ -93,7 +93,7 @@ def best_in_windows(tree: CoverTree, rows: np.ndarray, ids: np.ndarray, allowed:
             continue
         own = tree.below[node]
         scores = rows[own] @ anchor
-        some = (scores >= least.min()) & allowed[own]
+        some = (scores >= floor) & allowed[own]
         if not some.any():
             continue
         own, scores = ids[own][some], scores[some]
@@ -105,6 +105,7 @@ def best_in_windows(tree: CoverTree, rows: np.ndarray, ids: np.ndarray, allowed:
                 found[w] = i[order], s[order]
                 if len(order) == k:
                     least[w] = s[order[-1]]
+        floor = min(least)
     return found
 
 
