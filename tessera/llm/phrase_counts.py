@@ -207,14 +207,14 @@ def count_phrases(docs: DataFrame, least: int, parts: int) -> DataFrame:
     split = pa.array(sorted({f"{lang} {first}" for lang, first, *_ in cuts}), pa.string())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 24_000_000):
+        for batch in slices(batches, "text", 6_000_000):
             paths, known = text_paths(batch.column("text"), batch.column("lang"))
             if len(paths):
                 paths, weights = united(paths, np.ones(len(paths), np.int64))
                 yield automata(paths, weights, known, part_of(paths, known, cuts))
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "group"):
+        for table in whole_groups(batches, "group", most=12_000_000):
             paths, weights, known = arcs_to_paths(table)
             yield from prefix_sums(*united(paths, weights), known, least, split)
 
