@@ -21,7 +21,7 @@ from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ra
                                      manifest_versions, rolling_ranges, start_ranges)
 from tessera.streaming.message_log import MESSAGE_SCHEMA, MessageLog, run_available
 from tessera.streaming.polls import poll_word_counts, polled_totals
-from tessera.streaming.sinks import UpdateLog, read_batches
+from tessera.streaming.sinks import ChangeLog, UpdateLog, read_batches
 from tessera.streaming.sources import feed_stream, replay_in_order, text_stream
 
 # DuckDB: the first delivery of every message, and its space / word tokens.
@@ -46,6 +46,15 @@ ARCHIVE_SQL = f"""
 SELECT to_timestamp(ceil(epoch(window_end) / 60) * 60) AS minute, window_end, word, n
 FROM ({SLIDING_SQL})
 """
+WINDOW_CORRECTIONS_SQL = FIRSTS_SQL + """
+, w AS (SELECT to_timestamp(floor(epoch(event_ts) / 6) * 6 - 6 * i) AS window_start, arrival_ts,
+               unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                           ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+        FROM firsts, range(0, 5) r(i) WHERE event_ts IS NOT NULL),
+late AS (SELECT *, arrival_ts >= to_timestamp(ceil((epoch(window_start) + 30) / 60) * 60) AS is_late FROM w)
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, word, count(*) FILTER (NOT is_late) AS n_archived,
+       count(*) FILTER (is_late) AS n_late, count(*) AS n FROM late GROUP BY 1, 3
+"""
 PREVIEW_SQL = f"""
 SELECT batch_start, rank, word, n FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY batch_start ORDER BY n DESC, word) AS INT) AS rank
@@ -138,11 +147,10 @@ def stream_dedup_messages(spark: SparkSession, root: str, out: str | None = None
 
 def _batch_counts(spark: SparkSession, root: str, out: str, show_rows: int = 0) -> DataFrame:
     log = _log(spark, root, out)
-    sink = UpdateLog(f"{out}/batch_counts", "batch_start timestamp, word string, n bigint",
-                     ["batch_start", "word"], show_rows=show_rows)
-    run_available(SC.start_update(SC.batch_counts(log.messages_stream(spark)), sink,
-                                  f"{out}/checkpoints/batch_counts"))
-    return sink.latest(spark)
+    sink = ChangeLog(f"{out}/batch_counts", "batch_start timestamp, word string, n bigint", ["batch_start", "word"], show_rows)
+    run_available(SC.start_batches(log.changes_stream(spark), lambda rows, i: sink(SC.slot_changes(rows, 2, "batch_start"), i),
+                                   f"{out}/checkpoints/batch_counts"))
+    return sink.totals(spark)
 
 
 def stream_batch_word_count_job(spark: SparkSession, root: str, out: str | None = None,
@@ -163,17 +171,14 @@ def stream_preview(spark: SparkSession, root: str, out: str | None = None, rows:
 def _sliding(spark: SparkSession, root: str, out: str, show_rows: int = 0) -> DataFrame:
     log = _log(spark, root, out)
     archive = SC.WindowArchive(f"{out}/archive", show_rows=show_rows)
-    run_available(SC.start_append(SC.sliding_counts(log.messages_stream(spark)), archive,
-                                  f"{out}/checkpoints/sliding"))
-    all_windows = (SC.tokens(log.messages(spark)).groupBy(F.window("arrival_ts", "30 seconds", "6 seconds").alias("w"), "word")
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"))
-    return archive.with_open(spark, all_windows)
+    run_available(SC.start_batches(log.changes_stream(spark), lambda rows, i: archive(SC.window_changes(rows), i),
+                                   f"{out}/checkpoints/sliding"))
+    return archive.read(spark)
 
 
 def sliding_window_count_job(spark: SparkSession, root: str, out: str | None = None,
                              show_rows: int = 10) -> DataFrame:
-    """30-second windows every 6 seconds of word counts, archived per minute as they close."""
+    """30-second windows every 6 seconds of word counts, archived per minute; late lines correct them."""
     out = out or job_dir(spark, "sliding_window_count")
     return _sliding(spark, root, out, show_rows).select("window_start", "window_end", "word", "n")
 
@@ -189,7 +194,7 @@ def stream_running_totals(spark: SparkSession, root: str, out: str | None = None
     out = out or job_dir(spark, "stream_running_totals")
     log = _log(spark, root, out)
     sink = UpdateLog(f"{out}/totals", "word string, n bigint", ["word"])
-    run_available(SC.start_update(SC.running_totals(log.messages_stream(spark)), sink,
+    run_available(SC.start_update(SC.running_totals(log.changes_stream(spark)), sink,
                                   f"{out}/checkpoints/totals"))
     return sink.latest(spark).select("word", "n")
 
@@ -201,7 +206,7 @@ def stream_source_minute_counts(spark: SparkSession, root: str, out: str | None
     sink = UpdateLog(f"{out}/source_minutes",
                      "source string, minute_start timestamp, n_messages bigint, n_tokens bigint",
                      ["source", "minute_start"])
-    run_available(SC.start_update(SC.source_minute_counts(log.messages_stream(spark)), sink,
+    run_available(SC.start_update(SC.source_minute_counts(log.changes_stream(spark)), sink,
                                   f"{out}/checkpoints/source_minutes"))
     return sink.latest(spark).select("source", "minute_start", "n_messages", "n_tokens")
 
@@ -211,11 +216,10 @@ def stream_top_words_per_minute(spark: SparkSession, root: str, out: str | None
     """Top ``k`` words of each arrival minute."""
     out = out or job_dir(spark, "stream_top_words_per_minute")
     log = _log(spark, root, out)
-    sink = UpdateLog(f"{out}/minute_words", "minute_start timestamp, word string, n bigint",
-                     ["minute_start", "word"])
-    run_available(SC.start_update(SC.minute_word_counts(log.messages_stream(spark)), sink,
-                                  f"{out}/checkpoints/minute_words"))
-    top = top_k_per_group(sink.latest(spark), "minute_start", [F.desc("n"), F.asc("word")], k,
+    sink = ChangeLog(f"{out}/minute_words", "minute_start timestamp, word string, n bigint", ["minute_start", "word"])
+    run_available(SC.start_batches(log.changes_stream(spark), lambda rows, i: sink(SC.slot_changes(rows, 60, "minute_start"), i),
+                                   f"{out}/checkpoints/minute_words"))
+    top = top_k_per_group(sink.totals(spark), "minute_start", [F.desc("n"), F.asc("word")], k,
                           salt_col="word")
     return top.select("minute_start", "rank", "word", "n")
 
@@ -224,12 +228,23 @@ def stream_window_distinct_words_approx(spark: SparkSession, root: str, out: str
     """Per arrival minute: exact tokens and an HLL-sketch estimate of distinct words."""
     out = out or job_dir(spark, "stream_window_distinct_words")
     log = _log(spark, root, out)
-    sink = UpdateLog(f"{out}/minute_sketches", "minute_start timestamp, n_tokens bigint, sketch binary",
-                     ["minute_start"])
-    run_available(SC.start_update(SC.minute_distinct_words(log.messages_stream(spark)), sink,
-                                  f"{out}/checkpoints/minute_sketches"))
-    return sink.latest(spark).select("minute_start", "n_tokens",
-                                     F.hll_sketch_estimate("sketch").alias("distinct_words"))
+    schema = "minute_start timestamp, n_tokens bigint, sketch binary, reduced boolean"
+    sink = ChangeLog(f"{out}/minute_sketches", schema, ["minute_start"])
+    run_available(SC.start_batches(log.changes_stream(spark), lambda rows, i: sink(SC.minute_sketches(rows), i),
+                                   f"{out}/checkpoints/minute_sketches"))
+    return SC.distinct_words(read_batches(spark, sink.path, schema), log.messages(spark))
+
+
+def stream_window_corrections_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Event-time windows as archived each minute, and what late lines corrected afterwards."""
+    out = out or job_dir(spark, "stream_window_corrections")
+    log = _log(spark, root, out)
+    schema = "minute timestamp, window_start timestamp, window_end timestamp, word string, n_archived bigint, n_late bigint"
+    archive = ChangeLog(f"{out}/archive", schema, ["minute", "window_start", "window_end", "word"])
+    run_available(SC.start_batches(log.changes_stream(spark), lambda rows, i: archive(SC.late_window_changes(rows), i),
+                                   f"{out}/checkpoints/archive"))
+    return archive.totals(spark).select("window_start", "window_end", "word", "n_archived", "n_late",
+                                        (F.col("n_archived") + F.col("n_late")).alias("n"))
 
 
 def stream_delivery_latency(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

@@ -1,14 +1,15 @@
 """Exactly-once log of first deliveries from a stream with redeliveries.
 
 Each micro-batch is reduced to one row per message at its earliest arrival
-(set-based, so the order of rows inside a batch does not matter); messages
-already logged by an earlier batch are dropped by an anti-join against the
-log, and the batch's new messages are appended under its batch id.  Delivery
-counts of every batch are kept apart, so redeliveries that arrive after a
-message was logged still count, and a copy that arrived earlier but is read in
-a later batch moves the message's first arrival back when the log is read.
-
-The log is also a stream source (``messages_stream``) for the counting jobs.
+(set-based, so the order of rows inside a batch does not matter) and compared
+with what earlier batches logged.  The log holds changes: a new message is one
+row with sign 1; a copy that arrived earlier than the logged one, but is read in
+a later batch, takes the logged row back (sign -1) and adds the earlier one.
+Sums over signs therefore equal those of a single run, whatever order the input
+comes in.  Delivery counts of every batch are kept apart, so redeliveries that
+arrive after a message was logged still count.
+
+The log is also a stream source (``changes_stream``) for the counting jobs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,18 @@ from tessera.operators.stream_batch import first_deliveries
 from tessera.streaming.sinks import commit, committed, committed_ids, read_batches, write_batch
 
 MESSAGE_SCHEMA = "msg_id bigint, source string, event_ts timestamp, value string, arrival_ts timestamp"
+CHANGE_SCHEMA = f"{MESSAGE_SCHEMA}, sign int"
+FIELDS = [c.split()[0] for c in MESSAGE_SCHEMA.split(", ")]
+
+
+def changes(firsts: DataFrame, logged: DataFrame) -> DataFrame:
+    """What the first deliveries of a batch change in the log (both ``MESSAGE_SCHEMA``): ``CHANGE_SCHEMA``."""
+    old = (logged.join(firsts.select("msg_id"), "msg_id", "left_semi")
+           .groupBy("msg_id").agg(F.min_by(F.struct(*FIELDS), "arrival_ts").alias("old")))
+    new = F.struct(*FIELDS, F.lit(1).alias("sign"))
+    back = F.struct(*[F.col(f"old.{c}").alias(c) for c in FIELDS], F.lit(-1).alias("sign"))
+    both = F.when(F.col("old").isNull(), F.array(new)).when(F.col("arrival_ts") < F.col("old.arrival_ts"), F.array(back, new))
+    return firsts.join(old, "msg_id", "left").select(F.explode(both).alias("c")).select("c.*")
 
 
 class MessageLog:
@@ -32,15 +45,14 @@ class MessageLog:
         self.deliveries_path = f"{root}/deliveries"
         self.batches_path = f"{root}/batches"
 
-    def _earlier_messages(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        done = [i for i in committed_ids(spark, self.batches_path) if i < batch_id]
-        if not done:
-            return None
-        paths = [f"{self.messages_path}/batch_id={i}" for i in done]
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(*paths)
+    def _logged(self, spark: SparkSession, before: int) -> DataFrame:
+        """Every row that was once a message's first delivery; the earliest of a message is the valid one."""
+        paths = [f"{self.messages_path}/batch_id={i}" for i in committed_ids(spark, self.batches_path) if i < before]
+        rows = spark.read.schema(CHANGE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CHANGE_SCHEMA)
+        return rows.where("sign = 1").drop("sign")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body: log the batch's new first deliveries exactly once.
+        """``foreachBatch`` body: log what the batch changes exactly once.
 
         The batch index entry is written last and marks the batch committed;
         messages and delivery counts of an uncommitted batch are rewritten
@@ -51,10 +63,7 @@ class MessageLog:
             return
         firsts = first_deliveries(batch).persist()
         lo_hi = firsts.agg(F.min("arrival_ts").alias("min_arrival"), F.max("arrival_ts").alias("max_arrival"))
-        earlier = self._earlier_messages(spark, batch_id)
-        new = firsts if earlier is None else firsts.join(earlier.select("msg_id"), "msg_id", "left_anti")
-        write_batch(new.select(*[c.split()[0] for c in MESSAGE_SCHEMA.split(", ")]), self.messages_path,
-                    batch_id)
+        write_batch(changes(firsts.select(*FIELDS), self._logged(spark, batch_id)), self.messages_path, batch_id)
         write_batch(firsts.select("msg_id", "deliveries", "arrival_ts"), self.deliveries_path, batch_id)
         write_batch(lo_hi.coalesce(1), self.batches_path, batch_id)
         for path in (self.messages_path, self.deliveries_path, self.batches_path):
@@ -67,9 +76,9 @@ class MessageLog:
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
         return w.start()
 
-    def messages_stream(self, spark: SparkSession) -> DataFrame:
-        """The logged first deliveries as a stream (new batches as they are logged)."""
-        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{self.messages_path}/batch_id=*")
+    def changes_stream(self, spark: SparkSession) -> DataFrame:
+        """The log as a stream: first deliveries that were added (sign 1) or taken back (sign -1)."""
+        return spark.readStream.schema(CHANGE_SCHEMA).parquet(f"{self.messages_path}/batch_id=*")
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """Logged messages (batch read): ``msg_id, source, event_ts, value, arrival_ts``."""
@@ -81,8 +90,9 @@ class MessageLog:
         counts = (read_batches(spark, self.deliveries_path, "msg_id bigint, deliveries bigint, arrival_ts timestamp")
                   .groupBy("msg_id").agg(F.sum("deliveries").alias("deliveries"),
                                          F.min("arrival_ts").alias("first_arrival_ts")))
-        logged = read_batches(spark, self.messages_path, MESSAGE_SCHEMA).drop("arrival_ts")
-        return logged.join(counts, "msg_id").select(
+        logged = (read_batches(spark, self.messages_path, CHANGE_SCHEMA).where("sign = 1")
+                  .withColumnRenamed("arrival_ts", "first_arrival_ts"))
+        return logged.join(counts, ["msg_id", "first_arrival_ts"]).select(
             "msg_id", "source", "event_ts", "value", "first_arrival_ts", "deliveries")
 
 

@@ -94,3 +94,30 @@ class UpdateLog:
         return (rows.groupBy(*self.keys)
                 .agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
                 .select(*self.keys, "_v.*"))
+
+
+class ChangeLog:
+    """Sink for signed differences: keeps every batch's, and a total is the sum of its differences.
+
+    ``schema`` has the keys and then the summed columns.  Nothing is held between
+    batches, and a difference may concern a key of any age.  Optionally shows up to
+    ``show_rows`` rows per batch.
+    """
+
+    def __init__(self, path: str, schema: str, keys: list[str], show_rows: int = 0):
+        self.path, self.schema, self.keys, self.show_rows = path, schema, keys, show_rows
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if committed(spark, self.path, batch_id):
+            return
+        write_batch(df.select(*[c.split()[0] for c in self.schema.split(", ")]), self.path, batch_id)
+        commit(spark, self.path, batch_id)
+        if self.show_rows:
+            spark.read.parquet(f"{self.path}/batch_id={batch_id}").show(self.show_rows, truncate=False)
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """The sums of all keys that have one other than zero."""
+        values = [c.split()[0] for c in self.schema.split(", ") if c.split()[0] not in self.keys]
+        sums = read_batches(spark, self.path, self.schema).groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in values])
+        return sums.where(" or ".join(f"{v} <> 0" for v in values))

@@ -57,3 +57,23 @@ def test_collections_are_rebuilt(spark, scratch):
         assert {r["index_name"]: r["stored"] for r in report.collect()} == {"007": 2, "2024": 1}
     growth = document_jobs.doc_reload_growth(spark, scratch, out=f"{scratch}/growth").collect()
     assert {r["index_name"]: (r["stored_once"], r["stored_twice"]) for r in growth} == {"007": (2, 3), "2024": (1, 1)}
+
+
+def test_counts_do_not_depend_on_when_lines_are_read(spark, scratch):
+    """Late lines, and an earlier copy of a message that is already counted, come in later runs."""
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    row = lambda i, seconds, value, event=None: (i, "s", at(seconds if event is None else event), at(seconds), value)
+    runs = [[row(1, 500, "a b"), row(2, 900, "a"), row(3, 901, " ")],
+            [row(4, 20, "a a"), row(1, 3, "a b", 500), row(5, 100, "late", 2)],
+            [row(1, 1, "a b", 500), row(2, 950, "a", 900), row(6, 70, "")]]
+    jobs = [stream_jobs.stream_preview, stream_jobs.stream_window_archive, stream_jobs.stream_window_distinct_words_approx,
+            stream_jobs.stream_window_corrections_job]
+    write = lambda rows, folder: spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(f"{folder}/feed_lines.parquet")
+    write([r for run in runs for r in run], f"{scratch}/once")
+    parts = {}
+    for run in runs:
+        write(run, f"{scratch}/parts")
+        for job in jobs:
+            parts[job] = _rows(job(spark, f"{scratch}/parts", out=f"{scratch}/{job.__name__}"))
+    for job in jobs:
+        assert parts[job] == _rows(job(spark, f"{scratch}/once")), job.__name__

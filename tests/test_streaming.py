@@ -33,13 +33,9 @@ def test_sliding_windows_and_archive(spark, scratch):
     log = MessageLog(os.path.join(scratch, "log"))
     run_available(log.start(feed_stream(spark, f"{land}/*"), os.path.join(scratch, "ck_log")))
     archive = SC.WindowArchive(os.path.join(scratch, "archive"))
-    run_available(SC.start_append(SC.sliding_counts(log.messages_stream(spark), lateness="0 seconds"), archive,
-                                  os.path.join(scratch, "ck_win")))
-    msgs = log.messages(spark)
-    all_windows = (SC.tokens(msgs).groupBy(F.window("arrival_ts", "30 seconds", "6 seconds").alias("w"), "word")
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"))
-    rows = archive.with_open(spark, all_windows).collect()
+    run_available(SC.start_batches(log.changes_stream(spark), lambda batch, i: archive(SC.window_changes(batch), i),
+                                   os.path.join(scratch, "ck_win")))
+    rows = archive.read(spark).collect()
     by_end = {int((r.window_end - T0).total_seconds()): r.n for r in rows}
     want = {6: 18, 12: 36, 18: 54, 24: 72, 66: 72, 72: 54, 78: 36, 84: 18}
     want.update({e: 90 for e in range(30, 61, 6)})
@@ -50,7 +46,7 @@ def test_sliding_windows_and_archive(spark, scratch):
     assert sorted((len(v), sum(v)) for v in per_minute.values()) == [(4, 180), (10, 720)]
     assert sum(by_end.values()) == 5 * 180
     text = spark.read.text(os.path.join(scratch, "archive", "text"))
-    assert 0 < text.count() == archive.read(spark).count() < 14
+    assert text.count() == len(rows) == 14
 
 
 def test_message_log_restart_and_redelivery(spark, scratch):
@@ -84,7 +80,7 @@ def test_running_totals_do_not_depend_on_batches(spark, scratch):
     run_available(log.start(feed_stream(spark, f"{land}/*", max_files_per_trigger=1), os.path.join(scratch, "ck")))
     from tessera.streaming.sinks import UpdateLog
     sink = UpdateLog(os.path.join(scratch, "totals"), "word string, n bigint", ["word"])
-    run_available(SC.start_update(SC.running_totals(log.messages_stream(spark)), sink, os.path.join(scratch, "ck2")))
+    run_available(SC.start_update(SC.running_totals(log.changes_stream(spark)), sink, os.path.join(scratch, "ck2")))
     assert {r.word: r.n for r in sink.latest(spark).collect()} == {"a": 3, "b": 1, "caf": 1, "_1": 1, "x": 1}
 
 
@@ -150,7 +146,7 @@ def test_running_totals_resume_after_stop(spark, scratch):
     def run():
         run_available(log.start(feed_stream(spark, f"{land}/*", max_files_per_trigger=1),
                                 os.path.join(scratch, "ck_log")))
-        run_available(SC.start_update(SC.running_totals(log.messages_stream(spark)), sink,
+        run_available(SC.start_update(SC.running_totals(log.changes_stream(spark)), sink,
                                       os.path.join(scratch, "ck_totals")))
 
     for i, r in enumerate(rows[:2]):
