@@ -1,4 +1,8 @@
-"""User behaviour over the latest 30 days, from the table ``events``."""
+"""User behaviour from the table ``events``: activity, sessions, and what led to a purchase or did not.
+
+The stream jobs read the table as a stream; started again with the same ``out``, they
+go on where they stopped.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import job_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
+from tessera.streaming import event_log
 
 DAILY_SCHEMA = "user_id bigint, event_type string, n_events bigint, day date"
 
@@ -16,6 +21,34 @@ SELECT CAST(CAST(ts AS DATE) + CAST(i AS INTEGER) AS DATE) AS day, user_id, even
 FROM once, range(30) r(i) GROUP BY ALL
 """
 
+ONCE_SQL = "WITH once AS (SELECT DISTINCT * FROM events), placed AS (SELECT * FROM once WHERE ts IS NOT NULL AND user_id IS NOT NULL)\n"
+
+SESSIONS_SQL = ONCE_SQL + """
+, marked AS (SELECT *, coalesce(ts - lag(ts) OVER w >= INTERVAL 30 MINUTE, true) AS starts FROM placed WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events FROM numbered GROUP BY user_id, session
+"""
+
+PURCHASE_VIEWS_SQL = ONCE_SQL + """
+SELECT p.user_id, p.event_id AS purchase_id, p.ts AS purchase_ts, v.event_id AS view_id, v.ts AS view_ts
+FROM placed p JOIN placed v ON p.user_id = v.user_id AND v.ts BETWEEN p.ts - INTERVAL 30 MINUTE AND p.ts
+WHERE p.event_type = 'purchase' AND v.event_type = 'view'
+"""
+
+SIGNUP_FOLLOWUP_SQL = ONCE_SQL + """
+, signups AS (SELECT user_id, min(ts) AS signup_ts FROM placed WHERE event_type = 'signup' GROUP BY user_id)
+SELECT user_id, signup_ts FROM signups s
+WHERE signup_ts + INTERVAL 168 HOUR <= (SELECT max(ts) FROM placed)
+  AND NOT EXISTS (SELECT 1 FROM placed p WHERE p.user_id = s.user_id AND p.event_type = 'purchase'
+                  AND p.ts BETWEEN s.signup_ts AND s.signup_ts + INTERVAL 168 HOUR)
+"""
+
+LAST_CLICK_SQL = ONCE_SQL + """
+, clicks AS (SELECT user_id, ts, max(event_id) AS click_id FROM placed WHERE event_type = 'click' GROUP BY ALL)
+SELECT p.event_id AS purchase_id, p.user_id, p.ts AS purchase_ts, c.click_id, c.ts AS click_ts
+FROM (SELECT * FROM once WHERE event_type = 'purchase') p ASOF LEFT JOIN clicks c ON p.user_id = c.user_id AND p.ts > c.ts
+"""
+
 
 def add_days(events: DataFrame, store: str) -> None:
     """Store the event counts of each day in ``events``, replacing what the store had for those days.
@@ -41,3 +74,30 @@ def user_activity_30_day_job(spark: SparkSession, root: str, out: str | None = N
     store = f"{out or job_dir(spark, 'user_activity')}/daily"
     add_days(read_table(spark, root, "events"), store)
     return activity(spark.read.schema(DAILY_SCHEMA).parquet(store))
+
+
+def user_session_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every user's sessions, which end after 30 minutes without an event."""
+    out = out or job_dir(spark, "user_sessions")
+    log = event_log.log_events(spark, table_path(root, "events"), out)
+    return event_log.sessions(event_log.summarise(spark, log, out, "slots", lambda events: event_log.slots(events, 1800)))
+
+
+def purchase_views_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What each buyer viewed in the 30 minutes before a purchase, by a join of two streams."""
+    out = out or job_dir(spark, "purchase_views")
+    return event_log.join_views(spark, event_log.log_events(spark, table_path(root, "events"), out), out)
+
+
+def signup_followup_job(spark: SparkSession, root: str, out: str | None = None, days: int = 7) -> DataFrame:
+    """Users who did not purchase anything in the week after their sign-up, once that week is over."""
+    out = out or job_dir(spark, "signup_followup")
+    log = event_log.log_events(spark, table_path(root, "events"), out)
+    weeks = lambda name, chosen: event_log.summarise(spark, log, out, name, lambda events: event_log.slots(events.where(chosen), days * 86_400))
+    front = weeks("all", "true").agg(F.max("last")).head()[0]
+    return event_log.without_purchase(weeks("signups", "event_type = 'signup'"), weeks("purchases", "event_type = 'purchase'"), front, days)
+
+
+def purchase_last_click(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase with the last thing its user clicked before it."""
+    return event_log.last_clicks(spark.read.schema(event_log.EVENT_SCHEMA).parquet(table_path(root, "events")))
