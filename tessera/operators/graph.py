@@ -294,6 +294,25 @@ def pagerank(g: Graph, damping: float = 0.85, tolerance: float = 1e-6) -> DataFr
     return ranks.select("node_id", "rank")
 
 
+def triangles(links: DataFrame) -> DataFrame:
+    """``node_a < node_b < node_c`` of which each two are linked; ``links`` has ``a, b`` (direction and repeats ignored).
+
+    Every link points from the node with fewer links to the one with more (ties: to
+    the larger id), and wedges are only formed at their first node.  No node then has
+    more than ``sqrt(2 * links)`` outgoing links, so a hub costs no more than others.
+    """
+    pairs = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    degree = (pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n")))
+    a, b = (degree.select(F.col("id").alias(c), F.struct("n", "id").alias(f"place_{c}")) for c in "ab")
+    ranked = pairs.join(a, "a").join(b, "b")
+    out = ranked.select(F.least("place_a", "place_b").alias("low"), F.greatest("place_a", "place_b").alias("high")).checkpoint()
+    first, second = out.select("low", F.col("high").alias("x")), out.select("low", F.col("high").alias("y"))
+    closing = out.select(F.col("low").alias("x"), F.col("high").alias("y"))
+    found = first.join(second, "low").where("x < y").join(closing, ["x", "y"], "left_semi")
+    ids = F.sort_array(F.array("low.id", "x.id", "y.id"))
+    return found.select(*[ids[i].alias(f"node_{c}") for i, c in enumerate("abc")])
+
+
 def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``id, component``: the smallest id connected to each vertex.
 

@@ -153,6 +153,13 @@ FROM bought a JOIN bought b ON a.l_orderkey = b.l_orderkey AND a.l_partkey < b.l
 GROUP BY 1, 2
 """
 
+TRIANGLES_SQL = """
+WITH links AS (SELECT DISTINCT least(src_id, dst_id) AS a, greatest(src_id, dst_id) AS b FROM graph_edges e
+               JOIN graph_nodes s ON s.node_id = src_id AND s.label = 'Item' JOIN graph_nodes d ON d.node_id = dst_id AND d.label = 'Item'
+               WHERE rel_type = 'co_occurrence' AND src_id <> dst_id)
+SELECT x.a AS node_a, x.b AS node_b, y.b AS node_c FROM links x JOIN links y ON x.b = y.a JOIN links z ON z.a = x.a AND z.b = y.b
+"""
+
 
 def _graph(spark: SparkSession, root: str) -> Graph:
     return Graph(read_table(spark, root, "graph_nodes"), read_table(spark, root, "graph_edges"))
@@ -417,3 +424,13 @@ def order_item_graph_job(spark: SparkSession, root: str, out: str | None = None)
     return load_graph(spark, f"{out}/graph").edges.select(
         F.col("src_id").alias("item_a"), F.col("dst_id").alias("item_b"),
         F.col("props")["count"].cast("long").alias("n_orders"))
+
+
+def graph_triangles(spark: SparkSession, root: str, label: str = "Item", rel_type: str = "co_occurrence") -> DataFrame:
+    """Nodes of one label that are linked three by three."""
+    checkpoint_root(spark)
+    g = _graph(spark, root)
+    own = G.match(g.nodes, label).select("node_id")
+    links = (g.edges.where(F.col("rel_type") == rel_type).select(F.col("src_id").alias("a"), F.col("dst_id").alias("b"))
+             .join(own.withColumnRenamed("node_id", "a"), "a", "left_semi").join(own.withColumnRenamed("node_id", "b"), "b", "left_semi"))
+    return G.triangles(links)

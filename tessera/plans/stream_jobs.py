@@ -19,6 +19,7 @@ from tessera.sources.tables import read_table, table_path
 from tessera.streaming import counts as SC
 from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ranges, land_changed_versions, next_poll,
                                      manifest_versions, rolling_ranges, start_ranges)
+from tessera.streaming.heavy_hitters import FrequentItems
 from tessera.streaming.message_log import MESSAGE_SCHEMA, MessageLog, run_available
 from tessera.streaming.polls import poll_word_counts, polled_totals
 from tessera.streaming.sinks import ChangeLog, UpdateLog, read_batches
@@ -199,6 +200,23 @@ def stream_running_totals(spark: SparkSession, root: str, out: str | None = None
     return sink.latest(spark).select("word", "n")
 
 
+def phrase_changes(changes: DataFrame) -> DataFrame:
+    """``item, n``: two-word phrases that a batch of the message log adds."""
+    words = F.col("words")
+    pairs = F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat_ws(" ", words[i], w))
+    return (changes.select("sign", word_tokens("value").alias("words")).select("sign", F.explode(pairs).alias("item"))
+            .groupBy("item").agg(F.sum("sign").alias("n")).where("n <> 0"))
+
+
+def stream_frequent_phrases(spark: SparkSession, root: str, out: str | None = None, share: float = 0.001) -> DataFrame:
+    """Two-word phrases that make up a thousandth of all phrases of the line stream."""
+    out = out or job_dir(spark, "stream_frequent_phrases")
+    log, phrases = _log(spark, root, out), FrequentItems(f"{out}/phrases")
+    run_available(SC.start_batches(log.changes_stream(spark), lambda rows, i: phrases.add(phrase_changes(rows), i),
+                                   f"{out}/checkpoints/phrases"))
+    return phrases.frequent(spark, share).withColumnRenamed("item", "phrase")
+
+
 def stream_source_minute_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Messages and tokens per source and event-time minute."""
     out = out or job_dir(spark, "stream_source_minute_counts")

@@ -1,5 +1,9 @@
 """Approximate jobs stay within their stated error bounds of the exact answers."""
 
+import random
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +12,7 @@ from tessera.operators import corpus as C
 from tessera.operators.stream_batch import first_deliveries
 from tessera.plans import stream_jobs, text_jobs
 from tessera.sources.tables import read_table
+from tessera.streaming.heavy_hitters import FrequentItems
 from tests.oracle import data_root
 
 SF = "sf0.01"
@@ -82,3 +87,32 @@ def test_event_time_windows_drop_only_late_lines(spark, root):
     counted = got.agg(F.sum("n")).first()[0]
     # dropped late lines and windows still open at the end only ever lower the counts
     assert 0.9 * every < counted <= every
+
+
+def test_frequent_items_stay_within_their_bounds(spark, scratch):
+    draw, exact, items = random.Random(6), Counter(), FrequentItems(scratch, size=40)
+    for batch in range(4):
+        counts = Counter(f"i{min(int(draw.paretovariate(0.7)), 3000)}" for _ in range(5000))
+        exact += counts
+        rows = spark.createDataFrame(list(counts.items()), "item string, n long")
+        items.add(rows, batch)
+        items.add(rows, batch)  # a batch that comes again counts once
+    total = sum(exact.values())
+    kept = {r["item"]: r["n"] for r in items._latest(spark, items.counters, "item string, n long").collect()}
+    state = items._latest(spark, items.totals, "total long, taken_off long").head()
+    assert len(kept) <= 40 and state["total"] == total and state["taken_off"] <= total / 41
+    assert all(exact[i] - state["taken_off"] <= kept.get(i, 0) <= exact[i] for i in exact)
+    found = {r["item"] for r in items.frequent(spark, 0.05).collect()}
+    assert {i for i, n in exact.items() if n >= 0.05 * total} <= found
+
+
+def test_frequent_phrases(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = first_deliveries(spark.read.parquet(f"{root}/feed_lines.parquet")).select("value").collect()
+    exact = Counter()
+    for r in rows:
+        words = [w.lower() for w in re.split("[^A-Za-z0-9_]+", r["value"]) if w]
+        exact.update(f"{a} {b}" for a, b in zip(words, words[1:]))
+    total = sum(exact.values())
+    found = {r["phrase"]: r["n"] for r in stream_jobs.stream_frequent_phrases(spark, root).collect()}
+    assert found == {p: n for p, n in exact.items() if n >= 0.001 * total}

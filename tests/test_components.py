@@ -44,3 +44,12 @@ def test_hop_distance_bfs(spark):
     got = {r.node_id: r.hops for r in G.hop_distance(Graph(nodes, edges), 0, 3).collect()}
     assert got == {0: 0, 1: 1, 2: 2, 3: 3}
     assert G.hop_distance(Graph(nodes, edges), 42, 3).count() == 0
+
+
+def test_triangles_with_a_hub(spark):
+    draw = random.Random(9)
+    links = {(0, i) for i in range(1, 60)} | {(draw.randint(1, 59), draw.randint(1, 59)) for _ in range(150)}
+    near = {(a, b) for a, b in links if a != b} | {(b, a) for a, b in links if a != b}
+    want = [(a, b, c) for a in range(60) for b in range(a + 1, 60) if (a, b) in near for c in range(b + 1, 60) if (a, c) in near and (b, c) in near]
+    rows = spark.createDataFrame([*links, *[(b, a) for a, b in list(links)[:20]]], "a long, b long")
+    assert sorted(map(tuple, G.triangles(rows).collect())) == want
