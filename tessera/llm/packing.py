@@ -26,8 +26,8 @@ from tessera.session import ship_package
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-def byte_vocabulary(path: str) -> dict[bytes, int]:
-    """The byte strings and ids of a byte-level vocabulary in a ``tokenizers`` JSON file, without special tokens.
+def byte_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of byte strings, and of special tokens, in a byte-level vocabulary of a ``tokenizers`` JSON file.
 
     Such files write every byte as one character: printable Latin-1 bytes as
     themselves, the others as the characters from 256 on, in order.
@@ -36,8 +36,8 @@ def byte_vocabulary(path: str) -> dict[bytes, int]:
         content = json.load(f)
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    special = {t["content"] for t in content["added_tokens"]}
-    return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}, special
 
 
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}
@@ -47,15 +47,15 @@ def byte_encoder(path: str) -> Callable[[str], list[int]]:
     """Encode a text to the ids that ``tokenizers`` gives with the vocabulary in ``path``.
 
     The file is read here, once; tasks get the vocabulary with the function.
-    Strings of special tokens in a text are ordinary text.
+    The string of a special token in a text gives that token's id, as it does there.
     """
-    return functools.partial(_encode, path, byte_vocabulary(path))
+    return functools.partial(_encode, path, *byte_vocabulary(path))
 
 
-def _encode(name: str, vocabulary: dict[bytes, int], text: str) -> list[int]:
+def _encode(name: str, vocabulary: dict[bytes, int], special: dict[str, int], text: str) -> list[int]:
     if name not in _ENCODINGS:
-        _ENCODINGS[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-    return _ENCODINGS[name].encode_ordinary(text)
+        _ENCODINGS[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens=special)
+    return _ENCODINGS[name].encode(text, allowed_special="all")
 
 
 def piece_lengths(n: int, capacity: int, least: int) -> list[int]:

@@ -74,15 +74,16 @@ class Tree:
                 todo += [(child, rows[near == i]) for i, child in enumerate(children)]
         return out
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
+    def visit(self, query: np.ndarray, most: int, rows: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``most`` leaves, best bin first; more if these hold fewer than ``least`` of the leaves' ``rows``."""
         length = float(np.linalg.norm(query)) or 1.0
         q = np.append(query * (self.norm / length), 0).astype(np.float32)
-        queue, out = [(0.0, self.root)], []
-        while queue and len(out) < most:
+        queue, out, held = [(0.0, self.root)], [], 0
+        while queue and (len(out) < most or held < least):
             _, node = heapq.heappop(queue)
             if node < 0:
                 out.append(-node - 1)
+                held += rows.get(out[-1], 0) if rows else 0
             else:
                 centres, children = self.nodes[node]
                 for d, child in zip(((centres - q) ** 2).sum(axis=1).tolist(), children):
@@ -116,8 +117,8 @@ FOUND = "query long, found array<struct<down double, id long>>"
 
 
 def _rows(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    return pd.DataFrame({"query": [q for q, _, _ in found], "found": [
-        [{"down": -s, "id": i} for i, s in zip(ids.tolist(), scores.tolist())] for _, ids, scores in found]})
+    lists = [[{"down": -s, "id": i} for i, s in zip(ids.tolist(), scores.tolist())] for _, ids, scores in found]
+    return pd.DataFrame({"query": pd.Series([q for q, _, _ in found], dtype="int64"), "found": pd.Series(lists, dtype="object")})
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -174,11 +175,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     stored = kept.mapInArrow(place, "leaf long, id long, v array<float>").checkpoint()
     visits = _calibrate(stored, tree, drawn.head(trials), k, recall)
-    blocks = {r["leaf"]: -(-r["n"] // block_rows) for r in stored.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["leaf"]: r["n"] for r in stored.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect()}
+    blocks = {leaf: -(-n // block_rows) for leaf, n in sizes.items()}
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = [(leaf, b, i, v) for i, v in zip(frame["id"], frame["v"]) for leaf in tree.visit(v, visits)
+            out = [(leaf, b, i, v) for i, v in zip(frame["id"], frame["v"]) for leaf in tree.visit(v, visits, sizes, k + 1)
                    for b in range(blocks.get(leaf, 0))]
             yield pd.DataFrame(out, columns=["leaf", "block", "query", "q"])
 

@@ -88,8 +88,7 @@ def test_packing_round_trip(documents):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = tokenizers.Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    texts = [None, "", "  \n\n x", "<|endoftext|> don't é字\U0001F600\t1234", "a" * 5000, *[prose(i, 10 + 37 * i) for i in range(60)]]
+    texts = [None, "", "  \n\n x", "<|endoftext|> don't é字\U0001F600\t1234", "see <|endoftext|> here<|endoftext|>", "<|endoftext|", "a" * 5000, *[prose(i, 10 + 37 * i) for i in range(60)]]
     rows = pack(documents(texts), byte_encoder(path)).collect()
     sequences = {}
     for i, t in enumerate(texts):
@@ -195,3 +194,13 @@ def test_pipeline_stages(spark, documents, scratch):
         docs = spark.read.parquet(f"{scratch}/{name}")
         sizes.append(docs.count())
     assert sizes[:3] == [81, 51, 50]
+
+
+@pytest.mark.parametrize("queries,leaf_rows", [(5, 256), (40, 8)])
+def test_every_query_gets_all_its_neighbours(spark, queries, leaf_rows):
+    """Few queries over many tight clusters leave most leaves without one; tiny leaves hold fewer rows than asked for."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 16))[rng.integers(0, 400, 10_000)] + rng.normal(size=(10_000, 16)) * 0.01
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = search(rows, rows.where(f"vec_id < {queries}"), leaf_rows=leaf_rows).groupBy("query_id").count().collect()
+    assert len(found) == queries and {r["count"] for r in found} == {20}
