@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,10 @@ def word_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     data, offsets = utf8(column)
     starts, ends, first = words(data, offsets)
-    word = (RangeHash(data)(starts, ends) % np.uint64(VOCABULARY - 1)).astype(np.int64) + 1
+    # blocks of a few thousand words keep the tables of the hash small, whatever the length of the column
+    cuts = range(0, len(starts), 1 << 16)
+    blocks = [RangeHash(data[starts[i]:ends[i:i + (1 << 16)][-1]])(starts[i:i + (1 << 16)] - starts[i], ends[i:i + (1 << 16)] - starts[i]) for i in cuts]
+    word = (np.concatenate([np.zeros(0, np.uint64), *blocks]) % np.uint64(VOCABULARY - 1)).astype(np.int64) + 1
     before = np.append(0, word[:-1]) if len(word) else word
     before[first[:-1][np.diff(first) > 0]] = 0
     return before, word, first
@@ -173,7 +177,7 @@ def perplexities(texts: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
     model = Model(counts, shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8_000_000):
+        for number, batch in enumerate(slices(batches, "text", 8_000_000)):
             before, word, first = word_pairs(batch.column("text"))
             ids, n = batch.column("id").to_numpy(), np.diff(first)
             base = np.append(0, np.cumsum(np.log(model.backoff[before] * model.word[word].astype(np.float64))))
@@ -184,37 +188,45 @@ def perplexities(texts: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
             order = np.argsort(shard, kind="stable")
             rest, doc = rest[order], doc[order]
             cut = np.searchsorted(shard[order], np.arange(shards + 1))
-            asked = [(s, ids.astype("<i8").tobytes(), np.bincount(doc[a:b], minlength=len(ids)).astype("<u4").tobytes(),
-                      rest[a:b].tobytes(), b"") for s, (a, b) in enumerate(zip(cut[:-1], cut[1:]))]
-            own = (-1 - int(ids[0]) % shards, ids.astype("<i8").tobytes(), n.astype("<u4").tobytes(), b"", (base[first[1:]] - base[first[:-1]]).astype("<f8").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*asked, own), (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()))],
-                names=["shard", "ids", "n", "pairs", "base"])
+            key = (TaskContext.get().partitionId() << 32) + number
+            asked = [(s, key, b"", np.bincount(doc[a:b], minlength=len(ids)).astype("<u4").tobytes(), rest[a:b].tobytes(), b"")
+                     for s, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
+            own = (-1 - key % shards, key, ids.astype("<i8").tobytes(), n.astype("<u4").tobytes(), b"", (base[first[1:]] - base[first[:-1]]).astype("<f8").tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*asked, own), (pa.int64(), pa.int64(), *[pa.binary()] * 4))],
+                                             names=["shard", "batch", "ids", "n", "pairs", "scores"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row of scores, a number per document, for every question of a batch of documents."""
         held, keys, lifts = None, None, None
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                pairs, n = np.frombuffer(row["pairs"], "<u4"), np.frombuffer(row["n"], "<u4").astype(np.int64)
-                if row["ids"] is None:  # the counts of a shard come before the questions to it
+                ids, count, scores = row["ids"], row["n"], row["scores"]
+                if row["batch"] is None:  # the counts of a shard come before the questions to it
+                    pairs, n = np.frombuffer(row["pairs"], "<u4"), np.frombuffer(row["n"], "<u4").astype(np.int64)
                     held, keys, lifts = row["shard"], pairs, model.lift(row["shard"], pairs, n)
                     continue
-                ids, score, count = np.frombuffer(row["ids"], "<i8"), np.zeros(len(n)), np.zeros(len(n), np.int64)
-                if row["shard"] < 0:
-                    score, count = np.frombuffer(row["base"], "<f8"), n
-                elif held == row["shard"] and len(keys):
+                if row["shard"] >= 0:
+                    if held != row["shard"] or not len(keys):
+                        continue
+                    pairs, n = np.frombuffer(row["pairs"], "<u4"), np.frombuffer(count, "<u4").astype(np.int64)
                     at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
                     found = np.where(keys[at] == pairs, lifts[at], 0)
-                    score = np.bincount(np.repeat(np.arange(len(n)), n), found, minlength=len(n))
-                some = np.flatnonzero((score != 0) | (count > 0))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(score[some]), pa.array(count[some])],
-                                                 names=["id", "score", "n"])
+                    scores, count = np.bincount(np.repeat(np.arange(len(n)), n), found, minlength=len(n)).astype("<f8").tobytes(), b""
+                yield pa.RecordBatch.from_arrays([pa.array([row["batch"]]), *[pa.array([x], pa.binary()) for x in (ids, count, scores)]],
+                                                 names=["batch", "ids", "n", "scores"])
 
-    asked = texts.select("id", "text").mapInArrow(ask, "shard long, ids binary, n binary, pairs binary, base binary")
+    def add(table: pa.Table) -> pa.Table:
+        """Sum the scores of a batch's documents."""
+        ids, n = (b"".join(table.column(c).to_pylist()) for c in ("ids", "n"))  # only one row has them
+        scores = sum(np.frombuffer(x, "<f8") for x in table.column("scores").to_pylist())
+        return pa.table({"id": np.frombuffer(ids, "<i8"), "score": scores, "n": np.frombuffer(n, "<u4").astype(np.int64)})
+
+    asked = texts.select("id", "text").mapInArrow(ask, "shard long, batch long, ids binary, n binary, pairs binary, scores binary")
     none = F.lit(None).cast("binary")
-    both = counts.select("shard", none.alias("ids"), "n", "pairs", none.alias("base")).unionByName(asked)
-    parts = (both.repartition(shards, "shard").sortWithinPartitions("shard", F.col("ids").isNotNull())
-             .mapInArrow(answer, "id long, score double, n long"))
+    both = counts.select("shard", F.lit(None).cast("long").alias("batch"), none.alias("ids"), "n", "pairs", none.alias("scores")).unionByName(asked)
+    parts = (both.repartition(shards, "shard").sortWithinPartitions("shard", F.col("batch").isNotNull())
+             .mapInArrow(answer, "batch long, ids binary, n binary, scores binary")
+             .groupBy("batch").applyInArrow(add, "id long, score double, n long"))
     return (parts.groupBy("id").agg(F.sum("score").alias("score"), F.sum("n").alias("n")).where("n > 0")
             .select("id", F.exp(-F.col("score") / F.col("n")).alias("perplexity")))
 
@@ -236,7 +248,7 @@ def rows_of(rows: DataFrame, chosen: DataFrame, bits: int = 22) -> DataFrame:
     return likely.join(chosen.select("id").distinct(), "id").select(rows.columns)
 
 
-def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25, shard_docs: int = 8_000,
+def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25, shard_docs: int = 100_000,
              id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``id, perplexity, threshold, accepted`` of every document.
 
@@ -245,15 +257,16 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack:
     perplexity, and ``slack`` times that is the threshold.  A language without
     held-out documents takes the threshold of all.  Texts without words (null,
     empty) have no perplexity and are not accepted.  Without trusted documents
-    every text with words is accepted.  There is a shard for at least every
-    ``shard_docs`` documents.
+    every text with words is accepted.  Repeated rows of an id give one row.  There are
+    64 shards, or more so that each stands for at most ``shard_docs`` documents: a
+    batch of documents asks every shard once, so few large shards move the least.
     """
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     chosen = trusted.select(F.col("id").cast("long").alias("id")).distinct().withColumn("held", F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
-    shards = 1 << max(4, (rows.count() // shard_docs).bit_length())
+    shards = 1 << max(6, (rows.count() // shard_docs).bit_length())
     counts = count_pairs(rows_of(rows, chosen.where("not held")), shards).checkpoint()
     scored = (rows.select("id", "lang").dropDuplicates(["id"])
               .join(perplexities(rows, counts, shards), "id", "left").checkpoint())
