@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators import documents as D
 from tessera.session import checkpoint_root, job_dir
-from tessera.sources.tables import read_table
-from tessera.streaming.sinks import commit, committed_ids, read_batches, write_batch
+from tessera.sources.tables import folder_key, read_table
 
 # Declared mapping of every collection table.
-MAPPING_DDL = "doc_id STRING, seq BIGINT, name STRING, age BIGINT, is_man BOOLEAN, birthday DATE"
+MAPPING_DDL = "doc_id STRING, seq BIGINT, name STRING, age BIGINT, is_man BOOLEAN, birthday DATE, load BIGINT"
 SHARDS = 3
 CODEC = "zstd"
 
@@ -121,25 +120,68 @@ def _subs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "doc_bodies")
 
 
-def collection_table(index_name: str) -> str:
-    """Catalog table name of a collection: readable part plus a hash of the exact name.
+def collection_table(index_name: str, out: str) -> str:
+    """Catalog table name of a collection kept under ``out``: readable part plus a hash of folder and exact name.
 
     The hash keeps names that differ only in case or punctuation apart.
     """
-    digest = hashlib.sha1(index_name.encode("utf-8")).hexdigest()
+    digest = hashlib.sha1(f"{out}\n{index_name}".encode("utf-8")).hexdigest()
     return "docs_" + re.sub(r"[^0-9A-Za-z_]", "_", index_name).lower()[:60] + "_" + digest
 
 
-def rebuild_collection(spark: SparkSession, table: str, location: str) -> None:
-    """Drop the collection table if it exists, then create it with the declared mapping.
+def open_collection(spark: SparkSession, index_name: str, out: str, rebuild: bool = False) -> str:
+    """The collection's table, created with the declared mapping if it doesn't exist; ``rebuild`` drops it first.
 
     The table is bucketed on ``doc_id`` into ``SHARDS`` buckets and stored as
     ``CODEC``-compressed Parquet.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({MAPPING_DDL}) USING parquet "
+    table = collection_table(index_name, out)
+    if rebuild:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({MAPPING_DDL}) USING parquet "
               f"CLUSTERED BY (doc_id) INTO {SHARDS} BUCKETS "
-              f"OPTIONS ('compression' = '{CODEC}') LOCATION '{location}'")
+              f"OPTIONS ('compression' = '{CODEC}') LOCATION '{out}/collections/{table}'")
+    return table
+
+
+def put_documents(parsed: DataFrame, out: str, rebuild: bool = False) -> DataFrame:
+    """Add the accepted submissions to the tables of their collections; returns the stored documents before that.
+
+    What is in a table stays as it is, unless ``rebuild`` empties it first.
+    Documents that share a caller id are resolved when the tables are read.
+    """
+    spark = parsed.sparkSession
+    names = [r["index_name"] for r in parsed.select("index_name").distinct().collect()]
+    tables = {name: open_collection(spark, name, out, rebuild) for name in names}
+    before = stored_in(spark, tables).checkpoint()
+    load_no = (before.agg(F.max("load")).head()[0] or 0) + 1
+    new = load(parsed, load_no).withColumn("load", F.lit(load_no).cast("long"))
+    for name, table in tables.items():
+        rows = new.where(F.col("index_name") == name).select(*[c.split()[0] for c in MAPPING_DDL.split(", ")])
+        rows.write.insertInto(table, overwrite=rebuild)
+    return before
+
+
+def stored_in(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """The current documents of collections, given as name and table, with the number of the load they came with."""
+    rows = spark.createDataFrame([], f"index_name STRING, {MAPPING_DDL}")
+    for name, table in tables.items():
+        rows = rows.unionByName(spark.table(table).withColumn("index_name", F.lit(name)))
+    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in ("index_name", "doc_id")]), F.struct("load", "seq"))
+    return rows.groupBy("index_name", "doc_id").agg(latest.alias("d")).select("index_name", "doc_id", "d.*")
+
+
+def stored_counts(parsed: DataFrame, out: str) -> DataFrame:
+    """``index_name, stored`` of the collections that ``parsed`` names."""
+    names = [r["index_name"] for r in parsed.select("index_name").distinct().collect()]
+    tables = {name: open_collection(parsed.sparkSession, name, out) for name in names}
+    return stored_in(parsed.sparkSession, tables).groupBy("index_name").agg(F.count(F.lit(1)).alias("stored"))
+
+
+def staged(parsed: DataFrame, path: str) -> DataFrame:
+    """Parsed submissions written once, split by collection, and read again."""
+    parsed.withColumn("collection", folder_key(F.col("index_name"))).write.mode("overwrite").partitionBy("collection").parquet(path)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def load(parsed: DataFrame, load_no: int = 1) -> DataFrame:
@@ -154,37 +196,19 @@ def document_index_job(spark: SparkSession, root: str, out: str | None = None) -
     documents load even when others fail.  Returns per collection
     ``submitted, accepted, rejected, stored, ok``.
     """
+    checkpoint_root(spark)
     out = out or job_dir(spark, "document_index")
-    parsed = D.parse_submissions(_subs(spark, root))
-    staged = f"{out}/staged"
-    parsed.write.mode("overwrite").partitionBy("index_name").parquet(staged)
-    parsed = spark.read.schema(parsed.schema).parquet(staged)  # else names such as 007 become numbers
+    parsed = staged(D.parse_submissions(_subs(spark, root)), f"{out}/staged")
     parsed.where(F.col("reason").isNotNull()).select("seq", "index_name", "doc_id", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejected")
-    stored = load(parsed)
-    names = [r["index_name"] for r in parsed.select("index_name").distinct().collect()]
-    counts = []
-    for name in names:
-        table = collection_table(name)
-        rebuild_collection(spark, table, f"{out}/collections/{table}")
-        (stored.where(F.col("index_name") == name).select(*[c.split()[0] for c in MAPPING_DDL.split(", ")])
-         .write.insertInto(table, overwrite=True))
-        counts.append(spark.table(table).select(F.lit(name).alias("index_name"),
-                                                F.lit(1).alias("_one")))
+    put_documents(parsed, out, rebuild=True)
     report = parsed.groupBy("index_name").agg(
         F.count(F.lit(1)).alias("submitted"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-    if counts:
-        from functools import reduce
-        in_tables = (reduce(DataFrame.unionByName, counts).groupBy("index_name")
-                     .agg(F.count(F.lit(1)).alias("stored")))
-        report = report.join(in_tables, "index_name", "left")
-    else:
-        report = report.withColumn("stored", F.lit(None).cast("long"))
-    return report.select("index_name", "submitted", "accepted", "rejected",
-                         F.coalesce("stored", F.lit(0)).cast("long").alias("stored"),
-                         (F.col("rejected") == 0).alias("ok"))
+    return report.join(stored_counts(parsed, out), "index_name", "left").select(
+        "index_name", "submitted", "accepted", "rejected", F.coalesce("stored", F.lit(0)).cast("long").alias("stored"),
+        (F.col("rejected") == 0).alias("ok"))
 
 
 def doc_index_contents(spark: SparkSession, root: str) -> DataFrame:
@@ -217,26 +241,16 @@ def doc_index_summary(spark: SparkSession, root: str) -> DataFrame:
 def doc_reload_growth(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load all submissions, append them again, and count stored documents after each load.
 
-    The collection store is appended to, never rebuilt: each load adds its
-    accepted submissions as new files, and reading resolves replacements
-    (caller ids) while id-less documents accumulate.
+    The collections' tables are appended to, never rebuilt: documents with a
+    caller id replace their earlier version, id-less ones accumulate.
     """
     checkpoint_root(spark)
     out = out or job_dir(spark, "doc_reload_growth")
-    store = f"{out}/store"
-    accepted = D.parse_submissions(_subs(spark, root)).where(F.col("reason").isNull())
-    cols = [*D.DOC_COLUMNS, "load"]
-    accepted.withColumn("load", F.lit(1)).select(*cols).write.mode("append").partitionBy("index_name").parquet(store)
-    schema = accepted.withColumn("load", F.lit(1)).select(*cols).schema
-    once = D.stored_documents(spark.read.schema(schema).parquet(store)).groupBy("index_name").agg(
-        F.count(F.lit(1)).alias("stored_once"))
-    once = once.checkpoint()
-    accepted.withColumn("load", F.lit(2)).select(*cols).write.mode("append").partitionBy("index_name").parquet(store)
-    twice = D.stored_documents(spark.read.schema(schema).parquet(store)).groupBy("index_name").agg(
-        F.count(F.lit(1)).alias("stored_twice"))
-    return once.join(twice, "index_name", "full").select(
-        "index_name", F.coalesce("stored_once", F.lit(0)).alias("stored_once"),
-        F.coalesce("stored_twice", F.lit(0)).alias("stored_twice"))
+    parsed = staged(D.parse_submissions(_subs(spark, root)), f"{out}/staged").where("reason IS NULL")
+    put_documents(parsed, out)
+    once = stored_counts(parsed, out).withColumnRenamed("stored", "stored_once").checkpoint()
+    put_documents(parsed, out)
+    return once.join(stored_counts(parsed, out).withColumnRenamed("stored", "stored_twice"), "index_name")
 
 
 def doc_duplicate_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -255,17 +269,11 @@ def doc_duplicate_submissions(spark: SparkSession, root: str) -> DataFrame:
 def document_bulk_append_job(spark: SparkSession, root: str, size: int = 10, out: str | None = None) -> DataFrame:
     """Append submissions to the collections in bulk requests and report on each request.
 
-    Every run adds one load of new files to the collections in ``out``; what is
-    there stays.  Documents with a caller id replace their earlier version
-    when the collections are read, so sending them again duplicates none.
+    They go to the tables that ``document_index_job`` built in the same ``out``, or to
+    new ones; what is there stays.  Documents with a caller id replace their earlier
+    version when the collections are read, so sending them again duplicates none.
     """
-    store = f"{out or job_dir(spark, 'document_bulk_append')}/collections"
-    parsed = D.parse_submissions(_subs(spark, root))
-    accepted = parsed.where("reason IS NULL").select(*D.DOC_COLUMNS)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in accepted.schema)
-    before = D.stored_documents(read_batches(spark, store, schema).withColumnRenamed("batch_id", "load"))
-    report = D.bulk_report(parsed, before, size).checkpoint()
-    load_no = max(committed_ids(spark, store), default=0) + 1
-    write_batch(accepted, store, load_no, ["index_name"])
-    commit(spark, store, load_no)
-    return report
+    checkpoint_root(spark)
+    out = out or job_dir(spark, "document_bulk_append")
+    parsed = staged(D.parse_submissions(_subs(spark, root)), f"{out}/appended")
+    return D.bulk_report(parsed, put_documents(parsed, out), size)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,3 +13,8 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a data folder laid out as ``<root>/<name>.parquet``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def folder_key(value: Column) -> Column:
+    """A name for the partition folder of a text of any length; folders named by the text itself turn empty ones into nulls."""
+    return F.sha1(value.cast("binary"))

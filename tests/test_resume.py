@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+from tessera.operators.graph import EDGE_SCHEMA, NODE_SCHEMA, Graph
 from tessera.plans import document_jobs, stream_jobs
+from tessera.sources.graph_store import load_graph, save_graph
 
 T0 = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
 FEED = "msg_id long, source string, event_ts timestamp, arrival_ts timestamp, value string"
@@ -77,3 +79,23 @@ def test_counts_do_not_depend_on_when_lines_are_read(spark, scratch):
             parts[job] = _rows(job(spark, f"{scratch}/parts", out=f"{scratch}/{job.__name__}"))
     for job in jobs:
         assert parts[job] == _rows(job(spark, f"{scratch}/once")), job.__name__
+
+
+def test_appends_land_in_the_rebuilt_collections(spark, scratch):
+    """Collection names may be empty, and differ in case only."""
+    rows = [(1, "", None, '{"name": "a"}'), (2, "", "x", '{"name": "b"}'), (3, "A", "x", '{"name": "c"}'), (4, "a", "x", "{")]
+    spark.createDataFrame(rows, "seq long, index_name string, doc_id string, body string").write.parquet(f"{scratch}/doc_bodies.parquet")
+    report = document_jobs.document_index_job(spark, scratch, out=f"{scratch}/out").collect()
+    assert {r["index_name"]: r["stored"] for r in report} == {"": 2, "A": 1, "a": 0}
+    appended = document_jobs.document_bulk_append_job(spark, scratch, out=f"{scratch}/out").collect()
+    assert {r["index_name"]: (r["n_created"], r["n_replaced"], r["n_stored"]) for r in appended} == {"": (1, 1, 3), "A": (0, 1, 1), "a": (0, 0, 0)}
+    held = spark.table(document_jobs.collection_table("", f"{scratch}/out"))
+    assert held.count() == 4 and {r["name"] for r in held.collect()} == {"a", "b"}
+
+
+def test_graph_snapshots_keep_empty_labels_and_types(spark, scratch):
+    nodes = spark.createDataFrame([(1, "", {"a": ""}), (2, "Item", {})], NODE_SCHEMA)
+    edges = spark.createDataFrame([(1, 1, 2, "", {}), (2, 2, 1, "sold_by", {})], EDGE_SCHEMA)
+    save_graph(Graph(nodes, edges), f"{scratch}/graph")
+    again = load_graph(spark, f"{scratch}/graph")
+    assert {r["label"] for r in again.nodes.collect()} == {"", "Item"} and {r["rel_type"] for r in again.edges.collect()} == {"", "sold_by"}
