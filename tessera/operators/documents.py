@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ordered import positions, running_total
 
-#: Arrays within arrays are followed this deep when a mapping is inferred.
-ARRAY_LEVELS = 4
-
 DOC_COLUMNS = ["seq", "index_name", "doc_id", "name", "age", "is_man", "birthday"]
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # a date optionally followed by an ISO time, as dynamic date detection accepts
@@ -139,6 +136,18 @@ def bulk_report(parsed: DataFrame, stored_before: DataFrame, size: int) -> DataF
                     (F.col("n_new") + F.coalesce("n_before", F.lit(0))).alias("n_stored")))
 
 
+def is_array(value: str) -> Column:
+    return F.schema_of_variant(value).startswith("ARRAY")
+
+
+def first_elements(fields: DataFrame) -> DataFrame:
+    """``seq, index_name, field, val, text`` with the first non-null element in place of each array."""
+    items, texts = F.try_variant_get("val", "$", "array<variant>"), F.from_json("text", "array<string>")
+    at = F.array_position(F.transform(items, lambda x: F.schema_of_variant(x) != "VOID"), F.lit(True)).cast("int")
+    first = lambda values, own: F.when(is_array("val"), F.get(values, at - 1)).otherwise(F.col(own)).alias(own)
+    return fields.select("seq", "index_name", "field", first(items, "val"), first(texts, "text"))
+
+
 def infer_mapping(subs: DataFrame, declared: dict[str, str] | None = None) -> DataFrame:
     """``index_name, field, type, first_seq``: declared types win, others come from data.
 
@@ -156,14 +165,9 @@ def infer_mapping(subs: DataFrame, declared: dict[str, str] | None = None) -> Da
     fields = parsed.select("seq", "index_name", "raw",
                            F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "val"))
     typed = fields.select("seq", "index_name", "field", F.col("val"), F.col("raw")[F.col("field")].alias("text"))
-    for _ in range(ARRAY_LEVELS):  # an array has the type of its first non-null element
-        nested = F.schema_of_variant("val").startswith("ARRAY")
-        items = F.try_variant_get("val", "$", "array<variant>")
-        texts = F.from_json("text", "array<string>")
-        at = F.array_position(F.transform(items, lambda x: F.schema_of_variant(x) != "VOID"), F.lit(True)).cast("int")
-        typed = typed.select("seq", "index_name", "field",
-                             F.when(nested, F.get(items, at - 1)).otherwise(F.col("val")).alias("val"),
-                             F.when(nested, F.get(texts, at - 1)).otherwise(F.col("text")).alias("text"))
+    typed = first_elements(typed)
+    while not typed.where(is_array("val")).isEmpty():  # arrays within arrays, checkpointed as each level refers to the last several times
+        typed = first_elements(typed.checkpoint())
 
     def classify(k: Column, s: Column, raw: Column) -> Column:
         is_num = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.documents import infer_mapping
 from tessera.functions.times import format_ts
 from tessera.operators import corpus as C
 from tessera.operators import documents as D
@@ -234,3 +235,9 @@ def test_times_are_utc_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [tuple(r) for r in rows] == [(1772937000, "2026-03-08 02:30:00.000"), (1782864000, "2026-07-01 00:00:00.000"), (None, None)]
+
+
+def test_mapping_follows_arrays_of_any_depth(spark):
+    rows = [(1, "c", None, '{"a": [[[[[[null, 7]]]]]], "b": [], "d": [null, ["2024-01-02"]]}'), (2, "c", None, '{"a": "x", "b": 1.5, "d": 1}')]
+    subs = spark.createDataFrame(rows, "seq long, index_name string, doc_id string, body string")
+    assert {r["field"]: (r["type"], r["first_seq"]) for r in infer_mapping(subs).collect()} == {"a": ("long", 1), "b": ("double", 2), "d": ("date", 1)}
