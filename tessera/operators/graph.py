@@ -313,6 +313,25 @@ def triangles(links: DataFrame) -> DataFrame:
     return found.select(*[ids[i].alias(f"node_{c}") for i, c in enumerate("abc")])
 
 
+def merge_duplicates(g: Graph) -> tuple[Graph, DataFrame]:
+    """Merge nodes with the same label and properties into the one with the smallest id.
+
+    Every edge stays and moves with its ends, so parallel edges and self-loops can
+    arise.  Nodes without properties are never duplicates.  Also returns ``node_id,
+    kept_id`` of the nodes that went.
+    """
+    content = g.nodes.where(F.size("props") > 0).select("node_id", "label", F.array_sort(F.map_entries("props")).alias("content"))
+    kept = content.groupBy("label", "content").agg(F.min("node_id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    same = [F.col(f"c.{x}").eqNullSafe(F.col(f"k.{x}")) for x in ("label", "content")]
+    gone = (content.alias("c").join(kept.alias("k"), same[0] & same[1]).where("node_id <> kept_id")
+            .select("node_id", "kept_id").checkpoint())
+    edges = g.edges
+    for end in ("src_id", "dst_id"):
+        edges = (edges.join(gone.select(F.col("node_id").alias(end), "kept_id"), end, "left")
+                 .withColumn(end, F.coalesce("kept_id", end)).drop("kept_id"))
+    return Graph(g.nodes.join(gone, "node_id", "left_anti"), edges.select(g.edges.columns)), gone
+
+
 def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``id, component``: the smallest id connected to each vertex.
 
@@ -330,10 +349,9 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
         e = _large_star(e)
         e = _small_star(e).checkpoint()
         # after small-star every link is (leaf, centre) with centre < leaf
-        leaves = e.select("a").distinct()
-        one_centre = e.count() == leaves.count()
-        centres_are_leaves = e.select(F.col("b").alias("a")).distinct().join(leaves, "a", "left_semi")
-        if one_centre and centres_are_leaves.isEmpty():
+        leaf, centre = e.select(F.col("a").alias("id"), F.lit(1).alias("as_leaf")), e.select(F.col("b").alias("id"), F.lit(0).alias("as_leaf"))
+        roles = leaf.unionByName(centre).groupBy("id").agg(F.sum("as_leaf").alias("n_leaf"), F.min("as_leaf").alias("only_leaf"))
+        if roles.where("n_leaf > 1 or n_leaf = 1 and only_leaf = 0").isEmpty():
             break
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return (vertices.select("id").distinct().join(labels, "id", "left")

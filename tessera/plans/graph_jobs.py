@@ -160,6 +160,15 @@ WITH links AS (SELECT DISTINCT least(src_id, dst_id) AS a, greatest(src_id, dst_
 SELECT x.a AS node_a, x.b AS node_b, y.b AS node_c FROM links x JOIN links y ON x.b = y.a JOIN links z ON z.a = x.a AND z.b = y.b
 """
 
+MERGED_DUPLICATES_SQL = """
+WITH moved AS (SELECT node_id, CASE WHEN coalesce(cardinality(props), 0) = 0 THEN node_id
+                 ELSE min(node_id) OVER (PARTITION BY label, list_sort(map_entries(props))) END AS kept FROM graph_nodes),
+     outgoing AS (SELECT kept, count(*) AS n FROM graph_edges JOIN moved ON src_id = node_id GROUP BY kept),
+     incoming AS (SELECT kept, count(*) AS n FROM graph_edges JOIN moved ON dst_id = node_id GROUP BY kept)
+SELECT m.kept AS node_id, count(*) - 1 AS n_merged, coalesce(any_value(o.n), 0) AS out_degree, coalesce(any_value(i.n), 0) AS in_degree
+FROM moved m LEFT JOIN outgoing o ON o.kept = m.kept LEFT JOIN incoming i ON i.kept = m.kept GROUP BY m.kept
+"""
+
 
 def _graph(spark: SparkSession, root: str) -> Graph:
     return Graph(read_table(spark, root, "graph_nodes"), read_table(spark, root, "graph_edges"))
@@ -434,3 +443,14 @@ def graph_triangles(spark: SparkSession, root: str, label: str = "Item", rel_typ
     links = (g.edges.where(F.col("rel_type") == rel_type).select(F.col("src_id").alias("a"), F.col("dst_id").alias("b"))
              .join(own.withColumnRenamed("node_id", "a"), "a", "left_semi").join(own.withColumnRenamed("node_id", "b"), "b", "left_semi"))
     return G.triangles(links)
+
+
+def graph_duplicate_merge_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge nodes that were inserted more than once, save the smaller graph and report what each node took over."""
+    out = out or job_dir(spark, "graph_duplicate_merge")
+    checkpoint_root(spark)
+    merged, gone = G.merge_duplicates(_graph(spark, root))
+    save_graph(merged, f"{out}/graph")
+    taken = gone.groupBy(F.col("kept_id").alias("node_id")).agg(F.count(F.lit(1)).alias("n_merged"))
+    return (G.degrees(load_graph(spark, f"{out}/graph")).join(taken, "node_id", "left")
+            .select("node_id", F.coalesce("n_merged", F.lit(0)).alias("n_merged"), "out_degree", "in_degree"))

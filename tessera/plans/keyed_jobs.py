@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import keyed as K
 from tessera.session import job_dir
 from tessera.sources.cell_store import batch_report, put_batch
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_slice, read_table, write_slices
 
 CURRENT_CELLS_SQL = """
 WITH cur AS (SELECT row_key, family, qualifier, arg_max(value, seq) AS value, max(seq) AS seq,
@@ -227,11 +227,11 @@ def keyed_put_batches_job(spark: SparkSession, root: str, out: str | None = None
 
     Started again with the same ``out``, it goes on with the first hour not yet applied.
     """
-    store = f"{out or job_dir(spark, 'keyed_put_batches')}/cells"
-    seconds = F.unix_seconds("put_ts")
-    puts = _puts(spark, root).withColumn("hour", F.floor(seconds / 3600))
-    for row in puts.select("hour").distinct().orderBy("hour").collect():
-        put_batch(puts.where(F.col("hour") == row["hour"]), store, row["hour"])
+    work = job_dir(spark, "keyed_put_batches")
+    store = f"{out or work}/cells"
+    puts = _puts(spark, root).withColumn("hour", F.floor(F.unix_seconds("put_ts") / 3600))
+    for hour in write_slices(puts, "hour", f"{work}/hours"):
+        put_batch(read_slice(spark, "hour", hour, f"{work}/hours"), store, hour)
     return batch_report(spark, store).select(
         F.timestamp_seconds(F.col("batch_id") * 3600).alias("batch_start"), "n_puts", "n_created", "n_updated",
         "n_kept", "n_cells")

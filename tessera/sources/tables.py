@@ -18,3 +18,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def folder_key(value: Column) -> Column:
     """A name for the partition folder of a text of any length; folders named by the text itself turn empty ones into nulls."""
     return F.sha1(value.cast("binary"))
+
+
+def write_slices(rows: DataFrame, column: str, folder: str) -> list[int]:
+    """Write ``rows`` split by an integer column, for jobs that take them one slice at a time; returns its values in order."""
+    rows.write.partitionBy(column).parquet(folder)
+    values = rows.sparkSession.read.parquet(folder).select(column).distinct().orderBy(column).collect()
+    return [r[0] for r in values]
+
+
+def read_slice(spark: SparkSession, column: str, value: int, folder: str) -> DataFrame:
+    """One slice of what ``write_slices`` wrote, without ``column``; other slices are not read."""
+    return spark.read.parquet(f"{folder}/{column}={value}")

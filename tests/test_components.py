@@ -4,6 +4,8 @@ import random
 
 from tessera.operators import graph as G
 from tessera.operators.graph import Graph
+from tessera.plans import order_jobs
+from tessera.sources.cluster_store import current_clusters, growth_report, link_groups
 
 
 def _union_find(vertices, links):
@@ -53,3 +55,55 @@ def test_triangles_with_a_hub(spark):
     want = [(a, b, c) for a in range(60) for b in range(a + 1, 60) if (a, b) in near for c in range(b + 1, 60) if (a, c) in near and (b, c) in near]
     rows = spark.createDataFrame([*links, *[(b, a) for a, b in list(links)[:20]]], "a long, b long")
     assert sorted(map(tuple, G.triangles(rows).collect())) == want
+
+
+def _growth(batches):
+    """Per batch: items, clusters, largest cluster and relabelled items, by a full run over all links so far."""
+    links, labels, report = [], {}, []
+    for groups in batches:
+        links += [(items[0], i) for items in groups for i in items]
+        now = _union_find({i for link in links for i in link}, links)
+        sizes = [list(now.values()).count(c) for c in set(now.values())]
+        report.append((len(now), len(sizes), max(sizes), sum(now[i] != c for i, c in labels.items())))
+        labels = now
+    return labels, report
+
+
+def test_clusters_follow_new_links(spark, scratch):
+    draw = random.Random(4)
+    batches = [[[draw.randint(1, 150) for _ in range(draw.choice([1, 2, 2, 3]))] for _ in range(25)] for _ in range(4)]
+    batches.insert(2, [[3], [3, 3]])
+    batches.append(batches[0])  # brings nothing new
+    for n, groups in enumerate(batches):
+        rows = spark.createDataFrame([(g, i) for g, items in enumerate(groups) for i in items * 2], "group_id long, id long")
+        for _ in range(1 + n % 2):  # a batch that is applied again changes nothing
+            link_groups(rows, scratch, n)
+    labels, report = _growth(batches)
+    assert {r.id: r.label for r in current_clusters(spark, scratch).collect()} == labels
+    assert [tuple(r)[1:] for r in growth_report(spark, scratch).orderBy("batch_id").collect()] == report
+
+
+def test_item_clusters_grow_by_month_and_resume(spark, scratch):
+    def table(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+
+    days = [(1, "1999-12-31"), (2, "2000-01-01"), (3, "2000-01-31"), (4, None), (5, "2000-03-01")]
+    lines = [(1, 7), (1, 9), (2, 4), (3, 5), (3, 9), (3, None), (4, 1), (4, 4), (5, 4), (5, 7), (5, 7), (6, 2)]
+    table("lineitem", lines, "l_orderkey long, l_partkey long")
+    found = []
+    for last in (3, 5):  # the second run goes on where the first one ended
+        table("orders", days[:last], "o_orderkey long, o_orderdate string")
+        found = order_jobs.item_cluster_growth_job(spark, scratch, out=f"{scratch}/out").orderBy("month").collect()
+    assert [(str(r[0]), *r[1:]) for r in found] == [
+        ("1999-12-01", 2, 1, 2, 0), ("2000-01-01", 4, 2, 3, 2), ("2000-03-01", 4, 1, 4, 3)]
+
+
+def test_duplicate_nodes_merge_once(spark):
+    nodes = spark.createDataFrame([(1, "A", {"x": "1", "y": None}), (2, "A", {"y": None, "x": "1"}), (3, "B", {"x": "1", "y": None}),
+                                   (4, "A", {}), (5, "A", {}), (6, "A", {"x": "1"}), (7, "A", {"x": "1", "y": None})], G.NODE_SCHEMA)
+    edges = spark.createDataFrame([(0, 2, 7, "r", {"n": "1"}), (1, 7, 3, "r", {}), (2, 4, 5, "r", {}), (3, 2, 3, "r", {})], G.EDGE_SCHEMA)
+    merged, gone = G.merge_duplicates(Graph(nodes, edges))
+    assert sorted(map(tuple, gone.collect())) == [(2, 1), (7, 1)]
+    assert sorted(r.node_id for r in merged.nodes.collect()) == [1, 3, 4, 5, 6]
+    assert sorted(tuple(r)[:3] for r in merged.edges.collect()) == [(0, 1, 1), (1, 1, 3), (2, 4, 5), (3, 1, 3)]
+    assert G.merge_duplicates(merged)[1].isEmpty()
