@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tessera.operators.ordered import top_k_per_group
 from tessera.operators.stream_batch import first_deliveries
 from tessera.functions.text import word_tokens
-from tessera.session import job_dir, ship_package
+from tessera.session import job_dir
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming import counts as SC
-from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ranges, land_changed_versions, next_poll,
-                                     manifest_versions, rolling_ranges, start_ranges)
+from tessera.streaming.files import (batch_word_counts, expand_ranges, land_changed_versions, next_poll,
+                                     manifest_versions, rolling_ranges)
 from tessera.streaming.heavy_hitters import FrequentItems
 from tessera.streaming.message_log import MESSAGE_SCHEMA, MessageLog, run_available
 from tessera.streaming.polls import poll_word_counts, polled_totals
@@ -368,16 +368,12 @@ def stream_changed_files(spark: SparkSession, root: str, out: str | None = None)
 def rolling_word_count_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running per-word totals over watched files, one output per token; changed files count again."""
     out = out or job_dir(spark, "rolling_word_count")
-    ship_package(spark)
     land_changed_versions(spark, read_table(spark, root, "text_lines"), f"{out}/landing",
                           f"{out}/manifest", next_poll(spark, f"{out}/manifest"))
     lines = text_stream(spark, f"{out}/landing")
     toks = lines.select(F.explode(word_tokens("value")).alias("word"))
     run_available(batch_word_counts(toks, f"{out}/counts", f"{out}/checkpoints/counts"))
-    run_available(start_ranges(rolling_ranges(counts_stream(spark, f"{out}/counts")), f"{out}/ranges",
-                               f"{out}/checkpoints/ranges"))
-    ranges = read_batches(spark, f"{out}/ranges", "word string, first bigint, last bigint")
-    return expand_ranges(ranges)
+    return expand_ranges(rolling_ranges(spark, f"{out}/counts"))
 
 
 def polled_word_count_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -4,28 +4,22 @@
 of versions already landed, writes all lines of each unseen version as text
 files into a landing folder that a line stream reads, and only then records
 those versions in the manifest, so a restart re-lands nothing and loses
-nothing.  Rolling counts keep a running total per word in the streaming state store
-and emit one output per input token, as a per-record keyed sum does: a word
-seen ``k`` more times after ``N`` emits ``N+1 .. N+k``.  Tokens are counted per
-micro-batch first (``batch_word_counts``), so the stateful step sees one row
-per word and batch.
+nothing.  Rolling counts emit one output per input token, as a per-record keyed sum
+does: a word seen ``k`` more times after ``N`` emits ``N+1 .. N+k``.  Tokens are
+counted per micro-batch (``batch_word_counts``), and the totals add up these counts.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tessera.operators.ordered import running_total
 from tessera.session import LINES_PER_WRITER, writers
 from tessera.streaming.sinks import commit, committed, committed_ids, read_batches, write_batch
 
 MANIFEST_SCHEMA = "file_path string, file_mtime timestamp, n_lines bigint"
-RANGES_SCHEMA = "word string, first bigint, last bigint"
 
 
 def _version_key(path_col: str = "file_path", mtime_col: str = "file_mtime"):
@@ -77,11 +71,10 @@ def manifest_versions(spark: SparkSession, manifest: str) -> DataFrame:
 
 def batch_word_counts(tokens: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                       interval: str = "1 second") -> StreamingQuery:
-    """Per micro-batch ``word, k`` counts, written once per batch id as a stream of their own.
+    """Per micro-batch ``word, k`` counts, written once per batch id.
 
     Counting inside each batch is an ordinary aggregation with a map-side
-    step, so a very frequent word reaches the stateful step as one row per
-    batch instead of one row per token.
+    step, so a very frequent word leaves one row per batch, not one per token.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -95,41 +88,14 @@ def batch_word_counts(tokens: DataFrame, path: str, checkpoint: str, available_n
     return w.start()
 
 
-def counts_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The per-batch word counts written by ``batch_word_counts``, as a stream."""
-    return spark.readStream.schema("word string, k bigint").parquet(f"{path}/batch_id=*")
-
-
-def _running_ranges(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per word: add this batch's count to the running total and emit the new range."""
-    (word,) = key
-    k = 0
-    for pdf in batches:
-        k += int(pdf["k"].sum())
-    before = state.get[0] if state.exists else 0
-    state.update((before + k,))
-    yield pd.DataFrame({"word": [word], "first": [before + 1], "last": [before + k]})
-
+def rolling_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """``word, first, last``: the running totals that each batch of ``batch_word_counts`` gives a word.
 
-def rolling_ranges(counts: DataFrame) -> DataFrame:
-    """``word, first, last`` per batch from ``word, k`` counts: the running totals they produce."""
-    return counts.groupBy("word").applyInPandasWithState(
-        _running_ranges, outputStructType=RANGES_SCHEMA, stateStructType="total long",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
-def start_ranges(ranges: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                 interval: str = "1 second") -> StreamingQuery:
-    def sink(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        if committed(spark, path, batch_id):
-            return
-        write_batch(df, path, batch_id)
-        commit(spark, path, batch_id)
-
-    w = ranges.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
-    return w.start()
+    Totals are sums over the stored batches, so they go on across restarts without any state of their own.
+    """
+    counts = read_batches(spark, path, "word string, k bigint")
+    totals = running_total(counts, "word", "batch_id", "k", "last")
+    return totals.select("word", (F.col("last") - F.col("k") + 1).alias("first"), "last")
 
 
 def expand_ranges(ranges: DataFrame, chunk: int = 100_000) -> DataFrame:

@@ -50,8 +50,9 @@ def poll_word_counts(file_lines: DataFrame, store: str) -> bool:
 def _count(file_lines: DataFrame, store: str, poll: int) -> None:
     spark = file_lines.sparkSession
     due = read_batches(spark, f"{store}/read", READ_SCHEMA).where((F.col("batch_id") == poll) & F.col("is_read"))
-    lines = file_lines.select("file_path", "file_mtime", "line_no", "line").distinct()
-    words = (lines.join(due, ["file_path", "file_mtime"]).select("poll_ts", F.explode(word_tokens("line")).alias("word"))
+    lines = (file_lines.join(due, ["file_path", "file_mtime"]).select("poll_ts", "file_path", "file_mtime", "line_no", "line")
+             .distinct())
+    words = (lines.select("poll_ts", F.explode(word_tokens("line")).alias("word"))
              .groupBy("poll_ts", "word").agg(F.count(F.lit(1)).alias("n_read")))
     write_batch(words, f"{store}/counts", poll)
     commit(spark, f"{store}/counts", poll)

@@ -7,8 +7,8 @@ import pyspark.sql.functions as F
 
 from tessera.operators.stream_batch import first_deliveries
 from tessera.streaming import counts as SC
-from tessera.streaming.files import (batch_word_counts, counts_stream, expand_ranges, land_changed_versions,
-                                     manifest_versions, poll_folder, rolling_ranges, start_ranges)
+from tessera.streaming.files import (batch_word_counts, expand_ranges, land_changed_versions, manifest_versions,
+                                     poll_folder, rolling_ranges)
 from tessera.streaming.message_log import MessageLog, run_available
 from tessera.streaming.sinks import read_batches
 from tessera.streaming.sources import FEED_SCHEMA, feed_stream, replay_in_order, text_stream
@@ -90,22 +90,21 @@ def test_rolling_counts_count_changed_files_again(spark, scratch):
                                   "file_path string, file_mtime timestamp, line_no long, line string")
     landing, manifest = os.path.join(scratch, "landing"), os.path.join(scratch, "manifest")
     land_changed_versions(spark, store, landing, manifest, poll_id=0)
-    ranges_path, ck = os.path.join(scratch, "ranges"), os.path.join(scratch, "ck")
+    ck = os.path.join(scratch, "ck")
     counts_path = os.path.join(scratch, "counts")
 
     def run():
         toks = text_stream(spark, landing).select(F.explode(word_tokens("value")).alias("word"))
         run_available(batch_word_counts(toks, counts_path, ck + "_counts"))
-        run_available(start_ranges(rolling_ranges(counts_stream(spark, counts_path)), ranges_path, ck))
 
     run()
-    ranges = read_batches(spark, ranges_path, "word string, first bigint, last bigint")
+    ranges = rolling_ranges(spark, counts_path)
     assert sorted(map(tuple, expand_ranges(ranges).collect())) == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
     rewritten = store.union(spark.createDataFrame([("w.xml", t1, 0, "<a>A b</a>")], store.schema))
     land_changed_versions(spark, rewritten, landing, manifest, poll_id=1)
     land_changed_versions(spark, rewritten, landing, manifest, poll_id=1)  # a replayed poll does nothing
     run()
-    ranges = read_batches(spark, ranges_path, "word string, first bigint, last bigint")
+    ranges = rolling_ranges(spark, counts_path)
     assert sorted(map(tuple, expand_ranges(ranges).collect())) == \
         [("a", n) for n in range(1, 7)] + [("b", 1), ("b", 2)]
     versions = {r.version: r.is_new for r in manifest_versions(spark, manifest).collect()}
@@ -126,11 +125,9 @@ def test_poll_folder_lands_new_and_modified_files(spark, scratch):
     os.utime(path, (os.path.getmtime(path) + 5, os.path.getmtime(path) + 5))
     assert poll_folder(spark, watched, landing, manifest, poll_id=2).count() == 1
     toks = text_stream(spark, landing).select(F.explode(word_tokens("value")).alias("word"))
-    ranges_path, counts_path = os.path.join(scratch, "ranges"), os.path.join(scratch, "counts")
+    counts_path = os.path.join(scratch, "counts")
     run_available(batch_word_counts(toks, counts_path, os.path.join(scratch, "ck_counts")))
-    run_available(start_ranges(rolling_ranges(counts_stream(spark, counts_path)), ranges_path,
-                               os.path.join(scratch, "ck")))
-    ranges = read_batches(spark, ranges_path, "word string, first bigint, last bigint")
+    ranges = rolling_ranges(spark, counts_path)
     assert sorted(map(tuple, expand_ranges(ranges).collect())) == \
         [("a", n) for n in range(1, 7)] + [("b", 1), ("b", 2)]
 
