@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.perplexity import likely_rows
 from tessera.session import LARGE_STATE_CONF, job_dir
 
 #: State on disk.  All partitions of an executor share its memory, files are not
@@ -28,8 +29,6 @@ STATE_CONF = LARGE_STATE_CONF | {
 
 SPACES = r"[\x20\x09-\x0D]+"
 
-
-
 def normalized(text: Column) -> Column:
     """The text without ASCII white space; null counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, "")
@@ -83,13 +82,14 @@ def groups(spark: SparkSession, folder: str, text_col: str = "text") -> DataFram
     """``digest, other, n, keep`` of every group of equal texts that ever landed.
 
     ``other`` is null, unless different texts share a digest: then each of their
-    groups carries its text there.
+    groups carries its text there.  Texts with a digest of their own are not compared.
     """
     rows = landed(spark, folder, text_col)
     state = (spark.read.parquet(f"{folder}/state").groupBy("digest")
              .agg(F.max(F.struct("n", "keep")).alias("last"))
              .select("digest", F.lit(None).cast("string").alias("other"), "last.n", "last.keep"))
-    clashes = (rows.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    hits = likely_rows(rows.withColumn("id", F.col("digest")), state.where("n > 1").select(F.col("digest").alias("id")))
+    clashes = (hits.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b"))
                .where("a <> b").select("digest").checkpoint())
     if clashes.isEmpty():
         return state

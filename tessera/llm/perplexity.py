@@ -231,21 +231,25 @@ def perplexities(texts: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
             .select("id", F.exp(-F.col("score") / F.col("n")).alias("perplexity")))
 
 
-def rows_of(rows: DataFrame, chosen: DataFrame, bits: int = 22) -> DataFrame:
-    """The rows of ``rows`` whose ``id`` is in ``chosen``.
+def likely_rows(rows: DataFrame, chosen: DataFrame, bits: int = 22) -> DataFrame:
+    """The rows of ``rows`` whose ``id`` is in ``chosen``, and some others.
 
-    A bitmap of hashed ids, of ``2 ** bits`` bits whatever the input, first drops
-    most other rows, so that their texts are not shuffled for the join.
+    A bitmap of hashed ids, of ``2 ** bits`` bits whatever the input, drops most
+    other rows where they lie, so that their texts are not shuffled.
     """
     place = F.pmod(F.xxhash64("id"), F.lit(1 << bits)) + 1
     bitmap = (chosen.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")))
     bit = F.bitmap_bit_position(place).cast("int")
     byte = F.conv(F.hex(F.substr("bitmap", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    likely = (rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "bucket")
-              .where(F.floor(byte / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))) % 2 == 1))
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "bucket")
+            .where(F.floor(byte / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))) % 2 == 1).select(rows.columns))
+
+
+def rows_of(rows: DataFrame, chosen: DataFrame, bits: int = 22) -> DataFrame:
+    """The rows of ``rows`` whose ``id`` is in ``chosen``."""
     # an inner join, because Spark would move a semi join before the filter
-    return likely.join(chosen.select("id").distinct(), "id").select(rows.columns)
+    return likely_rows(rows, chosen, bits).join(chosen.select("id").distinct(), "id").select(rows.columns)
 
 
 def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25, shard_docs: int = 100_000,
