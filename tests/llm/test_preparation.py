@@ -3,6 +3,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -11,7 +12,7 @@ from tessera.llm.packing import byte_encoder, pack, piece_lengths
 from tessera.llm.perplexity import classify, discounts, gather, rows_of, scatter
 from tessera.llm.personal_data import find_personal_data
 from tessera.llm.source_mix import capped_shares, mix_sources, seats
-from tessera.llm.vector_tree import search
+from tessera.llm.vector_tree import _compare, search, shelve
 from tests.llm.conftest import prose
 
 STRICT = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -204,3 +205,24 @@ def test_every_query_gets_all_its_neighbours(spark, queries, leaf_rows):
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
     found = search(rows, rows.where(f"vec_id < {queries}"), leaf_rows=leaf_rows).groupBy("query_id").count().collect()
     assert len(found) == queries and {r["count"] for r in found} == {20}
+
+
+def test_visitors_pass_a_shelf_batch_by_batch():
+    """Only one shelf is held, whatever the number of its visitors; equal scores go to the smaller id."""
+    assert shelve({0: 3, 1: 4, 2: 25, 3: 2}, 10) == {0: range(0, 1), 1: range(0, 1), 2: range(1, 4), 3: range(4, 5)}
+    read = []
+
+    def batches():
+        for shelf, asks, first in [(0, False, 0), (0, False, 50), (0, True, 10), (0, True, 200), (1, False, 300), (1, True, 10)]:
+            read.append(shelf)
+            v = pa.array([[1.0, float(i % 5)] for i in range(first, first + 50)], pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([pa.array([shelf] * 50, pa.int32()), pa.array([asks] * 50), pa.array(range(first, first + 50)), v],
+                                             names=["shelf", "asks", "id", "v"])
+
+    found = _compare(batches(), 3)
+    first = next(found).to_pylist()
+    assert read == [0, 0, 0] and [r["query"] for r in first] == [*range(10, 60)]
+    assert first[4] == {"query": 14, "found": [{"down": -17.0, "id": i} for i in (4, 9, 19)]}
+    rest = [r for b in found for r in b.to_pylist()]
+    assert len(rest) == 100 and {r["query"] for r in rest[:50]} == {*range(200, 250)}
+    assert rest[-1]["query"] == 59 and [x["id"] for x in rest[-1]["found"]] == [304, 309, 314]
