@@ -241,3 +241,14 @@ def test_mapping_follows_arrays_of_any_depth(spark):
     rows = [(1, "c", None, '{"a": [[[[[[null, 7]]]]]], "b": [], "d": [null, ["2024-01-02"]]}'), (2, "c", None, '{"a": "x", "b": 1.5, "d": 1}')]
     subs = spark.createDataFrame(rows, "seq long, index_name string, doc_id string, body string")
     assert {r["field"]: (r["type"], r["first_seq"]) for r in infer_mapping(subs).collect()} == {"a": ("long", 1), "b": ("double", 2), "d": ("date", 1)}
+
+
+def test_link_reserves_edge_ids_per_row(spark):
+    nodes = spark.createDataFrame([(i, "Item", {"item_id": str(i % 2)}) for i in range(6)] + [(6, "Item", {})], G.NODE_SCHEMA)
+    edges = spark.createDataFrame([(40, 0, 1, "x", {})], G.EDGE_SCHEMA)
+    pairs = spark.createDataFrame([("0", "1", 7), ("0", "1", 8), ("1", "1", 9), (None, "1", 5)], "a string, b string, weight long")
+    _, new = G.link(G.Graph(nodes, edges), pairs, F.col("a"), F.col("b"), "Item", "item_id", "near", G.string_props(w=F.col("weight")), ["a", "b"])
+    rows = sorted((r.edge_id, r.props["w"], r.src_id, r.dst_id) for r in new.collect())
+    assert [r[0] for r in rows] == [*range(41, 68)]
+    for i in range(0, 27, 9):  # each row's nine edges follow each other, in the order of their nodes
+        assert len({r[1] for r in rows[i:i + 9]}) == 1 and [r[2:] for r in rows[i:i + 9]] == sorted(r[2:] for r in rows[i:i + 9])
