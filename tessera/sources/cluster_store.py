@@ -29,20 +29,21 @@ def link_groups(members: DataFrame, store: str, batch_id: int) -> None:
     ``members`` has the columns ``group_id, id``.  An item alone in its group is just
     added.  Only the labels that meet in a group are connected with each other, so the
     work follows the saved labels and the new links, not the links of earlier batches.
+    No label table is broadcast: over many batches these copies would add up in the driver.
     """
     spark = members.sparkSession
     if committed(spark, store, batch_id):
         return
     saved = current_clusters(spark, store)
-    met = (members.select("group_id", "id").join(saved, "id", "left")
+    met = (members.select("group_id", "id").join(saved.hint("merge"), "id", "left")
            .select("group_id", "id", F.col("label").isNull().alias("is_new"), F.coalesce("label", "id").alias("a")).checkpoint())
-    links = met.join(met.groupBy("group_id").agg(F.min("a").alias("b")), "group_id").where("a <> b").select("a", "b")
+    links = met.join(met.groupBy("group_id").agg(F.min("a").alias("b")).hint("merge"), "group_id").where("a <> b").select("a", "b")
     changed = met.where("is_new").select("id", F.col("id").alias("label"), F.lit(None).cast("long").alias("old_label")).distinct()
     if not links.isEmpty():
         merged = (connected_components(links.select(F.explode(F.array("a", "b")).alias("id")), links).where("id <> component")
                   .select(F.col("id").alias("label"), "component"))
         known = saved.select("id", "label", F.col("label").alias("old_label"))
-        changed = (known.unionByName(changed).join(merged, "label", "left").where("component is not null or old_label is null")
+        changed = (known.unionByName(changed).join(merged.hint("merge"), "label", "left").where("component is not null or old_label is null")
                    .select("id", F.coalesce("component", "label").alias("label"), "old_label"))
     write_batch(changed, store, batch_id)
     commit(spark, store, batch_id)

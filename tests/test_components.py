@@ -107,3 +107,11 @@ def test_duplicate_nodes_merge_once(spark):
     assert sorted(r.node_id for r in merged.nodes.collect()) == [1, 3, 4, 5, 6]
     assert sorted(tuple(r)[:3] for r in merged.edges.collect()) == [(0, 1, 1), (1, 1, 3), (2, 4, 5), (3, 1, 3)]
     assert G.merge_duplicates(merged)[1].isEmpty()
+
+
+def test_labels_are_not_broadcast(spark, capsys):
+    links = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a long, b long").checkpoint()
+    found = G.connected_components(spark.range(1, 10), links)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6), (7, 7), (8, 7), (9, 9)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
