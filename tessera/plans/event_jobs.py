@@ -6,7 +6,7 @@ go on where they stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import job_dir
@@ -63,10 +63,18 @@ def add_days(events: DataFrame, store: str) -> None:
 
 
 def activity(daily: DataFrame, days: int = 30) -> DataFrame:
-    """``day, user_id, event_type, n_events``: events in the ``days`` days that end with each day."""
-    ends = F.explode(F.sequence("day", F.date_add("day", days - 1)))
-    return (daily.select(ends.alias("day"), "user_id", "event_type", "n_events")
-            .groupBy("day", "user_id", "event_type").agg(F.sum("n_events").alias("n_events")))
+    """``day, user_id, event_type, n_events``: events in the ``days`` days that end with each day.
+
+    A day's events count from that day on and are taken off again ``days`` later.  The
+    running sum only changes on such days, so it is computed there and repeated for the
+    days in between at the very end.
+    """
+    changes = daily.select("user_id", "event_type", F.explode(F.array(
+        F.struct("day", "n_events"), F.struct(F.date_add("day", days).alias("day"), (-F.col("n_events")).alias("n_events")))).alias("c"))
+    in_order = Window.partitionBy("user_id", "event_type").orderBy("c.day")  # a running sum takes in all changes of its day
+    spans = changes.select("user_id", "event_type", F.col("c.day").alias("since"), F.lead("c.day").over(in_order).alias("until"),
+                           F.sum("c.n_events").over(in_order).alias("n_events")).where("until > since and n_events > 0")
+    return spans.select(F.explode(F.sequence("since", F.date_sub("until", 1))).alias("day"), "user_id", "event_type", "n_events")
 
 
 def user_activity_30_day_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -43,3 +43,18 @@ def test_last_click(spark, scratch):
     con = duck(scratch)
     con.execute(f"CREATE OR REPLACE VIEW events AS SELECT * FROM read_parquet('{scratch}/events.parquet/*.parquet')")
     assert assert_same(event_jobs.purchase_last_click(spark, scratch), con, event_jobs.LAST_CLICK_SQL) > 50
+
+
+def test_activity_repeats_running_sums_without_grouping_them_again(spark, capsys):
+    day = lambda n: dt.date(2026, 3, 2) + dt.timedelta(days=n)
+    rows = [(1, "view", 2, day(0)), (1, "view", 1, day(2)), (1, "view", 5, day(3)), (1, "view", 4, day(20)), (1, None, 1, day(0)), (2, "view", 3, day(0))]
+    found = event_jobs.activity(spark.createDataFrame(rows, event_jobs.DAILY_SCHEMA), days=3)
+    want = {}
+    for user, kind, n, first in rows:
+        for i in range(3):
+            key = (first + dt.timedelta(days=i), user, kind)
+            want[key] = want.get(key, 0) + n
+    got = found.collect()
+    assert {(r.day, r.user_id, r.event_type): r.n_events for r in got} == want and len(got) == len(want)
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
