@@ -1,7 +1,7 @@
 """Watched files: land every new or changed file version, and count words as they land.
 
 ``land_changed_versions`` compares a listing of file versions with a manifest
-of versions already landed, writes all lines of each unseen version as text
+of versions already landed, writes all lines of the unseen versions as text
 files into a landing folder that a line stream reads, and only then records
 those versions in the manifest, so a restart re-lands nothing and loses
 nothing.  Rolling counts emit one output per input token, as a per-record keyed sum
@@ -16,16 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.ordered import running_total
-from tessera.session import LINES_PER_WRITER, writers
 from tessera.streaming.sinks import commit, committed, committed_ids, read_batches, write_batch
 
 MANIFEST_SCHEMA = "file_path string, file_mtime timestamp, n_lines bigint"
 
 
-def _version_key(path_col: str = "file_path", mtime_col: str = "file_mtime"):
-    return F.sha2(F.concat_ws("\u0000", F.col(path_col), F.col(mtime_col).cast("string")), 256)
-
-
 def next_poll(spark: SparkSession, manifest: str) -> int:
     """The id of the poll after the last committed one."""
     return max(committed_ids(spark, manifest), default=-1) + 1
@@ -36,26 +31,25 @@ def land_changed_versions(spark: SparkSession, file_lines: DataFrame, landing: s
     """Land all lines of every file version not yet in the manifest; return those versions.
 
     ``file_lines`` lists the watched store as ``file_path, file_mtime, line_no,
-    line`` rows.  Each unseen version is written whole (repeated rows once) as
-    text under ``landing/version=<key>``, then recorded in the manifest under
-    ``poll_id``.  Re-running a committed poll does nothing.
+    line`` rows.  All unseen versions are written whole (repeated rows once) as
+    text under ``landing/batch_id=<poll_id>``, then recorded in the manifest under
+    ``poll_id``.  A poll's files hold the lines of many versions, so their number
+    doesn't grow with that of versions.  The list of versions is staged before the
+    lines are published: a poll that was stopped in between is finished from it, and
+    re-running a committed poll does nothing.
     """
     if committed(spark, manifest, poll_id):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    lines = file_lines.select("file_path", "file_mtime", "line_no", "line").distinct()
-    seen = read_batches(spark, manifest, MANIFEST_SCHEMA).select("file_path", "file_mtime")
-    new_lines = lines.join(seen, ["file_path", "file_mtime"], "left_anti")
-    new_lines = new_lines.persist()
-    # one writer per version folder and chunk of lines
-    chunk = F.floor(F.col("line_no") / LINES_PER_WRITER)
-    (new_lines.select(_version_key().alias("version"), F.col("line").alias("value"), chunk.alias("_chunk"))
-     .repartition(writers(spark), "version", "_chunk").drop("_chunk").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n").partitionBy("version").text(landing))
-    versions = new_lines.groupBy("file_path", "file_mtime").agg(
-        F.count_distinct("line_no").alias("n_lines"))
-    write_batch(versions, manifest, poll_id)
+    if not committed(spark, landing, poll_id):
+        lines = file_lines.select("file_path", "file_mtime", "line_no", "line").distinct()
+        seen = read_batches(spark, manifest, MANIFEST_SCHEMA).select("file_path", "file_mtime")
+        new_lines = lines.join(seen, ["file_path", "file_mtime"], "left_anti").persist()
+        versions = new_lines.groupBy("file_path", "file_mtime").agg(F.count_distinct("line_no").alias("n_lines"))
+        write_batch(versions, manifest, poll_id)
+        write_batch(new_lines.select("line"), landing, poll_id, text=True)
+        commit(spark, landing, poll_id)
+        new_lines.unpersist()
     commit(spark, manifest, poll_id)
-    new_lines.unpersist()
     return spark.read.parquet(f"{manifest}/batch_id={poll_id}")
 
 

@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pyspark.sql.functions as F
+import pytest
 
 from tessera.operators.stream_batch import first_deliveries
 from tessera.streaming import counts as SC
+from tessera.streaming import files
 from tessera.streaming.files import (batch_word_counts, expand_ranges, land_changed_versions, manifest_versions,
                                      poll_folder, rolling_ranges)
 from tessera.streaming.message_log import MessageLog, run_available
@@ -111,6 +115,29 @@ def test_rolling_counts_count_changed_files_again(spark, scratch):
     assert versions == {1: True, 2: False}
 
 
+def test_versions_of_one_poll_share_their_files(spark, scratch, monkeypatch):
+    """Landing many versions takes no folder for each, and a poll stopped before its manifest lands nothing twice."""
+    schema = "file_path string, file_mtime timestamp, line_no long, line string"
+    rows = [(f"f{i}.txt", dt.datetime(2026, 1, 1), n, f"{i}-{n}") for i in range(60) for n in range(2)]  # made-up files
+    landing, manifest = os.path.join(scratch, "landing"), os.path.join(scratch, "manifest")
+
+    def stop(spark, path, poll, commit=files.commit):
+        if path == manifest:
+            raise InterruptedError
+        commit(spark, path, poll)
+
+    with monkeypatch.context() as m:
+        m.setattr(files, "commit", stop)
+        with pytest.raises(InterruptedError):
+            land_changed_versions(spark, spark.createDataFrame(rows[:100], schema), landing, manifest, 0)
+    store = spark.createDataFrame(rows, schema)
+    assert land_changed_versions(spark, store, landing, manifest, 0).count() == 50
+    assert land_changed_versions(spark, store, landing, manifest, 1).count() == 10
+    landed = spark.read.option("recursiveFileLookup", "true").text(landing)
+    assert sorted(r.value for r in landed.collect()) == sorted(r[3] for r in rows)
+    assert len(landed.inputFiles()) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_poll_folder_lands_new_and_modified_files(spark, scratch):
     watched = os.path.join(scratch, "watched")
     os.makedirs(watched)
