@@ -9,6 +9,7 @@ import pyspark.sql.functions as F
 import pytest
 
 from tessera.operators.stream_batch import first_deliveries
+from tessera.plans.stream_jobs import rolling_word_count_job
 from tessera.streaming import counts as SC
 from tessera.streaming import files
 from tessera.streaming.files import (batch_word_counts, expand_ranges, land_changed_versions, manifest_versions,
@@ -138,6 +139,15 @@ def test_versions_of_one_poll_share_their_files(spark, scratch, monkeypatch):
     assert len(landed.inputFiles()) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_rolling_counts_read_few_files(spark, scratch):
+    root, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    rows = [(f"f{i}.txt", T0, 0, "a b") for i in range(100)]  # made-up files
+    spark.createDataFrame(rows, "file_path string, file_mtime timestamp, line_no long, line string").write.parquet(f"{root}/text_lines.parquet")
+    assert rolling_word_count_job(spark, root, out).groupBy("word").agg(F.count("n"), F.max("n")).orderBy("word").collect() == [("a", 100, 100), ("b", 100, 100)]
+    landed = spark.read.option("recursiveFileLookup", "true").text(f"{out}/landing").inputFiles()
+    assert len(landed) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_poll_folder_lands_new_and_modified_files(spark, scratch):
     watched = os.path.join(scratch, "watched")
     os.makedirs(watched)
