@@ -148,6 +148,22 @@ def test_rolling_counts_read_few_files(spark, scratch):
     assert len(landed) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_event_windows_leave_out_late_lines(spark, scratch):
+    second = lambda n: dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=n)
+    draw, seen, counts, fronts = random.Random(2), SC.EventWindows(scratch, "1 minute"), Counter(), []
+    for batch in range(4):  # made-up lines, some of them late
+        times = [max(0, batch * 60 + draw.randint(-150, 60)) for _ in range(40)]
+        rows = [(second(t), draw.choice(["a", "a b"])) for t in times]
+        seen(spark.createDataFrame([*rows, (None, "a"), (second(9999), "  ")], "event_ts timestamp, value string"), batch)
+        closed = max(fronts[:-1], default=-9999) - 60
+        for t, (_, value) in zip(times, rows):
+            counts.update((start, w) for start in range(t // 6 * 6 - 24, t + 1, 6) if start + 30 > closed for w in value.split())
+        fronts.append(max(times))
+    got = seen.closed(spark).select(F.unix_seconds("window_start"), "word", "n").collect()
+    first = int(second(0).timestamp())
+    assert {(a - first, w): n for a, w, n in got} == {k: n for k, n in counts.items() if k[0] + 30 <= max(fronts) - 60}
+
+
 def test_poll_folder_lands_new_and_modified_files(spark, scratch):
     watched = os.path.join(scratch, "watched")
     os.makedirs(watched)
