@@ -51,6 +51,13 @@ def test_no_cartesian_products_or_python(spark, root, job):
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
+def test_word_pairs_are_counted_where_they_arise(spark, root):
+    """Lines are shuffled, their pairs aren't: no exchange lies between the pairs and their counts."""
+    p = plan(C.line_word_pairs(C.current_corpus(read_table(spark, root, "text_lines"))))
+    above = p[p.index("HashAggregate"):p.index("Exchange")]
+    assert above.count("Generate") == 2
+
+
 def test_word_count_combines_before_shuffle(spark, root):
     p = plan(C.word_count(C.current_corpus(read_table(spark, root, "text_lines"))))
     assert "partial_count" in p
