@@ -76,6 +76,16 @@ def test_pagerank_solves_its_equation(spark):
     assert np.allclose([got[i] for i in range(n)], want, rtol=1e-4)
 
 
+def test_pagerank_settles_early_in_a_group_that_no_edge_leaves(spark, monkeypatch):
+    """Every round stores its ranks once; without taking out the slow part this graph needs over 70 rounds."""
+    stored, store = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda self, *a: stored.append(1) or store(self, *a))
+    ends = [(0, 1), (1, 0), *[(i, i + 1) for i in range(2, 11)], (11, 0)]
+    ranks = G.pagerank(graph(spark, items(*range(12)), [edge(i, a, b) for i, (a, b) in enumerate(ends)])).collect()
+    assert len(stored) < 45
+    assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-5
+
+
 def test_append_leaves_existing_files_untouched(spark, scratch):
     save_graph(graph(spark, items(1, 2), [edge(1, 1, 2)]), scratch)
     files = lambda: {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")}
