@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.operators.graph import Graph
-from tessera.session import checkpoint_root, job_dir
+from tessera.session import checkpoint_root, job_dir, writers
 from tessera.sources.graph_store import append_graph, load_graph, save_graph
 from tessera.sources.tables import read_table
 
@@ -417,12 +417,18 @@ def graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return G.pagerank(_graph(spark, root))
 
 
-def order_item_graph_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Count in how many orders two items are bought together and save that as an item graph."""
+def order_item_graph_job(spark: SparkSession, root: str, out: str | None = None, rows_per_task: int = 500_000) -> DataFrame:
+    """Count in how many orders two items are bought together and save that as an item graph.
+
+    The work is cut into more tasks as order lines grow in number, about
+    ``rows_per_task`` of them each, so a task needs no more memory for a larger table.
+    """
     out = out or job_dir(spark, "order_item_graph")
-    bought = (read_table(spark, root, "lineitem").where("l_partkey IS NOT NULL")
-              .select("l_orderkey", F.col("l_partkey").cast("long").alias("item_a")).distinct())
+    lines = read_table(spark, root, "lineitem").where("l_partkey IS NOT NULL")
+    tasks = max(writers(spark), -(-lines.count() // rows_per_task))
+    bought = lines.select("l_orderkey", F.col("l_partkey").cast("long").alias("item_a")).repartition(tasks, "l_orderkey").distinct()
     pairs = (bought.join(bought.withColumnRenamed("item_a", "item_b"), "l_orderkey").where("item_a < item_b")
+             .select("item_a", "item_b").repartition(tasks, "item_a", "item_b")
              .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_orders")))
     nodes = bought.select(F.col("item_a").alias("node_id")).distinct().select(
         "node_id", F.lit("Item").alias("label"), G.string_props(item_id=F.col("node_id")).alias("props"))

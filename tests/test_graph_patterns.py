@@ -86,6 +86,13 @@ def test_pagerank_settles_early_in_a_group_that_no_edge_leaves(spark, monkeypatc
     assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-5
 
 
+def test_more_order_lines_take_more_tasks(spark, scratch):
+    """The memory of a task is bounded by its order lines, not by the table."""
+    graph_jobs.order_item_graph_job(spark, data_root("sf0.001"), scratch, rows_per_task=200)
+    written = [f for d, _, names in os.walk(os.path.join(scratch, "graph", "edges")) for f in names if f.endswith(".parquet")]
+    assert len(written) > 20
+
+
 def test_append_leaves_existing_files_untouched(spark, scratch):
     save_graph(graph(spark, items(1, 2), [edge(1, 1, 2)]), scratch)
     files = lambda: {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")}
