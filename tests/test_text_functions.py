@@ -1,6 +1,7 @@
 """Tokenizers, UTF-16 lengths, Java string hashes and byte escapes on edge cases."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions.text import (escape_bytes, java_hash, line_length, space_token_count, space_tokens,
                                     strip_cr, word_tokens)
@@ -52,3 +53,9 @@ def test_escape_bytes(spark):
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(escape_bytes("s")).collect()]
     assert got == ["\\xE4\\xB8\\xAD\\xE6\\x96\\x87", "\\xE4\\xBD\\x86d\\xE5\\x9C\\xB0", "de123",
                    "a\\x5Cb", "", "null"]
+
+
+def test_words_are_matched_without_splitting_lines(spark):
+    # splitting a line at everything between its words takes three times as long
+    words = spark.range(1).select(word_tokens(F.col("id").cast("string")))
+    assert "split(" not in words._jdf.queryExecution().optimizedPlan().toString()
