@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import word_tokens
 from tessera.operators.ordered import running_total
+from tessera.session import writers
 from tessera.streaming.sinks import commit, committed_ids, read_batches, write_batch
 
-READ_SCHEMA = "file_path string, file_mtime timestamp, poll_ts timestamp, is_read boolean"
+READ_SCHEMA = "file_path string, file_mtime timestamp, poll_ts timestamp, is_read boolean, n_rows bigint"
 COUNT_SCHEMA = "poll_ts timestamp, word string, n_read bigint"
+ROWS_PER_TASK = 200_000
 
 
 def poll_word_counts(file_lines: DataFrame, store: str) -> bool:
@@ -33,14 +35,14 @@ def poll_word_counts(file_lines: DataFrame, store: str) -> bool:
         _count(file_lines, store, unfinished)
     seen = read_batches(spark, f"{store}/read", READ_SCHEMA).select("file_path", "file_mtime")
     second = F.timestamp_seconds(F.ceil(F.unix_micros("file_mtime") / 1_000_000))
-    new = (file_lines.select("file_path", "file_mtime").distinct().join(seen, ["file_path", "file_mtime"], "left_anti")
+    new = (file_lines.groupBy("file_path", "file_mtime").agg(F.count(F.lit(1)).alias("n_rows")).join(seen, ["file_path", "file_mtime"], "left_anti")
            .withColumn("poll_ts", second).checkpoint())
     if new.isEmpty():
         return False
     latest = new.groupBy("file_path", "poll_ts").agg(F.max("file_mtime").alias("latest"))
     poll = max(committed_ids(spark, f"{store}/read"), default=-1) + 1
     write_batch(new.join(latest, ["file_path", "poll_ts"]).select(
-        "file_path", "file_mtime", "poll_ts", (F.col("file_mtime") == F.col("latest")).alias("is_read")),
+        "file_path", "file_mtime", "poll_ts", (F.col("file_mtime") == F.col("latest")).alias("is_read"), "n_rows"),
         f"{store}/read", poll)
     commit(spark, f"{store}/read", poll)
     _count(file_lines, store, poll)
@@ -48,10 +50,16 @@ def poll_word_counts(file_lines: DataFrame, store: str) -> bool:
 
 
 def _count(file_lines: DataFrame, store: str, poll: int) -> None:
+    """Count the words of the versions that a poll has recorded.
+
+    Lines are dealt to tasks before repeated rows are removed, about ``ROWS_PER_TASK``
+    to each, so a task needs no more memory when a poll finds more files.
+    """
     spark = file_lines.sparkSession
     due = read_batches(spark, f"{store}/read", READ_SCHEMA).where((F.col("batch_id") == poll) & F.col("is_read"))
+    tasks = max(writers(spark), -(-(due.agg(F.sum("n_rows")).first()[0] or 0) // ROWS_PER_TASK))
     lines = (file_lines.join(due, ["file_path", "file_mtime"]).select("poll_ts", "file_path", "file_mtime", "line_no", "line")
-             .distinct())
+             .repartition(tasks, "file_path", "file_mtime", "line_no").distinct())
     words = (lines.select("poll_ts", F.explode(word_tokens("line")).alias("word"))
              .groupBy("poll_ts", "word").agg(F.count(F.lit(1)).alias("n_read")))
     write_batch(words, f"{store}/counts", poll)

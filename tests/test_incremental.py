@@ -82,6 +82,16 @@ def test_interrupted_poll_is_finished_from_its_record(spark, scratch, monkeypatc
     assert [tuple(r) for r in polls.polled_totals(spark, scratch).collect()] == [(at(1), "one", 1, 1)]
 
 
+def test_poll_takes_more_tasks_for_more_lines(spark, scratch, monkeypatch):
+    counted, write = [], polls.write_batch
+    monkeypatch.setattr(polls, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(polls, "write_batch", lambda rows, *args: (counted.append(rows), write(rows, *args)))
+    polls.poll_word_counts(spark.createDataFrame([("a", at(1), i, "one") for i in range(100)],
+                                                 "file_path string, file_mtime timestamp, line_no bigint, line string"), scratch)
+    assert "line_no#" in (plan := counted[-1]._jdf.queryExecution().optimizedPlan().toString()) and "], 50" in plan
+    assert [tuple(r) for r in polls.polled_totals(spark, scratch).collect()] == [(at(1), "one", 100, 100)]
+
+
 def test_stored_day_counts_once_however_often_it_is_added(spark, scratch):
     day = lambda n: spark.createDataFrame([(n, dt.datetime(2026, 3, n, 23, 59), 1, None), (n, dt.datetime(2026, 3, n, 23, 59), 1, None),
                                            (n, None, 1, "x")], "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string")
