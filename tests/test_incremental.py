@@ -1,12 +1,13 @@
 """Jobs that take their input in parts: order, repeats and stops in between do not change the result."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tessera.operators import documents as D
 from tessera.operators import keyed as K
-from tessera.plans import event_jobs, keyed_jobs
+from tessera.plans import event_jobs, keyed_jobs, text_jobs
 from tessera.sources.cell_store import batch_report, put_batch, stored_cells
 from tessera.streaming import polls
 from tessera.streaming.message_log import MessageLog
@@ -119,3 +120,13 @@ def test_earlier_copy_in_a_later_batch_moves_first_arrival_back(spark, scratch):
     log.process(spark.createDataFrame([(1, "s", None, "v", at(9))], schema), 0)
     log.process(spark.createDataFrame([(1, "s", None, "v", at(3))], schema), 1)
     assert [tuple(r) for r in log.table(spark).collect()] == [(1, "s", None, "v", at(3), 2)]
+
+
+def test_mirrored_files_share_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(text_jobs, "MIRROR_FOLDERS", 2)
+    at = lambda day: dt.datetime(2026, 3, day)
+    rows = [(f"f{i}", at(1), 0, "a") for i in range(20)] + [("f0", at(2), 0, "a"), ("f0", at(2), 1, "a")]
+    spark.createDataFrame(rows, "file_path string, file_mtime timestamp, line_no long, line string").write.parquet(f"{scratch}/text_lines.parquet")
+    back = text_jobs.text_append_roundtrip_job(spark, scratch, out=f"{scratch}/out").collect()
+    assert {r.file_path: r.n for r in back} == {f"f{i}": 1 for i in range(20)} | {"f0": 2}
+    assert len([f for f in os.listdir(f"{scratch}/out/mirror") if not f.startswith((".", "_"))]) == 2
