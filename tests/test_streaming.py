@@ -237,3 +237,12 @@ def test_replay_in_order_feeds_slices_oldest_first(spark, scratch):
     run_available(stream.writeStream.foreachBatch(record).option("checkpointLocation", os.path.join(scratch, "ck"))
                   .trigger(availableNow=True).start())
     assert seen == [[1, 3], [2, 5], [0, 4]]
+
+
+def test_late_windows_are_grouped_once_per_step_and_window(spark):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    rows = [(at(36), at(59), "a", 1), (at(36), at(60), "a", 1), (at(36), at(120), "a", 1)]  # windows end 42 to 66 s after a whole minute
+    found = SC.late_window_changes(spark.createDataFrame(rows, "event_ts timestamp, arrival_ts timestamp, value string, sign int"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+    assert ({int((r.window_end - T0).total_seconds()): (r.n_archived, r.n_late) for r in found.collect()}
+            == {42: (1, 2), 48: (1, 2), 54: (1, 2), 60: (1, 2), 66: (2, 1)})
