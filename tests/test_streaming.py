@@ -246,3 +246,13 @@ def test_late_windows_are_grouped_once_per_step_and_window(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
     assert ({int((r.window_end - T0).total_seconds()): (r.n_archived, r.n_late) for r in found.collect()}
             == {42: (1, 2), 48: (1, 2), 54: (1, 2), 60: (1, 2), 66: (2, 1)})
+
+
+def test_single_batch_of_windows_is_read_without_adding_up(spark, scratch):
+    window = lambda n: spark.createDataFrame([(T0, T0 + dt.timedelta(seconds=30), "a", n)],
+                                             "window_start timestamp, window_end timestamp, word string, n bigint")
+    archive = SC.WindowArchive(os.path.join(scratch, "archive"))
+    archive(window(3), 0)
+    assert "Aggregate" not in archive.read(spark)._jdf.queryExecution().optimizedPlan().toString()
+    archive(window(-1), 1)
+    assert [r.n for r in archive.read(spark).collect()] == [2]
