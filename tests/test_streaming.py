@@ -256,3 +256,16 @@ def test_single_batch_of_windows_is_read_without_adding_up(spark, scratch):
     assert "Aggregate" not in archive.read(spark)._jdf.queryExecution().optimizedPlan().toString()
     archive(window(-1), 1)
     assert [r.n for r in archive.read(spark).collect()] == [2]
+
+
+def test_archive_text_is_written_again_after_a_stop(spark, scratch):
+    windows = spark.createDataFrame([(T0, T0 + dt.timedelta(seconds=30), "a", 3)],
+                                    "window_start timestamp, window_end timestamp, word string, n bigint")
+    archive = SC.WindowArchive(os.path.join(scratch, "archive"))
+    text, archive.text = archive.text, os.path.join(scratch, "file", "text")
+    open(os.path.join(scratch, "file"), "w").close()  # no folder can be made below a file, so the batch stops here
+    with pytest.raises(Exception):
+        archive(windows, 0)
+    archive.text = text
+    archive(windows, 0)
+    assert [r.value for r in spark.read.text(text).collect()] == ["(a,3)"]
